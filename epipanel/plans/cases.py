@@ -55,29 +55,33 @@ COHORT_COLUMNS = (
 MIN_AGE, MAX_AGE = 10, 55
 
 
-def cohort_of(case_notes: DataFrame) -> DataFrame:
-    """Confirmed female pregnant or postpartum cases aged 10 to 55 at onset.
+def with_cohort_fields(versions: DataFrame) -> DataFrame:
+    """Add ``onset``, ``age``, ``status`` and ``in_cohort`` to case version rows.
 
-    Each case is taken at its latest version (greatest ``updated_at``, then
-    ``extract_year``). Filters on classification and sex apply to that
-    version, so they cannot move below the version aggregate.
+    Membership depends on the version row alone, so it can be computed for
+    every version (as the incremental job does) or for latest versions only.
     """
-    latest = latest_versions(case_notes.select(*COHORT_INPUT), "case_id", ["updated_at", "extract_year"])
-    onset = parse_day_first("onset_text")
     birth = parse_day_first("birth_text")
-    derived = latest.withColumns(
-        {
-            "onset": onset,
-            "status": case_status(),
-        }
-    ).withColumn("age", F.coalesce(age_years(birth, F.col("onset")), F.col("reported_age")))
-    kept = derived.where(
+    derived = versions.withColumns({"onset": parse_day_first("onset_text"), "status": case_status()})
+    derived = derived.withColumn("age", F.coalesce(age_years(birth, F.col("onset")), F.col("reported_age")))
+    member = (
         (F.col("final_class") == CONFIRMED_CLASS)
         & (F.col("sex") == "F")
         & F.col("status").isNotNull()
         & F.col("age").between(MIN_AGE, MAX_AGE)
     )
-    return kept.select(*COHORT_COLUMNS)
+    return derived.withColumn("in_cohort", F.coalesce(member, F.lit(False)))
+
+
+def cohort_of(case_notes: DataFrame) -> DataFrame:
+    """Confirmed female pregnant or postpartum cases aged 10 to 55 at onset.
+
+    Each case is taken at its latest version (greatest ``updated_at``, then
+    ``extract_year``). Filters on classification and sex apply to that
+    version, so they cannot move below the version aggregate.
+    """
+    latest = latest_versions(case_notes.select(*COHORT_INPUT), "case_id", ["updated_at", "extract_year"])
+    return with_cohort_fields(latest).where(F.col("in_cohort")).select(*COHORT_COLUMNS)
 
 
 def _cases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,5 +63,6 @@ def local_session(app: str = "epipanel", cores: int = 8, partitions: int = 8) ->
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

@@ -59,12 +59,18 @@ def autocorrelations(x: str, max_lag: int) -> Column:
     return F.expr(expr)
 
 
-def partial_autocorrelations(r: str) -> Column:
-    """Durbin-Levinson recursion over an array of autocorrelations r(1..L)."""
+def partial_autocorrelations(r_col: str) -> Column:
+    """Durbin-Levinson recursion over an array of autocorrelations r(1..L).
+
+    The input array is bound once to the lambda variable ``r``, so it is
+    evaluated once per row even when the optimizer inlines the expression that
+    produced it.
+    """
+    r = "r_"
     steps = _upto("1", f"size({r})")
     prev = _upto("1", "h - 1")
     expr = f"""
-    aggregate({steps},
+    aggregate(array({r_col}), cast(null as array<double>), (acc_, {r}) -> aggregate({steps},
       named_struct('phi', cast(array() as array<double>), 'out', cast(array() as array<double>)),
       (s, h) -> aggregate(
         array(({r}[h - 1] - aggregate({prev}, 0D, (a, j) -> a + s.phi[j - 1] * {r}[h - j - 1]))
@@ -73,7 +79,7 @@ def partial_autocorrelations(r: str) -> Column:
         (s2, k) -> named_struct(
           'phi', concat(transform({prev}, j -> s.phi[j - 1] - k * s.phi[h - j - 1]), array(k)),
           'out', concat(s.out, array(k)))),
-      s -> s.out)
+      s -> s.out))
     """
     return F.expr(expr)
 

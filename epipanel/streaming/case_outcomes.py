@@ -50,36 +50,59 @@ CONTRIBUTION = T.StructType(
 DAILY = T.StructType([*CONTRIBUTION.fields, *[T.StructField(r, T.DoubleType()) for r in RATES]])
 
 
-def _contribution(v: dict, sign: int) -> dict:
-    icu, outcome = v["icu"], v["outcome"]
-    known = lambda x: x is not None and not pd.isna(x)
-    return {
-        "onset": v["onset"],
-        "epi_week": v["epi_week"],
-        "n_cases": sign,
-        "n_icu": sign if known(icu) and icu == 1 else 0,
-        "n_icu_na": sign if not known(icu) or icu == 9 else 0,
-        "n_deaths": sign if known(outcome) and outcome in (2, 3) else 0,
-        "n_deaths_na": sign if not known(outcome) or outcome == 9 else 0,
-    }
+def _known(x) -> bool:
+    return x is not None and x == x  # NaN is the only value unequal to itself
+
+
+def _contribution(v: tuple, sign: int) -> tuple:
+    """One signed row of CONTRIBUTION for version ``v`` (a tuple in VERSION_FIELDS order)."""
+    _, _, _, onset, epi_week, icu, outcome = v
+    return (
+        onset,
+        epi_week,
+        sign,
+        sign if _known(icu) and icu == 1 else 0,
+        sign if not _known(icu) or icu == 9 else 0,
+        sign if _known(outcome) and outcome in (2, 3) else 0,
+        sign if not _known(outcome) or outcome == 9 else 0,
+    )
+
+
+def _state_value(v: tuple) -> tuple:
+    """``v`` with NaN as None and whole numbers as ints, as the state schema stores them."""
+    out = []
+    for field, x in zip(VERSION_FIELDS.fields, v):
+        if not _known(x):
+            out.append(None)
+        elif isinstance(field.dataType, (T.IntegerType, T.LongType)):
+            out.append(int(x))
+        elif isinstance(field.dataType, T.BooleanType):
+            out.append(bool(x))
+        else:
+            out.append(x)
+    return tuple(out)
 
 
 def _version_changes(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Keep the greatest (updated_us, extract_year) version of one case; emit the count changes."""
     fields = VERSION_FIELDS.fieldNames()
-    current = dict(zip(fields, state.get)) if state.exists else None
+    current = tuple(state.get) if state.exists else None
     best = current
     for pdf in batches:
-        for row in pdf[fields].to_dict("records"):
-            if best is None or (row["updated_us"], row["extract_year"]) > (best["updated_us"], best["extract_year"]):
+        # Plain column lists: a case has a handful of rows, so pandas row access would dominate.
+        for row in zip(*(pdf[f].tolist() for f in fields)):
+            if best is None or (row[0], row[1]) > (best[0], best[1]):
                 best = row
+    if best is current:
+        return
     out = []
-    if best is not current:
-        if current is not None and current["in_cohort"]:
-            out.append(_contribution(current, -1))
-        if best["in_cohort"]:
-            out.append(_contribution(best, 1))
-        state.update(tuple(None if pd.isna(best[f]) else best[f] for f in fields))
-    yield pd.DataFrame(out, columns=CONTRIBUTION.fieldNames())
+    if current is not None and current[2]:
+        out.append(_contribution(current, -1))
+    if best[2]:
+        out.append(_contribution(best, 1))
+    state.update(_state_value(best))
+    if out:
+        yield pd.DataFrame(dict(zip(CONTRIBUTION.fieldNames(), zip(*out))))
 
 
 def contribution_stream(versions: DataFrame) -> DataFrame:

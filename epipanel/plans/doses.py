@@ -108,10 +108,13 @@ def unmapped_dose_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels the dictionary does not map, with their doses and share of all doses."""
     doses = one_per_id(_register(spark, data_dir, "dose_label"), "dose_id")
     labels = doses.groupBy("dose_label").agg(F.count(F.lit(1)).alias("n_doses"))
+    # Each dose is counted once under its label, so the doses of all labels
+    # add up to the register's distinct doses. The window runs over the label
+    # aggregate (one row per distinct label), not over the register.
+    labels = labels.withColumn("share", F.col("n_doses") / F.sum("n_doses").over(Window.partitionBy()))
     known = small_side(_dictionary(spark, data_dir).select("dose_label"))
     unmapped = labels.join(known, labels["dose_label"].eqNullSafe(known["dose_label"]), "left_anti")
-    total = _register(spark, data_dir).select(F.count_distinct("dose_id")).scalar()
-    return unmapped.select("dose_label", "n_doses", (F.col("n_doses") / total).alias("share"))
+    return unmapped.select("dose_label", "n_doses", "share")
 
 
 # Text rules of the older recoding, in order; the first match wins. Each is

@@ -12,7 +12,7 @@ from epipanel.operators.diagnostics import (
     periodogram_values,
     series_arrays,
 )
-from epipanel.operators.series import difference_recipe, series_window, shifted_log, to_long
+from epipanel.operators.series import series_window, shifted_log, to_long
 from epipanel.plans.panel import KEY, LOG_OFFSET, RECIPES, analysis_window
 
 REPORT_LAGS = 50
@@ -37,30 +37,42 @@ def _stage(name: str, value: Column, keep: Column) -> Column:
 def staged_series(window: DataFrame) -> DataFrame:
     """Long rows (municipality_code, variable, stage, date, value) for every stage.
 
+    Every stage comes from one pass over one window per series: the model
+    stage's differences are lags of the logged value, chosen by the series'
+    recipe, so the panel is read and shuffled once for all stages.
     Differencing warm-up rows are trimmed by position, so an interior null
     would stay visible.
     """
     long = to_long(window, [KEY], list(RECIPES)).withColumn("value", F.col("value").cast("double"))
     keys = [KEY, "variable"]
     w = series_window(keys)
-    pos = F.row_number().over(w)
+    t = F.row_number().over(w)
     logged = shifted_log("value", LOG_OFFSET)
+
+    def differenced(shift: int, lags: tuple[int, ...]) -> Column:
+        # Differences at lags a, b, ... of the logged value: (1 - B^a)(1 - B^b)... log x.
+        if not lags:
+            return logged if shift == 0 else F.lag(logged, shift).over(w)
+        return differenced(shift, lags[:-1]) - differenced(shift + lags[-1], lags[:-1])
+
+    model_value, model_keep = None, None
+    for variable, lags in RECIPES.items():
+        is_v = F.col("variable") == variable
+        value, keep = differenced(0, tuple(lags)), t > sum(lags)
+        model_value = F.when(is_v, value) if model_value is None else model_value.when(is_v, value)
+        model_keep = F.when(is_v, keep) if model_keep is None else model_keep.when(is_v, keep)
+
     base = long.select(
         *keys,
         "date",
-        pos.alias("t"),
+        t.alias("t"),
         F.col("value").alias("raw"),
         (F.col("value") - F.lag("value", 1).over(w)).alias("diff1"),
         (F.col("value") - F.lag("value", 7).over(w)).alias("diff7"),
         logged.alias("log"),
+        model_value.alias("model"),
+        model_keep.otherwise(False).alias("model_keep"),
     )
-    model_parts = []
-    for variable, lags in RECIPES.items():
-        part = base.where(F.col("variable") == variable).select(*keys, "date", "t", "log")
-        part = difference_recipe(part, keys, {"log": lags}).select(
-            *keys, "date", F.lit("model").alias("stage"), F.col("log").alias("value"), (F.col("t") > sum(lags)).alias("keep")
-        )
-        model_parts.append(part)
     stages = base.select(
         *keys,
         "date",
@@ -70,11 +82,10 @@ def staged_series(window: DataFrame) -> DataFrame:
                 _stage("diff1", F.col("diff1"), F.col("t") > 1),
                 _stage("diff7", F.col("diff7"), F.col("t") > 7),
                 _stage("log", F.col("log"), F.lit(True)),
+                _stage("model", F.col("model"), F.col("model_keep")),
             )
         ).alias("s"),
     ).select(*keys, "date", "s.stage", "s.value", "s.keep")
-    for part in model_parts:
-        stages = stages.unionByName(part)
     return stages.where("keep").drop("keep")
 
 

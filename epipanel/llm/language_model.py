@@ -5,8 +5,10 @@ and the chance of the next character is taken from the longest context that
 the tree keeps. A context is kept if it is frequent and if its next-character
 distribution differs enough from that of the context one character shorter.
 
-Whole words that were counted in training are states of their own: a word's
-share of the counts is smoothed with the chance of its spelling.
+Word counts alone know nothing of words that training lacks. Here each word's
+share of the counts is smoothed with the chance of its spelling, and what the
+tree leaves over for spellings outside the vocabulary is the chance of meeting
+an unknown word.
 """
 
 from __future__ import annotations
@@ -36,6 +38,7 @@ SMOOTHING = 1.0
 # Words with at least one in this many tokens are looked up in each task (there
 # can be no more of them than this); the others are joined.
 FREQUENT_WORDS = 200_000
+SCORES = ("base", "score", "spelling")
 
 
 class SuffixTree:
@@ -153,10 +156,14 @@ def score_texts(docs: DataFrame, *, train: Column, id_col: str = "doc_id", text_
     Both learn from the rows where ``train`` holds. Returns one row per input
     row: the id, ``n_tokens`` (words and one end), ``n_known`` (tokens seen in
     training), ``train_tokens`` (all training tokens), ``base_score`` (log10
-    probability by word counts with one added) and ``score`` (log10
-    probability by the tree). A null text counts as empty: just its end. With
-    no rows to learn from, every character is equally likely. Other columns
-    are ignored, and an empty table gives no rows.
+    probability by word counts with one added), ``score`` (log10 probability
+    by counts and tree; like the base score, over the known words and one
+    unknown word) and ``spelling_score`` (log10 probability of the characters
+    by the tree alone, which also tells likely unknown words from noise).
+
+    A null text counts as empty: just its end. With no rows to learn from,
+    every character is equally likely. Other columns are ignored, and an empty
+    table gives no rows.
     """
     rows = docs.select(
         F.monotonically_increasing_id().alias("row"),
@@ -172,26 +179,24 @@ def score_texts(docs: DataFrame, *, train: Column, id_col: str = "doc_id", text_
         scores = [tree.value.word(word) for word in batch.column(0).to_pylist()]
         return {"word": batch.column(0), "n": batch.column(1), "score": pa.array(scores, pa.float64())}
 
-    spelling = F.col("score")
-    if n_distinct:
-        # The more different words there are, the likelier is one not seen yet.
-        unseen = math.log10(n_distinct / (n_tokens + n_distinct)) + spelling
-        seen = F.log10((F.col("n") + n_distinct * F.pow(F.lit(10.0), spelling)) / (n_tokens + n_distinct))
-        spelling = F.when(F.col("n") > 0, seen).otherwise(unseen)
-    scored = saved(
-        map_batches(counts, spell, "word binary, n bigint, score double").select(
-            "word",
-            "n",
-            (F.log10(F.col("n") + 1) - math.log10(n_tokens + n_distinct + 1)).alias("base"),
-            spelling.alias("score"),
-        ),
-        "language_model",
+    spelled = saved(map_batches(counts, spell, "word binary, n bigint, spelling double"), "language_model")
+    spelling = F.pow(F.lit(10.0), "spelling")
+    covered = spelled.filter("n > 0").agg(F.sum(spelling)).first()[0] or 0.0
+    # The more different words there are, the likelier is one not seen yet.
+    unseen = (1 + n_distinct * max(1 - covered, 0.0)) / (n_tokens + n_distinct + 1)
+    share = F.when(F.col("n") > 0, (F.col("n") + n_distinct * spelling) / (n_tokens + n_distinct + 1))
+    scored = spelled.select(
+        "word",
+        "n",
+        (F.log10(F.col("n") + 1) - math.log10(n_tokens + n_distinct + 1)).alias("base"),
+        F.log10(F.coalesce(share, F.lit(unseen))).alias("score"),
+        "spelling",
     )
     frequent = scored.filter((F.col("n") * FREQUENT_WORDS >= n_tokens) | (F.length("word") == 0)).toArrow()
     table = counts.sparkSession.sparkContext.broadcast(
         (
             {word: k for k, word in enumerate(frequent["word"].to_pylist())},
-            np.stack([frequent["n"].to_numpy() > 0, frequent["base"].to_numpy(), frequent["score"].to_numpy()]),
+            np.stack([frequent["n"].to_numpy() > 0, *(frequent[c].to_numpy() for c in SCORES)]),
         )
     )
 
@@ -204,14 +209,13 @@ def score_texts(docs: DataFrame, *, train: Column, id_col: str = "doc_id", text_
             sizes.append(len(tokens))
             sums.append(values[:, at[at >= 0]].sum(axis=1))
             rare.append([tokens[k] for k in np.flatnonzero(at < 0)])
-        known, base, score = np.array(sums).T
+        known, *scores = np.array(sums).T
         return {
             "row": batch.column(0),
             "id": batch.column(1),
             "n_tokens": pa.array(sizes, pa.int64()),
             "known": known.astype(np.int64),
-            "base": base,
-            "score": score,
+            **dict(zip(SCORES, scores)),
             "rare": pa.array(rare, pa.list_(pa.binary())),
         }
 
@@ -220,7 +224,8 @@ def score_texts(docs: DataFrame, *, train: Column, id_col: str = "doc_id", text_
         map_batches(
             rows,
             look_up,
-            f"row bigint, id {kind}, n_tokens bigint, known bigint, base double, score double, rare array<binary>",
+            f"row bigint, id {kind}, n_tokens bigint, known bigint, "
+            "base double, score double, spelling double, rare array<binary>",
         ),
         "language_model",
     )
@@ -230,8 +235,7 @@ def score_texts(docs: DataFrame, *, train: Column, id_col: str = "doc_id", text_
         .groupBy("row")
         .agg(
             F.count_if(F.col("n") > 0).alias("more_known"),
-            F.sum("base").alias("more_base"),
-            F.sum("score").alias("more_score"),
+            *(F.sum(column).alias(f"more_{column}") for column in SCORES),
         )
     )
     added = lambda column: F.col(column) + F.coalesce(F.col(f"more_{column}"), F.lit(0))
@@ -242,4 +246,5 @@ def score_texts(docs: DataFrame, *, train: Column, id_col: str = "doc_id", text_
         F.lit(n_tokens).cast("bigint").alias("train_tokens"),
         added("base").alias("base_score"),
         added("score").alias("score"),
+        added("spelling").alias("spelling_score"),
     )

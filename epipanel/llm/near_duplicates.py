@@ -169,42 +169,62 @@ def _unsettled(buckets: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _across(members: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of one bucket that lie in different components and have close sketches.
+def _links_across(members: DataFrame, docs: DataFrame, sketches: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) between different components that meet in a bucket.
 
     A bucket is cut into blocks and every two blocks meet in one group, so a
-    group never holds more than about two blocks.
+    group never holds more than about two blocks. Members with close sketches
+    are compared on their full sets; components that a link joins count as one
+    from then on, so a group gives fewer links than it has components.
     """
-    most = most_differing_bits(threshold)
+    most = most_differing_bits(percent / 100)
+
+    def full_sets(batch: pa.RecordBatch) -> dict[str, object]:
+        sets = [shingle_set(text.as_py(), size).tobytes() for text in batch.column(1)]
+        return {"node": batch.column(0), "shingles": pa.array(sets, pa.binary())}
+
+    nodes = members.select(F.col("node").alias("id")).distinct()
+    sets = map_batches(docs.join(nodes, "id", "left_semi"), full_sets, "node bigint, shingles binary")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    block = F.pmod(F.xxhash64("node"), blocks).cast("int")
     cells = (
         members.join(sketches, "node")
-        .withColumn("block", block)
+        .join(sets, "node")
+        .withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumn("i", F.least("block", "other"))
         .withColumn("j", F.greatest("block", "other"))
     )
 
     def compare(table: pa.Table) -> pa.Table:
-        node, root = table["node"].to_numpy(), table["root"].to_numpy()
+        node, label, block = (table[c].to_numpy().copy() for c in ("node", "root", "block"))
         bits = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(node), -1)
-        own = table["block"].to_numpy()
+        shingles = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
+        sizes = np.array([len(s) for s in shingles])
         crossing = table["i"][0].as_py() != table["j"][0].as_py()
-        found = []
-        for k in range(len(node) - 1):
-            rest = slice(k + 1, None)
-            wanted = root[rest] != root[k]
+        names, counts = np.unique(label, return_counts=True)
+        a, b = [], []
+        # Every pair of components has a member outside the largest one.
+        for k in np.flatnonzero(label != names[np.argmax(counts)]):
+            wanted = label != label[k]
             if crossing:
-                wanted &= own[rest] != own[k]
-            at = np.flatnonzero(wanted) + k + 1
-            differing = np.bitwise_count(bits[at] ^ bits[k]).sum(axis=1)
-            at = at[differing <= most]
-            found.append(np.stack([np.minimum(node[at], node[k]), np.maximum(node[at], node[k])]))
-        a, b = np.concatenate(found, axis=1) if found else np.empty((2, 0), np.int64)
+                wanted &= block != block[k]
+            at = np.flatnonzero(wanted)
+            at = at[np.bitwise_count(bits[at] ^ bits[k]).sum(axis=1) <= most]
+            if not len(at):
+                continue
+            others = np.concatenate([shingles[y] for y in at])
+            places = np.minimum(np.searchsorted(shingles[k], others), sizes[k] - 1)
+            starts = np.cumsum(sizes[at]) - sizes[at]
+            common = np.add.reduceat((shingles[k][places] == others).astype(np.int64), starts)
+            linked = at[100 * common >= percent * (sizes[at] + sizes[k] - common)]
+            joined, first = np.unique(label[linked], return_index=True)
+            a += [node[k]] * len(first)
+            b += node[linked[first]].tolist()
+            label[np.isin(label, joined)] = label[k]
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return cells.groupBy("bucket", "i", "j").applyInArrow(compare, "a bigint, b bigint").distinct()
+    columns = ["bucket", "i", "j", "node", "root", "block", "sketch", "shingles"]
+    return cells.select(columns).groupBy("bucket", "i", "j").applyInArrow(compare, "a bigint, b bigint")
 
 
 def near_duplicates(
@@ -216,9 +236,9 @@ def near_duplicates(
     ``component_id`` (the smallest id that a chain of links reaches) and
     ``kept`` (whether the row is that document).
 
-    Documents with equal sets share one node. Each bucket's members are first
-    compared with one leader, then, where a bucket still spans several
-    components, with another leader per band, and at last with every member
+    Documents with equal sets share one node. Each node is first compared with
+    one leader of its buckets, then, where a bucket still spans several
+    components, with another leader per bucket, and at last with the members
     of the other components; so large groups of copies never expand into all
     their pairs and no link between components is skipped.
 
@@ -238,14 +258,15 @@ def near_duplicates(
         distinct_sets.select("node", F.explode("bands").alias("bucket")).distinct(), "near_duplicates"
     )
 
-    links = saved(_confirmed(_stars(buckets, "min(node)"), docs, shingle_words, percent), "near_duplicates")
+    first = _stars(buckets, "min(node)").groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    links = saved(_confirmed(first, docs, shingle_words, percent), "near_duplicates")
     members = _unsettled(buckets, links)
     more = _confirmed(
         _stars(members, "min_by(node, xxhash64(node, bucket))"), docs, shingle_words, percent
     )
     links = saved(links.unionByName(more), "near_duplicates")
     members = _unsettled(members.select("bucket", "node"), links)
-    last = _confirmed(_across(members, sketches, percent / 100), docs, shingle_words, percent)
+    last = _links_across(members, docs, sketches, shingle_words, percent)
     components = saved(connected_components(links.unionByName(last)), "near_duplicates")
 
     labels = nodes.join(components, "node", "left").select(

@@ -23,7 +23,7 @@ from epipanel.llm.text import saved
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Distinct words that a worker remembers before it starts afresh.
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 300_000
 _PUNCTUATION = ".,;:!?"
 
 

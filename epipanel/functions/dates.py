@@ -34,7 +34,9 @@ def age_years(birth: Column | str, on: Column | str) -> Column:
 
     Someone born on 29 February turns a year older on 1 March.
     """
-    return F.timestamp_diff("YEAR", _col(birth).cast("timestamp"), _col(on).cast("timestamp")).cast("int")
+    born, day = _col(birth), _col(on)
+    before = (F.month(day) * 100 + F.dayofmonth(day)) < (F.month(born) * 100 + F.dayofmonth(born))
+    return F.year(day) - F.year(born) - before.cast("int")
 
 
 def week_start(d: Column | str) -> Column:

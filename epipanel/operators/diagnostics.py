@@ -52,7 +52,7 @@ def autocorrelations(x: str, max_lag: int) -> Column:
     expr = f"""
     aggregate(array({c}), cast(null as array<double>), (acc, c) ->
       transform({lags}, h ->
-        IF(aggregate(c, 0D, (a, v) -> a + v * v) = 0D, cast(null as double),
+        IF(array_min(c) = array_max(c), cast(null as double),
            aggregate(sequence(h, size(c) - 1), 0D, (a, t) -> a + c[t] * c[t - h])
              / aggregate(c, 0D, (a, v) -> a + v * v))))
     """

@@ -33,13 +33,20 @@ def lag_matrices(coef: np.ndarray, k: int, p: int) -> list[np.ndarray]:
     return [coef[j * k : (j + 1) * k, :].T for j in range(p)]
 
 
+def cholesky_factor(sigma: np.ndarray) -> np.ndarray:
+    """Lower Cholesky factor; a variable without variance of its own gets a zero column."""
+    factor = np.zeros_like(sigma)
+    for j in range(len(sigma)):
+        left = sigma[j:, j] - factor[j:, :j] @ factor[j, :j]
+        if left[0] > 1e-14 * sigma[j, j]:
+            factor[j:, j] = left / np.sqrt(left[0])
+    return factor
+
+
 def orthogonal_responses(coef: np.ndarray, sigma: np.ndarray, k: int, p: int, horizon: int,
-                         cumulative: bool = True) -> np.ndarray | None:
+                         cumulative: bool = True) -> np.ndarray:
     """Array [h, response, impulse] of (cumulative) orthogonalised responses, h = 0..horizon."""
-    try:
-        chol = np.linalg.cholesky(sigma)
-    except np.linalg.LinAlgError:
-        return None
+    chol = cholesky_factor(sigma)
     a = lag_matrices(coef, k, p)
     phi = [np.eye(k)]
     for h in range(1, horizon + 1):
@@ -54,8 +61,6 @@ def _irf_batches(batches, keys, k, p, horizon, cumulative):
         for row in pdf.to_dict("records"):
             variables = list(row["variables"])
             resp = orthogonal_responses(_matrix(row["coef"]), _matrix(row["sigma"]), k, p, horizon, cumulative)
-            if resp is None:
-                continue
             base = {key: row[key] for key in keys}
             for s, impulse in enumerate(variables):
                 for r, response in enumerate(variables):
@@ -119,8 +124,6 @@ def _bootstrap_batches(batches, keys, k, p, horizon):
             if fit is None:
                 continue
             resp = orthogonal_responses(fit[0], fit[1], k, p, horizon, True)
-            if resp is None:
-                continue
             variables = list(row["variables"])
             base = {key: row[key] for key in keys}
             for s, impulse in enumerate(variables):

@@ -14,7 +14,9 @@ How the work is split:
   over the rows, joined with the one-row-per-key model table.
 
 A key whose design is rank-deficient gets status ``failed`` and null
-numbers; it never fails the job.
+numbers; it never fails the job. An equation that fits exactly has residuals
+and a variance of 0; statistics that would divide by it are null for that key
+alone.
 """
 
 from __future__ import annotations
@@ -36,6 +38,9 @@ RANK_TOLERANCE = 1e-10
 # eigenvalues; an eigenvalue below this fraction of the largest is zero to
 # the precision of the Gram matrix, so the design is treated as singular.
 GRAM_PRECISION = 1e-14
+# An equation whose residual sum of squares is at most this share of its
+# variable's sum of squares fits exactly: what is left is rounding.
+EXACT_FIT = 1e-12
 
 MATRIX = T.ArrayType(T.ArrayType(T.DoubleType()))
 
@@ -97,6 +102,14 @@ def _matrix(value) -> np.ndarray:
     return np.array([np.asarray(r, dtype=float) for r in value], dtype=float)
 
 
+def _inverse(a: np.ndarray) -> np.ndarray | None:
+    """The inverse, or none for a singular matrix."""
+    try:
+        return np.linalg.inv(a)
+    except np.linalg.LinAlgError:
+        return None
+
+
 def _full_rank(gzz: np.ndarray) -> bool:
     lam = np.linalg.eigvalsh(gzz)
     top = lam[-1]
@@ -119,6 +132,9 @@ def _fit_batches(batches: Iterator[pd.DataFrame], keys: list[str], k: int, m: in
                 inv = np.linalg.inv(gzz)
                 b = np.linalg.solve(gzz, gzy)
                 uu = gyy - b.T @ gzy
+                exact = np.diag(uu) <= EXACT_FIT * np.diag(gyy)
+                uu[exact, :] = 0.0
+                uu[:, exact] = 0.0
                 res.update(
                     coef=b.tolist(),
                     sigma=(uu / (n_obs - m)).tolist(),
@@ -185,7 +201,7 @@ def coefficient_rows(model: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.col("terms")[F.col("i")].alias("term"),
         est.alias("estimate"),
         se.alias("std_error"),
-        (est / se).alias("t_value"),
+        F.try_divide(est, se).alias("t_value"),
         "status",
     )
 
@@ -199,13 +215,15 @@ def residual_rows(stationary: DataFrame, model: DataFrame, keys: Sequence[str],
     """
     k, m = len(variables), len(variables) * p
     rows = design(stationary, keys, variables, p, date_col)
-    ok = model.where(F.col("status") == "ok").select(*keys, "coef")
+    ok = model.where(F.col("status") == "ok").select(*keys, "coef", "sigma")
     joined = rows.join(ok, list(keys), "inner")
     fitted = F.expr(
         f"transform(sequence(0, {k - 1}), j -> aggregate(sequence(0, {m - 1}), 0D, (a, i) -> a + z[i] * coef[i][j]))"
     )
-    with_fit = joined.select(*keys, date_col, "t", "y", fitted.alias("fitted"))
-    return with_fit.withColumn("u", F.zip_with("y", "fitted", lambda a, b: a - b))
+    with_fit = joined.select(*keys, date_col, "t", "y", fitted.alias("fitted"), "sigma")
+    residual = F.zip_with("y", "fitted", lambda a, b: a - b)
+    left = F.transform(residual, lambda u, j: F.when(F.get(F.get("sigma", j), j) == 0, 0.0).otherwise(u))
+    return with_fit.withColumn("u", left).drop("sigma")
 
 
 def residual_long(wide: DataFrame, keys: Sequence[str], variables: Sequence[str], date_col: str = "date") -> DataFrame:
@@ -232,10 +250,10 @@ def cusum_rows(long: DataFrame, model: DataFrame, keys: Sequence[str], band: flo
         (F.sum(F.col("residual") * F.col("residual")).over(w_all) / (F.col("n_obs") - F.col("m"))).alias("s2"),
         "n_obs",
     )
-    path = rows.select(*eq, "j", (F.col("run") / (F.sqrt("s2") * F.sqrt(F.col("n_obs").cast("double")))).alias("cusum"))
+    path = rows.select(*eq, "j", F.try_divide("run", F.sqrt("s2") * F.sqrt(F.col("n_obs").cast("double"))).alias("cusum"))
     starts = path.select(*eq).distinct().select(*eq, F.lit(0).alias("j"), F.lit(0.0).alias("cusum"))
     full = path.unionByName(starts)
-    crossed = F.max(F.abs("cusum")).over(w_all) > F.lit(band)
+    crossed = F.coalesce(F.max(F.abs("cusum")).over(w_all) > F.lit(band), F.lit(False))
     return full.select(*keys, F.col("variable").alias("equation"), F.col("j").cast("int").alias("j"), "cusum", crossed.alias("crossed"))
 
 
@@ -260,8 +278,9 @@ def _portmanteau_batches(batches, keys, k, max_lag, p):
             cs = [np.asarray(c, dtype=float).reshape(k, k) / n for c in row["lagged"]]
             stat = None
             if len(cs) == max_lag + 1:
-                c0inv = np.linalg.inv(cs[0])
-                stat = float(n * sum(np.trace(c.T @ c0inv @ c @ c0inv) for c in cs[1:]))
+                c0inv = _inverse(cs[0])
+                if c0inv is not None:
+                    stat = float(n * sum(np.trace(c.T @ c0inv @ c @ c0inv) for c in cs[1:]))
             df = k * k * (max_lag - p)
             out.append({**{key: row[key] for key in keys}, "statistic": stat, "df": df, "p_value": chi2_sf(stat, df)})
         yield pd.DataFrame(out, columns=[*keys, "statistic", "df", "p_value"])
@@ -366,10 +385,12 @@ def _causality_batches(batches, keys, k, p):
                 so = sigma[np.ix_(others, others)]
                 df1 = p * len(others)
                 df2 = k * (n - m)
-                f_stat = float(np.trace(np.linalg.solve(so, bc.T @ np.linalg.solve(gc, bc))) / df1)
+                so_inv = _inverse(so)
+                f_stat = None if so_inv is None else float(np.trace(so_inv @ bc.T @ np.linalg.solve(gc, bc)) / df1)
                 s = sigma[c, others]
                 v = np.array([[sigma[c, c] * sigma[oa, ob] + sigma[c, ob] * sigma[oa, c] for ob in others] for oa in others])
-                w_stat = float(n * s @ np.linalg.solve(v, s))
+                v_inv = _inverse(v)
+                w_stat = None if v_inv is None else float(n * s @ v_inv @ s)
                 out.append(
                     {**base, "cause": cause, "f_statistic": f_stat, "df1": df1, "df2": df2, "f_p_value": f_sf(f_stat, df1, df2),
                      "wald_statistic": w_stat, "wald_df": len(others), "wald_p_value": chi2_sf(w_stat, len(others))}

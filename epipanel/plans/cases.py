@@ -223,6 +223,7 @@ def case_extract_validation(spark: SparkSession, data_dir: str, out_dir: str | N
     annotated = extract_problems(_cases(spark, data_dir), read_table(spark, data_dir, "state_regions"))
     flagged = annotated.withColumn("quarantined", F.size("problems") > 0)
     flagged.write.mode("overwrite").partitionBy("quarantined").parquet(out)
-    quarantine = spark.read.parquet(f"{out}/quarantined=true")
+    # With its schema declared, the table can be read when it holds no bad row, or no row.
+    quarantine = spark.read.schema(flagged.schema).parquet(out).where("quarantined")
     found = quarantine.select("case_id", "extract_year", "updated_at", F.explode("problems").alias("problem"))
     return found.distinct()

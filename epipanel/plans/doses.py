@@ -75,13 +75,9 @@ def _write_levels(spark: SparkSession, table: DataFrame, job: str, out_dir: str
         .option("ignoreTrailingWhiteSpace", False)
         .csv(out)
     )
-    parts = [
-        read_csv(spark, f"{out}/level={level}", DAILY_COUNT_SCHEMA).select(
-            F.lit(level).alias("level"), *DAILY_COUNT_SCHEMA.fieldNames()
-        )
-        for level in ("state", "national")
-    ]
-    return parts[0].unionByName(parts[1])
+    # The folder's root can be read even if no dose was left to write.
+    schema = T.StructType([*DAILY_COUNT_SCHEMA.fields, T.StructField("level", T.StringType())])
+    return read_csv(spark, out, schema).select("level", *DAILY_COUNT_SCHEMA.fieldNames())
 
 
 def dose_counts_daily(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -109,9 +105,9 @@ def unmapped_dose_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     doses = one_per_id(_register(spark, data_dir, "dose_label"), "dose_id")
     labels = doses.groupBy("dose_label").agg(F.count(F.lit(1)).alias("n_doses"))
     # Each dose is counted once under its label, so the doses of all labels
-    # add up to the register's distinct doses. The window runs over the label
-    # aggregate (one row per distinct label), not over the register.
-    labels = labels.withColumn("share", F.col("n_doses") / F.sum("n_doses").over(Window.partitionBy()))
+    # add up to the register's distinct doses: a total of one row.
+    total = labels.agg(F.sum("n_doses").alias("_total"))
+    labels = labels.join(F.broadcast(total)).withColumn("share", F.col("n_doses") / F.col("_total")).drop("_total")
     known = small_side(_dictionary(spark, data_dir).select("dose_label"))
     unmapped = labels.join(known, labels["dose_label"].eqNullSafe(known["dose_label"]), "left_anti")
     return unmapped.select("dose_label", "n_doses", "share")

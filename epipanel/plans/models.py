@@ -7,9 +7,12 @@ area); the variable order below is the Cholesky order of the responses.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from epipanel.functions.distributions import f_sf
 from epipanel.operators.impulse import bootstrap_runs, impulse_responses as trace_responses, percentile_bands
 from epipanel.operators.var import (
     causality,
@@ -22,7 +25,16 @@ from epipanel.operators.var import (
     residual_long,
     residual_rows,
 )
-from epipanel.plans.panel import DOSE_VARIABLES, KEY, SEASON, VARIABLES, stationarize
+from epipanel.plans.panel import (
+    DOSE_VARIABLES,
+    KEY,
+    SEASON,
+    VARIABLES,
+    national_panel,
+    stationarize,
+    stationary_of,
+    window_of,
+)
 
 ORDER = 2
 MAX_ORDER = 7
@@ -32,6 +44,10 @@ BOOTSTRAP_RUNS = 100
 BOOTSTRAP_SEED = 20220201
 OUTCOME = "deaths"
 K = len(VARIABLES)
+# Added to the nation's series before the log; the whole-population series have no empty days.
+NATIONAL_OFFSETS = {"deaths": 3.0, "first_all": 0.0, "later_all": 0.0, "first_group": 4000.0, "later_group": 3500.0}
+# Moduli below this are rounding and given as 0.
+SMALLEST_ROOT = 1e-6
 
 
 def model_of(stationary: DataFrame) -> DataFrame:
@@ -106,18 +122,23 @@ def impulse_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return trace_responses(model_of(stationarize(spark, data_dir)), [KEY], K, ORDER, HORIZON)
 
 
-def bootstrap_bands(spark: SparkSession, data_dir: str, runs: int = BOOTSTRAP_RUNS, seed: int = BOOTSTRAP_SEED,
-                    ci: float = 0.95) -> DataFrame:
-    """Point responses with residual-bootstrap percentile bands, all pairs and periods."""
-    stationary, model, wide = _residuals(spark, data_dir)
-    point = trace_responses(model, [KEY], K, ORDER, HORIZON)
-    runs_df = bootstrap_runs(stationary, model, wide, [KEY], VARIABLES, ORDER, runs, seed, HORIZON)
-    bands = percentile_bands(runs_df, [KEY], ci)
-    return point.join(bands, [KEY, "impulse", "response", "period"], "left").select(
-        KEY, "impulse", "response", "period", "irf", "lower", "upper", "runs"
+def responses_with_bands(stationary: DataFrame, key: str = KEY, runs: int = BOOTSTRAP_RUNS,
+                         seed: int = BOOTSTRAP_SEED, ci: float = 0.95) -> DataFrame:
+    """Point responses with residual-bootstrap percentile bands per ``key``, all pairs and periods."""
+    model = fit_var(stationary, [key], VARIABLES, ORDER)
+    wide = residual_rows(stationary, model, [key], VARIABLES, ORDER)
+    point = trace_responses(model, [key], K, ORDER, HORIZON)
+    runs_df = bootstrap_runs(stationary, model, wide, [key], VARIABLES, ORDER, runs, seed, HORIZON)
+    bands = percentile_bands(runs_df, [key], ci)
+    return point.join(bands, [key, "impulse", "response", "period"], "left").select(
+        key, "impulse", "response", "period", "irf", "lower", "upper", "runs"
     )
 
 
+def bootstrap_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return responses_with_bands(stationarize(spark, data_dir))
+
+
 def impulse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Residual-bootstrap 95% bands (100 runs) of every cumulative response."""
     return bootstrap_bands(spark, data_dir)
@@ -158,3 +179,61 @@ def impact_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
         KEY, "impulse", "period", F.col("irf").alias("deaths_response"), "lower", "upper", "runs",
         F.coalesce(excludes, F.lit(False)).alias("excludes_zero"),
     )
+
+
+def national_impact_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nation's cumulative deaths response to each dose series, with bootstrap bands.
+
+    The study's own offsets go before the logs. If a series without an offset
+    has a day without doses, or the model cannot be fitted, every row has
+    status ``failed`` and null numbers.
+    """
+    logged = stationary_of(window_of(national_panel(spark, data_dir), "nation"), "nation", NATIONAL_OFFSETS)
+    whole = logged.groupBy("nation").agg(
+        F.bool_and(F.expr(" AND ".join(f"{v} IS NOT NULL" for v in VARIABLES))).alias("whole")
+    )
+    usable = logged.join(whole.where("whole"), "nation", "left_semi")
+    bands = responses_with_bands(usable, "nation").where(F.col("response") == OUTCOME)
+    rows = spark.range(1).select(F.explode(F.array(*map(F.lit, DOSE_VARIABLES))).alias("impulse")).select(
+        "impulse", F.explode(F.sequence(F.lit(0), F.lit(HORIZON))).alias("period")
+    )
+    status = F.when(F.col("irf").isNull(), "failed").otherwise("ok")
+    return rows.join(bands, ["impulse", "period"], "left").select(
+        "impulse", "period", "irf", "lower", "upper", status.alias("status")
+    )
+
+
+def var_coefficients_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficient table of each area's model, with two-sided p values of Student's t."""
+    model = model_of(stationarize(spark, data_dir))
+    freedom = model.select(KEY, (F.col("n_obs") - F.size("terms")).alias("df"))
+    rows = coefficient_rows(model, [KEY]).join(freedom, KEY)
+
+    @F.pandas_udf("double")
+    def two_sided(t: pd.Series, df: pd.Series) -> pd.Series:
+        # The square of a t value has an F distribution with 1 and df degrees of freedom.
+        return pd.Series([None if pd.isna(x) else f_sf(x * x, 1, n) for x, n in zip(t, df)], dtype="float64")
+
+    return rows.select(
+        KEY, "equation", "term", "estimate", "std_error", "t_value", two_sided("t_value", "df").alias("p_value")
+    )
+
+
+def var_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moduli of the companion matrix's eigenvalues of each area's model, largest first."""
+    model = model_of(stationarize(spark, data_dir)).where(F.col("status") == "ok")
+
+    @F.pandas_udf("array<double>")
+    def moduli(coefs: pd.Series) -> pd.Series:
+        found = []
+        for coef in coefs:
+            top = np.array([list(row) for row in coef]).T
+            companion = np.vstack([top, np.eye(K * (ORDER - 1), K * ORDER)])
+            sizes = np.sort(np.abs(np.linalg.eigvals(companion)))[::-1]
+            found.append(np.where(sizes < SMALLEST_ROOT, 0.0, sizes).tolist())
+        return pd.Series(found)
+
+    roots = model.select(KEY, moduli("coef").alias("moduli"))
+    return roots.select(KEY, "moduli", F.posexplode("moduli").alias("at", "modulus")).select(
+        KEY, (F.col("at") + 1).alias("root"), "modulus", (F.col("moduli")[0] < 1).alias("stable")
+    )

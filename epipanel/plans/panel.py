@@ -7,6 +7,8 @@ deaths, first_all, later_all, first_group, later_group.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,12 +80,10 @@ def daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel_of(distinct_case_daily(spark, data_dir), dated_dose_daily(spark, data_dir)).select(KEY, "date", *VARIABLES)
 
 
-def panel_from_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same panel rebuilt from case notifications and the dose register."""
-    cohort = cohort_of(read_table(spark, data_dir, "case_notes"))
+def record_facts(cohort: DataFrame, register: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """One row per death and dose of the records, with a 1 in each series that it counts in."""
     deaths = cohort.select(KEY, F.col("onset").alias("date"), F.when(is_death(), 1).alias("deaths"))
-    register = read_table(spark, data_dir, "dose_records", ["dose_id", KEY, "applied_on", "dose_label", "group_code"])
-    doses = classified_doses(register, read_table(spark, data_dir, "dose_dictionary"))
+    doses = classified_doses(register, dictionary)
     first = F.col("dose_class") == FIRST_DOSE_CLASS
     maternal = is_maternal_group("group_code")
     dose_facts = doses.select(
@@ -94,16 +94,48 @@ def panel_from_records(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(first & maternal, 1).alias("first_group"),
         F.when(~first & maternal, 1).alias("later_group"),
     )
-    facts = deaths.unionByName(dose_facts, allowMissingColumns=True)
+    return deaths.unionByName(dose_facts, allowMissingColumns=True)
+
+
+def _records(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    cohort = cohort_of(read_table(spark, data_dir, "case_notes"))
+    register = read_table(spark, data_dir, "dose_records", ["dose_id", KEY, "applied_on", "dose_label", "group_code"])
+    return cohort, register, record_facts(cohort, register, read_table(spark, data_dir, "dose_dictionary"))
+
+
+def panel_from_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same panel rebuilt from case notifications and the dose register."""
+    cohort, register, facts = _records(spark, data_dir)
     areas = _area_list(cohort, register)
     panel = calendar_panel(facts, areas, [KEY], VARIABLES, CALENDAR_START, CALENDAR_END)
     return panel.select(KEY, "date", *VARIABLES)
 
 
-def window_of(panel: DataFrame) -> DataFrame:
+def national_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel of the whole country, from all records; its one area is ``nation`` 'all'."""
+    _, _, facts = _records(spark, data_dir)
+    nation = F.lit("all").alias("nation")
+    area = spark.range(1).select(nation)
+    panel = calendar_panel(
+        facts.drop(KEY).select(nation, "*"), area, ["nation"], VARIABLES, CALENDAR_START, CALENDAR_END
+    )
+    return panel.select("nation", "date", *VARIABLES)
+
+
+def weekly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five series summed by Sunday-to-Saturday week per area; the calendar holds whole weeks."""
+    days = F.datediff("date", F.lit(CALENDAR_START).cast("date"))
+    weeks = daily_panel(spark, data_dir).withColumn("epi_week", (F.floor(days / 7) + 1).cast("int"))
+    sums = weeks.groupBy(KEY, "epi_week").agg(
+        F.min("date").alias("week_start"), *[F.sum(v).alias(v) for v in VARIABLES]
+    )
+    return sums.select(KEY, "week_start", "epi_week", *VARIABLES)
+
+
+def window_of(panel: DataFrame, key: str = KEY) -> DataFrame:
     lo, hi = F.lit(WINDOW_START).cast("date"), F.lit(WINDOW_END).cast("date")
     rows = panel.where(F.col("date").between(lo, hi))
-    return rows.select(KEY, "date", day_index("date", WINDOW_START).alias("t"), *VARIABLES)
+    return rows.select(key, "date", day_index("date", WINDOW_START).alias("t"), *VARIABLES)
 
 
 def analysis_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,11 +143,20 @@ def analysis_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return window_of(daily_panel(spark, data_dir))
 
 
-def stationary_of(window: DataFrame) -> DataFrame:
-    """Log each series (after the offset), difference it by its recipe, align all five."""
-    logged = window.select(KEY, "date", *[shifted_log(v, LOG_OFFSET).alias(v) for v in VARIABLES])
-    diffed = difference_recipe(logged, [KEY], RECIPES)
-    return diffed.where(F.col("date") >= F.lit(MODEL_START).cast("date")).select(KEY, "date", *VARIABLES)
+def stationary_of(
+    window: DataFrame,
+    key: str = KEY,
+    offsets: Mapping[str, float] | None = None,
+    recipes: Mapping[str, Sequence[int]] = RECIPES,
+) -> DataFrame:
+    """Log each series (after its offset), difference it by its recipe, align all five.
+
+    A series without an entry in ``offsets`` gets ``LOG_OFFSET``.
+    """
+    offsets = offsets or {}
+    logged = window.select(key, "date", *[shifted_log(v, offsets.get(v, LOG_OFFSET)).alias(v) for v in VARIABLES])
+    diffed = difference_recipe(logged, [key], recipes)
+    return diffed.where(F.col("date") >= F.lit(MODEL_START).cast("date")).select(key, "date", *VARIABLES)
 
 
 def stationarize(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -117,7 +117,7 @@ def catalogue_csv_resources(spark: SparkSession, data_dir: str) -> DataFrame:
         "package_id",
         "package_name",
         F.try_element_at(csv, F.lit(1))["url"].alias("csv_url"),
-        F.coalesce(F.size(csv), F.lit(0)).cast("int").alias("n_csv"),
+        F.coalesce(F.array_size(csv), F.lit(0)).cast("int").alias("n_csv"),
     )
 
 
@@ -165,9 +165,11 @@ def dose_daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     register = read_table(spark, data_dir, "dose_records", ["dose_id", "municipality_code", "applied_on", "dose_label", "group_code"])
     register = register.where(F.col("applied_on").between(lo, hi))
     doses = classified_doses(register, read_table(spark, data_dir, "dose_dictionary"))
-    doses = doses.join(_areas_of(published_rows), "municipality_code", "left_semi")
-    counts = doses.groupBy("municipality_code", F.col("applied_on").alias("date"), "dose_class").agg(
-        F.count(F.lit(1)).alias("all"), F.count_if(is_maternal_group("group_code")).alias("maternal")
+    # Counted first, so that the areas are matched on daily counts, not on doses.
+    counts = (
+        doses.groupBy("municipality_code", F.col("applied_on").alias("date"), "dose_class")
+        .agg(F.count(F.lit(1)).alias("all"), F.count_if(is_maternal_group("group_code")).alias("maternal"))
+        .join(_areas_of(published_rows), "municipality_code", "left_semi")
     )
     rebuilt = counts.unpivot(["municipality_code", "date", "dose_class"], ["all", "maternal"], "scope", "rebuilt")
     both = published.join(rebuilt.select(*keys, "rebuilt"), keys, "full").withColumns(

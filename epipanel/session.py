@@ -19,14 +19,16 @@ _PACKAGE = "epipanel"
 def shared_root(spark: SparkSession) -> str:
     """The shared folder of the session, from ``spark.checkpoint.dir``.
 
-    Falls back to the session's warehouse folder when no checkpoint folder is
-    configured, and registers it as the checkpoint folder so that
-    ``DataFrame.checkpoint()`` works.
+    A local session without one uses its warehouse folder. On a cluster that
+    folder may be on each machine's own disk, so the setting is required there.
+    The folder is also registered so that ``DataFrame.checkpoint()`` works.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     root = root.rstrip("/")
     if spark.sparkContext.getCheckpointDir() is None:

@@ -147,7 +147,6 @@ def identify_language(
         _sample(labelled)
         .groupBy(F.lit(0).alias("all"))
         .applyInArrow(fit_sample, "name string, weights binary")
-        .orderBy("name")
         .collect()
     )
     names = [row["name"] for row in model]

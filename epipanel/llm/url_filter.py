@@ -71,16 +71,20 @@ def _log_ratios(rows: DataFrame) -> DataFrame:
 
 
 def _threshold(scored: DataFrame) -> float | None:
-    """The cut that best separates rejected from accepted URLs; none without both kinds."""
+    """The cut that best separates rejected from accepted URLs; none without both kinds.
+
+    It lies halfway between the scores on its two sides.
+    """
     bins = scored.groupBy(F.floor(F.col("score") * BINS_PER_UNIT).alias("bin")).agg(
         F.sum(F.col("accepted").cast("int")).alias("good"), F.sum(F.col("rejected").cast("int")).alias("bad")
     )
     # The mean log ratio lies within a few units of 0, so there are few bins.
     above, every = Window.orderBy(F.desc("bin")), Window.partitionBy()
     share = lambda kind: F.sum(kind).over(above) / F.nullif(F.sum(kind).over(every), F.lit(0))
-    best = bins.select("bin", (share("bad") - share("good")).alias("gain")).dropna().orderBy(F.desc("gain"), "bin")
-    row = best.first()
-    return row["bin"] / BINS_PER_UNIT if row else None
+    below = F.coalesce(F.lag("bin").over(Window.orderBy("bin")) + 1, F.col("bin"))
+    gains = bins.select("bin", below.alias("below"), (share("bad") - share("good")).alias("gain"))
+    row = gains.dropna().orderBy(F.desc("gain"), "bin").first()
+    return (row["below"] + row["bin"]) / 2 / BINS_PER_UNIT if row else None
 
 
 def filter_urls(

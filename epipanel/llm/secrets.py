@@ -93,7 +93,8 @@ def _levels(tested: DataFrame) -> dict[int, float]:
     The p values of random strings are even between 0 and 1 and others gather
     near 0, so the upper half shows how many random ones there are. The level
     is the lowest at which at most ``FALSE_SHARE`` of the accepted strings
-    exceed that number.
+    exceed that number, and never the lowest one, where strings gather that
+    clearly fail a test.
     """
     level = F.least(F.floor(F.col("p") * LEVELS), F.lit(LEVELS - 1)).cast("int")
     rows = tested.groupBy("size_class", level.alias("level")).count().collect()
@@ -107,7 +108,7 @@ def _levels(tested: DataFrame) -> dict[int, float]:
         excess = accepted - random_each * np.arange(LEVELS, 0, -1)
         fitting = np.flatnonzero((excess <= FALSE_SHARE * accepted) & (accepted > 0))
         if len(fitting):
-            found[size_class] = float(fitting[0] / LEVELS)
+            found[size_class] = max(int(fitting[0]), 1) / LEVELS
     return found
 
 

@@ -21,7 +21,6 @@ from epipanel.llm.text import UPPER, saved
 GRAM = 4
 SYMBOLS = 33
 SMOOTHING = 2.0
-BINS_PER_UNIT = 20
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -71,20 +70,14 @@ def _log_ratios(rows: DataFrame) -> DataFrame:
 
 
 def _threshold(scored: DataFrame) -> float | None:
-    """The cut that best separates rejected from accepted URLs; none without both kinds.
+    """Halfway between the mean scores of both kinds of URL; none without both kinds.
 
-    It lies halfway between the scores on its two sides.
+    Means hardly move if some of the URLs taken for accepted are not.
     """
-    bins = scored.groupBy(F.floor(F.col("score") * BINS_PER_UNIT).alias("bin")).agg(
-        F.sum(F.col("accepted").cast("int")).alias("good"), F.sum(F.col("rejected").cast("int")).alias("bad")
-    )
-    # The mean log ratio lies within a few units of 0, so there are few bins.
-    above, every = Window.orderBy(F.desc("bin")), Window.partitionBy()
-    share = lambda kind: F.sum(kind).over(above) / F.nullif(F.sum(kind).over(every), F.lit(0))
-    below = F.coalesce(F.lag("bin").over(Window.orderBy("bin")) + 1, F.col("bin"))
-    gains = bins.select("bin", below.alias("below"), (share("bad") - share("good")).alias("gain"))
-    row = gains.dropna().orderBy(F.desc("gain"), "bin").first()
-    return (row["below"] + row["bin"]) / 2 / BINS_PER_UNIT if row else None
+    good, bad = scored.agg(
+        F.avg(F.when(F.col("accepted"), F.col("score"))), F.avg(F.when(F.col("rejected"), F.col("score")))
+    ).first()
+    return None if good is None or bad is None else (good + bad) / 2
 
 
 def filter_urls(

@@ -254,8 +254,11 @@ def near_duplicates(
         nodes.withColumnRenamed("node", "id"), ["set_key", "id"], "left_semi"
     ).withColumnRenamed("id", "node")
     sketches = distinct_sets.select("node", "sketch").dropDuplicates(["node"])
+    banded = saved(distinct_sets.select("node", F.explode("bands").alias("bucket")), "near_duplicates")
+    # Most buckets hold one document; only the others go on.
+    shared = banded.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))
     buckets = saved(
-        distinct_sets.select("node", F.explode("bands").alias("bucket")).distinct(), "near_duplicates"
+        banded.join(shared.filter("low < high").select("bucket"), "bucket").distinct(), "near_duplicates"
     )
 
     first = _stars(buckets, "min(node)").groupBy("b").agg(F.min("a").alias("a")).select("a", "b")

@@ -23,7 +23,7 @@ from epipanel.llm.text import saved
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Distinct words that a worker remembers before it starts afresh.
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 200_000
 _PUNCTUATION = ".,;:!?"
 
 
@@ -99,7 +99,7 @@ def _tokenized(docs: DataFrame, spec: str, end_id: int) -> DataFrame:
             _workers[spec] = WordTokens(spec)
         part, total = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for few in (batch.slice(k, 1000) for k in range(0, batch.num_rows, 1000)):
+            for few in (batch.slice(k, 200) for k in range(0, batch.num_rows, 200)):
                 texts = [text or "" for text in few.column(1).to_pylist()]
                 ids = [np.append(x, np.uint32(end_id)) for x in _workers[spec].encode(texts)]
                 counts = np.array([len(x) for x in ids], np.int64)

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,97 +22,108 @@ from tokenizers import Tokenizer
 from epipanel.llm.text import saved
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-# Distinct words that a worker remembers before it starts afresh.
-KNOWN_WORDS = 200_000
-_PUNCTUATION = ".,;:!?"
+# Bytes of text that a task tokenizes at a time; a longer text goes by itself.
+SLICE_BYTES = 8_000_000
+# Words that the tokenizer sees as one text.
+WORDS_AT_ONCE = 1000
+# A character that the tokenizer keeps as a token of its own when spaces surround it.
+MARK = "\x01"
+# Spaces may go between these letters and punctuation, as no token holds both.
+_PUNCTUATION = r"([A-Za-zÀ-ÖØ-öø-ÿ])([.,;:!?])"
 
 
 class WordTokens:
-    """Token ids of texts, looked up by word.
+    """Token ids of texts, found once for each distinct word of a slice of texts.
 
-    For tokenizers that never merge across spaces: each distinct word is
-    tokenized once per worker. Words made of letters alone are tokenized many
-    at a time and told apart by the end-of-word mark of their last token.
+    For tokenizers that never merge across spaces and end the last token of a
+    word with ``</w>``.
     """
 
     def __init__(self, spec: str):
         self.tokenizer = Tokenizer.from_str(spec)
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends[[k for token, k in vocabulary.items() if token.endswith("</w>")]] = True
-        self.clear()
-
-    def clear(self) -> None:
-        self.places: dict[str, int] = {}
-        self.starts = np.zeros(1, np.int64)
-        self.ids = np.zeros(0, np.uint32)
-
-    def _one_by_one(self, items: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(items, add_special_tokens=False)]
-
-    def _letters(self, items: list[str]) -> list[list[int]]:
-        found: list[list[int]] = []
-        for k in range(0, len(items), 2000):
-            some = items[k : k + 2000]
-            ids = self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids
-            stops = (np.flatnonzero(self.ends[ids]) + 1).tolist()
-            if len(stops) == len(some):
-                found += [ids[a:b] for a, b in zip([0, *stops], stops)]
+        self.word_ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.word_ends[[k for token, k in vocabulary.items() if token.endswith("</w>")]] = True
+        self.marks = np.zeros(len(self.word_ends), bool)
+        self.marks[self.tokenizer.encode(MARK, add_special_tokens=False).ids] = True
+
+    def _encode(self, items: list[str]) -> list[np.ndarray]:
+        found = self.tokenizer.encode_batch_fast(items, add_special_tokens=False)
+        return [np.array(e.ids, np.uint32) for e in found]
+
+    def _word_ids(self, words: list[str], letters: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in one array, and the number of ids of each word.
+
+        Words are told apart by the end of their last token if they are
+        ``letters`` alone, else by a mark after each. Words that hold marks
+        themselves give too many ends and are tokenized one by one.
+        """
+        after, ends = (" ", self.word_ends) if letters else (f" {MARK} ", self.marks)
+        chunks = [words[k : k + WORDS_AT_ONCE] for k in range(0, len(words), WORDS_AT_ONCE)]
+        all_ids, all_counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for chunk, ids in zip(chunks, self._encode([after.join([*chunk, ""]) for chunk in chunks]), strict=True):
+            stops = np.flatnonzero(ends[ids]) + 1
+            if len(stops) == len(chunk):
+                counts = np.diff(stops, prepend=0)
+                if not letters:
+                    ids, counts = np.delete(ids, stops - 1), counts - 1
             else:
-                found += self._one_by_one(some)
-        return found
-
-    def _learn(self, new: list[str]) -> None:
-        cores = [w.rstrip(_PUNCTUATION) for w in new]
-        cores = [w.lower() if w.isascii() else w for w in cores]
-        letters = list({w for w in cores if w.isalpha()})
-        known = dict(zip(letters, self._letters(letters)))
-        tails = list({w[len(c) :] for w, c in zip(new, cores) if c in known})
-        ending = dict(zip(tails, self._one_by_one(tails)))
-        others = [w for w, c in zip(new, cores) if c not in known]
-        whole = dict(zip(others, self._one_by_one(others)))
-        ids = [known[c] + ending[w[len(c) :]] if c in known else whole[w] for w, c in zip(new, cores)]
-        self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32)])
-
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        if len(self.places) > KNOWN_WORDS:
-            self.clear()
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        self._learn(list(set().union(*split) - self.places.keys()))
-        for items in split:
-            at = np.fromiter(map(self.places.__getitem__, items), np.int64, len(items))
-            first, lengths = self.starts[at], self.starts[at + 1] - self.starts[at]
-            shift = np.repeat(first - np.cumsum(lengths) + lengths, lengths)
-            yield self.ids[shift + np.arange(len(shift))]
-
-
-_workers: dict[str, WordTokens] = {}
+                each = self._encode(chunk)
+                ids, counts = np.concatenate(each), np.array([len(x) for x in each])
+            all_ids.append(ids)
+            all_counts.append(counts)
+        return np.concatenate(all_ids), np.concatenate(all_counts)
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in one array, each text followed by ``end_id``, and the ids of each text."""
+        spaced = pc.replace_substring(pc.fill_null(texts, ""), "\n", " ")
+        split = pc.split_pattern(pc.replace_substring_regex(spaced, _PUNCTUATION, r"\1 \2"), " ")
+        items = split.flatten().dictionary_encode()
+        letters = pc.utf8_is_alpha(items.dictionary)
+        plain, plain_counts = self._word_ids(items.dictionary.filter(letters).to_pylist(), True)
+        other, other_counts = self._word_ids(items.dictionary.filter(pc.invert(letters)).to_pylist(), False)
+        # The end id counts as one more word, after the last item of each text.
+        ids = np.concatenate([plain, other, np.array([end_id], np.uint32)])
+        counts = np.concatenate([plain_counts, other_counts, [1]])
+        known = letters.to_numpy(zero_copy_only=False)
+        place = np.where(known, np.cumsum(known) - 1, len(plain_counts) + np.cumsum(~known) - 1)
+        stops = np.cumsum(pc.list_value_length(split).to_numpy())
+        at = np.insert(place[items.indices.to_numpy()], stops, len(counts) - 1)
+        lengths = counts[at]
+        written = np.cumsum(lengths)
+        shift = np.repeat((np.cumsum(counts) - counts)[at] - written + lengths, lengths)
+        text_ends = written[stops + np.arange(len(stops))]
+        return ids[shift + np.arange(len(shift))], np.diff(text_ends, prepend=0)
+
+
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch of (id, text) after every SLICE_BYTES of text."""
+    held = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy().astype(np.int64))
+    cuts = np.flatnonzero(np.diff(held // SLICE_BYTES)) + 1
+    for start, stop in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
+        yield batch.slice(start, stop - start)
 
 
 def _tokenized(docs: DataFrame, spec: str, end_id: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if spec not in _workers:
-            _workers.clear()
-            _workers[spec] = WordTokens(spec)
+        # Spark already runs one task on each core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        words = WordTokens(spec)
         part, total = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            for few in (batch.slice(k, 200) for k in range(0, batch.num_rows, 200)):
-                texts = [text or "" for text in few.column(1).to_pylist()]
-                ids = [np.append(x, np.uint32(end_id)) for x in _workers[spec].encode(texts)]
-                counts = np.array([len(x) for x in ids], np.int64)
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "id": few.column(0),
-                        "ids": pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary()),
-                        "doc_tokens": counts,
-                        "part": np.full(len(ids), part, np.int32),
-                        "at": total + np.cumsum(counts) - counts,
-                    }
-                )
-                total += int(counts.sum())
+        for texts in (some for batch in batches if batch.num_rows for some in _slices(batch)):
+            ids, counts = words.encode(texts.column(1), end_id)
+            bounds = np.append(0, np.cumsum(counts))
+            data = ids.astype("<u4").tobytes()
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "id": texts.column(0),
+                    "ids": pa.array([data[4 * a : 4 * b] for a, b in zip(bounds, bounds[1:])], pa.binary()),
+                    "doc_tokens": counts,
+                    "part": np.full(len(counts), part, np.int32),
+                    "at": total + bounds[:-1],
+                }
+            )
+            total += int(bounds[-1])
 
     return docs.mapInArrow(run, "id bigint, ids binary, doc_tokens bigint, part int, at bigint")
 

@@ -15,6 +15,8 @@ from epipanel.llm.vector_search import top_k
 
 # Made-up texts: odd rows first.
 ODD = [None, "", " \n ", "Ünïcode  don't 12.5 <|endoftext|> É\u0301\tx", "a" * 5000, "ABC abc\x0babc\x1cd", "日本語 テキスト, ok!"]
+# Made-up texts whose words change when they are split, lower-cased or composed the wrong way.
+ODD += ["a \x01 b\x01c \x01", "İ?! İSTANBUL.", "e\u0301, J\u030c. \u0915\u093c; a;\u0338", "x.,y's 's, 'S!", "<|ENDOFTEXT|>, <|endoftext|>."]
 
 
 def made_texts(seed, n):

@@ -114,8 +114,9 @@ def _signatures(docs: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
+def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) with close sketches whose full shingle sets are similar enough."""
+    most = most_differing_bits(percent / 100)
 
     def work(batch: pa.RecordBatch) -> dict[str, object]:
         known: dict[int, np.ndarray] = {}
@@ -127,30 +128,30 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
                 known[node] = shingle_set(text.as_py(), size)
             return known[node]
 
+        bits = [np.frombuffer(b"".join(batch[c].to_pylist()), np.uint64) for c in ("sketch_a", "sketch_b")]
+        close = np.bitwise_count(bits[0] ^ bits[1]).reshape(batch.num_rows, -1).sum(axis=1) <= most
+        batch = batch.filter(pa.array(close))
         keep = []
-        for a, b, x, y in zip(*(batch.column(k) for k in range(4)), strict=True):
+        for a, b, x, y in zip(*(batch[c] for c in ("a", "b", "text_a", "text_b")), strict=True):
             first, second = full_set(a.as_py(), x), full_set(b.as_py(), y)
             common = len(np.intersect1d(first, second, assume_unique=True))
             keep.append(100 * common >= percent * (len(first) + len(second) - common))
         kept = batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
         return {"a": kept.column(0), "b": kept.column(1)}
 
-    texts = docs.join(
-        pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi"
-    )
-    with_texts = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("x")), "a").join(
-        texts.select(F.col("id").alias("b"), F.col("text").alias("y")), "b"
-    )
-    return map_batches(with_texts.select("a", "b", "x", "y"), work, "a bigint, b bigint")
+    both = pairs
+    for side in ("a", "b"):
+        both = both.join(texts.toDF(side, f"text_{side}", f"sketch_{side}"), side)
+    return map_batches(both, work, "a bigint, b bigint")
 
 
 def _stars(buckets: DataFrame, leader: str) -> DataFrame:
-    """Pair each bucket's members with one leader, so a bucket of n gives n - 1 pairs."""
-    leaders = buckets.groupBy("bucket").agg(F.expr(leader).alias("a"), F.count("*").alias("n"))
+    """Pair one leader of each bucket with the members of other components, at most n - 1 pairs for n members."""
+    leaders = buckets.groupBy("bucket").agg(F.expr(leader).alias("leader"))
     return (
-        buckets.join(leaders.filter("n > 1"), "bucket")
-        .filter("a <> node")
-        .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b"))
+        buckets.join(leaders, "bucket")
+        .filter("root <> leader.root")
+        .select(F.least("leader.node", "node").alias("a"), F.greatest("leader.node", "node").alias("b"))
         .distinct()
     )
 
@@ -169,7 +170,7 @@ def _unsettled(buckets: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _links_across(members: DataFrame, docs: DataFrame, sketches: DataFrame, size: int, percent: int) -> DataFrame:
+def _links_across(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) between different components that meet in a bucket.
 
     A bucket is cut into blocks and every two blocks meet in one group, so a
@@ -181,14 +182,15 @@ def _links_across(members: DataFrame, docs: DataFrame, sketches: DataFrame, size
 
     def full_sets(batch: pa.RecordBatch) -> dict[str, object]:
         sets = [shingle_set(text.as_py(), size).tobytes() for text in batch.column(1)]
-        return {"node": batch.column(0), "shingles": pa.array(sets, pa.binary())}
+        return {"node": batch.column(0), "sketch": batch.column(2), "shingles": pa.array(sets, pa.binary())}
 
     nodes = members.select(F.col("node").alias("id")).distinct()
-    sets = map_batches(docs.join(nodes, "id", "left_semi"), full_sets, "node bigint, shingles binary")
+    sets = map_batches(
+        texts.join(nodes, "id", "left_semi"), full_sets, "node bigint, sketch binary, shingles binary"
+    )
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     cells = (
-        members.join(sketches, "node")
-        .join(sets, "node")
+        members.join(sets, "node")
         .withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumn("i", F.least("block", "other"))
@@ -253,23 +255,27 @@ def near_duplicates(
     distinct_sets = linked.join(
         nodes.withColumnRenamed("node", "id"), ["set_key", "id"], "left_semi"
     ).withColumnRenamed("id", "node")
-    sketches = distinct_sets.select("node", "sketch").dropDuplicates(["node"])
     banded = saved(distinct_sets.select("node", F.explode("bands").alias("bucket")), "near_duplicates")
     # Most buckets hold one document; only the others go on.
     shared = banded.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))
     buckets = saved(
         banded.join(shared.filter("low < high").select("bucket"), "bucket").distinct(), "near_duplicates"
     )
-
-    first = _stars(buckets, "min(node)").groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    links = saved(_confirmed(first, docs, shingle_words, percent), "near_duplicates")
+    # Only these documents are compared, so all later steps leave the other texts alone.
+    compared = distinct_sets.join(buckets.select("node").distinct(), "node", "left_semi")
+    sketches = compared.select(F.col("node").alias("id"), "sketch").distinct()
+    texts = saved(docs.join(sketches, "id").select("id", "text", "sketch"), "near_duplicates")
+
+    alone = buckets.withColumn("root", F.col("node"))
+    first = _stars(alone, "min(struct(node, root))").groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    links = saved(_confirmed(first, texts, shingle_words, percent), "near_duplicates")
     members = _unsettled(buckets, links)
     more = _confirmed(
-        _stars(members, "min_by(node, xxhash64(node, bucket))"), docs, shingle_words, percent
+        _stars(members, "min_by(struct(node, root), xxhash64(node, bucket))"), texts, shingle_words, percent
     )
     links = saved(links.unionByName(more), "near_duplicates")
     members = _unsettled(members.select("bucket", "node"), links)
-    last = _links_across(members, docs, sketches, shingle_words, percent)
+    last = _links_across(members, texts, shingle_words, percent)
     components = saved(connected_components(links.unionByName(last)), "near_duplicates")
 
     labels = nodes.join(components, "node", "left").select(

@@ -59,9 +59,10 @@ class WordTokens:
         themselves give too many ends and are tokenized one by one.
         """
         after, ends = (" ", self.word_ends) if letters else (f" {MARK} ", self.marks)
-        chunks = [words[k : k + WORDS_AT_ONCE] for k in range(0, len(words), WORDS_AT_ONCE)]
         all_ids, all_counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
-        for chunk, ids in zip(chunks, self._encode([after.join([*chunk, ""]) for chunk in chunks]), strict=True):
+        for k in range(0, len(words), WORDS_AT_ONCE):
+            chunk = words[k : k + WORDS_AT_ONCE]
+            [ids] = self._encode([after.join([*chunk, ""])])
             stops = np.flatnonzero(ends[ids]) + 1
             if len(stops) == len(chunk):
                 counts = np.diff(stops, prepend=0)
@@ -91,9 +92,10 @@ class WordTokens:
         at = np.insert(place[items.indices.to_numpy()], stops, len(counts) - 1)
         lengths = counts[at]
         written = np.cumsum(lengths)
-        shift = np.repeat((np.cumsum(counts) - counts)[at] - written + lengths, lengths)
+        places = np.repeat((np.cumsum(counts) - counts)[at] - written + lengths, lengths)
+        places += np.arange(len(places))
         text_ends = written[stops + np.arange(len(stops))]
-        return ids[shift + np.arange(len(shift))], np.diff(text_ends, prepend=0)
+        return ids[places], np.diff(text_ends, prepend=0)
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

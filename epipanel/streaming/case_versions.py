@@ -2,7 +2,7 @@
 
 Each micro-batch is reduced to its latest version per case, merged with the
 stored rows of the buckets it touches by keeping the greatest
-(``updated_at``, ``extract_year``), and written back over those buckets only.
+(``updated_at``, ``extract_year``), and written as a new version of those buckets.
 Keeping the greatest version is idempotent and order-free, so re-running a
 batch, or receiving batches in any order, gives the same table.
 """
@@ -18,14 +18,11 @@ from epipanel.streaming.tables import BucketedTable
 ORDER = ["updated_at", "extract_year"]
 
 
-def merge_case_batch(table: BucketedTable, batch: DataFrame) -> None:
-    """Merge one batch of case versions into ``table``."""
+def merge_case_batch(table: BucketedTable, batch: DataFrame, batch_id: int) -> None:
+    """Merge one batch of case versions into ``table``; running it again gives the same table."""
     incoming = table.bucket_of(latest_versions(batch.select(*CASE_NOTES.fieldNames()), "case_id", ORDER))
-    stored = table.rows_in_buckets_of(incoming)
-    rows = incoming if stored is None else incoming.unionByName(stored.select(*incoming.columns))
-    merged = latest_versions(rows, "case_id", ORDER)
-    # Materialise before overwriting the buckets the merge reads from.
-    table.overwrite_buckets(merged.checkpoint())
+    rows = incoming.unionByName(table.rows_in_buckets_of(incoming, batch_id))
+    table.write_buckets(latest_versions(rows, "case_id", ORDER), batch_id)
 
 
 def run_case_upsert(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
@@ -37,7 +34,7 @@ def run_case_upsert(spark: SparkSession, source_dir: str, table_dir: str, checkp
     table = BucketedTable(spark, table_dir, CASE_NOTES, "case_id", buckets)
     stream = spark.readStream.schema(CASE_NOTES).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     query = (
-        stream.writeStream.foreachBatch(lambda df, _: merge_case_batch(table, df))
+        stream.writeStream.foreachBatch(lambda df, batch_id: merge_case_batch(table, df, batch_id))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()

@@ -8,8 +8,9 @@ Two layouts, chosen by size:
   same version, and readers take the highest version, so a half-finished
   batch is never read as the result.
 * ``BucketedTable`` for large keyed tables (one row per case): rows are
-  hash-partitioned into buckets by key, and a micro-batch rewrites only the
-  buckets it touches, with dynamic partition overwrite.
+  hash-partitioned into buckets by key, and a micro-batch writes a new
+  version of only the buckets it touches. Readers take each bucket's newest
+  version; older ones stay until the table's owner removes them.
 
 A table format with transactional MERGE (Delta Lake, Iceberg) would replace
 both; none is assumed to be installed.
@@ -77,7 +78,11 @@ class SnapshotTable:
 
 
 class BucketedTable:
-    """A keyed table hash-partitioned into buckets; batches rewrite touched buckets only."""
+    """A keyed table hash-partitioned into buckets; each batch adds a new version of the buckets it touches.
+
+    A batch never replaces files that it or an earlier batch reads, so one that
+    stops half-way loses nothing and can be run again under the same id.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str, buckets: int):
         self.spark = spark
@@ -85,30 +90,39 @@ class BucketedTable:
         self.schema = schema
         self.key = key
         self.buckets = buckets
-        self.stored = T.StructType([*schema.fields, T.StructField(BUCKET, T.IntegerType())])
+        self.stored = T.StructType(
+            [*schema.fields, T.StructField(BUCKET, T.IntegerType()), T.StructField(VERSION, T.LongType())]
+        )
 
     def bucket_of(self, df: DataFrame) -> DataFrame:
         return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int"))
 
-    def rows_in_buckets_of(self, batch: DataFrame) -> DataFrame | None:
-        """Stored rows of the buckets that ``batch`` (already bucketed) touches."""
+    def _newest(self, before: int | None = None) -> DataFrame:
+        """The newest version of every bucket, written by a batch before ``before`` if given."""
         stored = _read_or_none(self.spark, self.path, self.stored)
         if stored is None:
-            return None
+            return self.spark.createDataFrame([], self.stored)
+        if before is not None:
+            stored = stored.where(F.col(VERSION) < before)
+        newest = stored.groupBy(BUCKET).agg(F.max(VERSION).alias(VERSION))
+        # One row per bucket, so never more than ``buckets`` rows.
+        return stored.join(F.broadcast(newest), [BUCKET, VERSION], "left_semi")
+
+    def rows_in_buckets_of(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Rows stored before ``batch_id`` in the buckets that ``batch`` (already bucketed) touches."""
         touched = batch.select(BUCKET).distinct()
-        return stored.join(F.broadcast(touched), BUCKET, "left_semi")
+        return self._newest(batch_id).join(F.broadcast(touched), BUCKET, "left_semi").drop(VERSION)
 
-    def overwrite_buckets(self, df: DataFrame) -> None:
+    def write_buckets(self, df: DataFrame, batch_id: int) -> None:
+        """Write whole buckets as version ``batch_id``."""
         (
-            df.select(*self.stored.fieldNames())
+            df.withColumn(VERSION, F.lit(batch_id).cast("long"))
+            .select(*self.stored.fieldNames())
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
+            .partitionBy(BUCKET, VERSION)
             .parquet(self.path)
         )
 
     def current(self) -> DataFrame:
-        stored = _read_or_none(self.spark, self.path, self.stored)
-        if stored is None:
-            return self.spark.createDataFrame([], self.schema)
-        return stored.drop(BUCKET)
+        return self._newest().select(*self.schema.fieldNames())

@@ -108,8 +108,8 @@ def report_of(window: DataFrame) -> DataFrame:
         F.expr("aggregate(x, 0D, (a, v) -> a + v) / size(x)").alias("mean"),
         _quantile("sx", 0.75).alias("q3"),
         F.array_max("x").alias("max"),
-        F.col("r")[0].alias("acf_1"),
-        F.col("r")[6].alias("acf_7"),
+        "r",
+        "spec",
         partial_autocorrelations("r").alias("pr"),
         F.expr("array_max(transform(spec, e -> named_struct('spec', e.spec, 'freq', e.freq)))").alias("peak"),
     )
@@ -123,17 +123,23 @@ def report_of(window: DataFrame) -> DataFrame:
         "mean",
         "q3",
         "max",
-        "acf_1",
-        "acf_7",
+        F.col("r")[0].alias("acf_1"),
+        F.col("r")[6].alias("acf_7"),
         F.col("pr")[0].alias("pacf_1"),
         F.col("pr")[6].alias("pacf_7"),
         F.col("peak.freq").alias("peak_freq"),
         (F.lit(1.0) / F.col("peak.freq")).alias("peak_period"),
+        F.col("r").alias("acf"),
+        F.col("pr").alias("pacf"),
+        F.col("spec").alias("periodogram"),
     ).join(tests, keys)
     return report
 
 
 def stationarity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per area, variable and stage: summary, autocorrelations at lags 1 and 7,
-    the dominant periodogram frequency, and the unit-root test of that stage."""
+    the dominant periodogram frequency, and the unit-root test of that stage.
+
+    ``acf`` and ``pacf`` hold every lag from 1 to 50 (or to the series' length
+    less one), ``periodogram`` every frequency as (k, freq, spec)."""
     return report_of(analysis_window(spark, data_dir))

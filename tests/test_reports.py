@@ -21,6 +21,17 @@ def _acf(x, h):
     return np.sum(c[h:] * c[:-h]) / np.sum(c * c)
 
 
+def _pacf(r, h):
+    lagged = np.array([1.0, *r])[np.abs(np.subtract.outer(np.arange(h), np.arange(h)))]
+    return np.linalg.solve(lagged, r[:h])[-1]
+
+
+def _periodogram(x, padded):
+    spec = 2 / len(x) * np.abs(np.fft.rfft(x - x.mean(), padded)[1:]) ** 2
+    spec[-1] *= 0.5 if padded % 2 == 0 else 1
+    return spec
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_report_equals_numpy_per_stage(spark, request, which):
     data_dir = request.getfixturevalue(which)
@@ -44,4 +55,10 @@ def test_report_equals_numpy_per_stage(spark, request, which):
                     assert np.isclose(r.acf_1, _acf(x, 1), atol=1e-9)
                     assert np.isclose(r.acf_7, _acf(x, 7), atol=1e-9)
                     assert np.isclose(r.pacf_1, r.acf_1, atol=1e-12)
+                    lags_kept = range(1, min(reports.REPORT_LAGS, len(x) - 1) + 1)
+                    assert np.allclose(r.acf, [_acf(x, h) for h in lags_kept], atol=1e-9)
+                    assert np.allclose(r.pacf, [_pacf(r.acf, h) for h in lags_kept], atol=1e-6)
+                    padded = round(1 / r.periodogram[0].freq)
+                    spec = _periodogram(x, padded)
+                    assert padded >= len(x) and np.allclose([p.spec for p in r.periodogram], spec, atol=1e-6)
     assert want == len(got) > 0

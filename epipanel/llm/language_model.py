@@ -1,14 +1,13 @@
-"""Text scores from a probabilistic suffix tree over the characters of words.
+"""Text scores from probabilistic suffix trees over words and their characters.
 
-A text is a row of words and one end. Each is spelled character by character,
-and the chance of the next character is taken from the longest context that
-the tree keeps. A context is kept if it is frequent and if its next-character
-distribution differs enough from that of the context one character shorter.
+A text is a row of words and one end. The chance of each is taken from the
+longest run of preceding words that the tree keeps; the shortest context, no
+word at all, is the word counts.
 
 Word counts alone know nothing of words that training lacks. Here each word's
-share of the counts is smoothed with the chance of its spelling, and what the
-tree leaves over for spellings outside the vocabulary is the chance of meeting
-an unknown word.
+share of the counts is smoothed with the chance of its spelling, from a second
+tree over the characters of words, and what that tree leaves over for spellings
+outside the vocabulary is the chance of meeting an unknown word.
 """
 
 from __future__ import annotations
@@ -21,58 +20,33 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epipanel.llm.text import map_batches, saved, words
+from epipanel.llm.suffix_tree import ROWS, SuffixTree, symbol_counts
+from epipanel.llm.text import map_batches, saved, word_hashes, words
 
 # A word is spelled as a start mark, its bytes and a closing space; the end of
 # a text as two start marks. Words hold neither character.
 START, CLOSE = b"\n", b" "
 END_WORD = b""
-SYMBOLS = 256
-DEPTH = 7
-# A context must hold at least one in this many characters of the corpus, so
-# that no depth has more contexts than this.
-CONTEXTS_PER_DEPTH = 10_000
-# Least count-weighted divergence, in nats, from the shorter context.
-DIVERGENCE = 8.0
-SMOOTHING = 1.0
+BYTES = word_hashes([bytes([k]) for k in range(256)])
+# Longest contexts, in characters of a word and in words of a text.
+SPELLING_DEPTH = 7
+DEPTH = 3
 # Words with at least one in this many tokens are looked up in each task (there
 # can be no more of them than this); the others are joined.
 FREQUENT_WORDS = 200_000
 SCORES = ("base", "score", "spelling")
 
 
-class SuffixTree:
-    """Kept contexts with smoothed next-character chances, as base-10 logarithms."""
-
-    def __init__(self, contexts: list[bytes], totals: list[int], followers: list[dict[int, int]]):
-        self.chances: dict[bytes, float] = {}
-        self.misses: dict[bytes, float] = {}
-        uniform = 1 / SYMBOLS
-        for context, total, counts in sorted(zip(contexts, totals, followers), key=lambda x: len(x[0])):
-            found = {}
-            for symbol in range(SYMBOLS) if not context else counts:
-                shorter = 10 ** self.next(context[1:], symbol) if context else uniform
-                found[context + bytes([symbol])] = math.log10(
-                    (counts.get(symbol, 0) + SMOOTHING * shorter) / (total + SMOOTHING)
-                )
-            self.chances.update(found)
-            self.misses[context] = math.log10(SMOOTHING / (total + SMOOTHING))
-
-    def next(self, context: bytes, symbol: int) -> float:
-        """Log chance of ``symbol`` after the longest kept suffix of ``context``."""
-        lost, last = 0.0, bytes([symbol])
-        while True:
-            chance = self.chances.get(context + last)
-            if chance is not None:
-                return lost + chance
-            if not context:
-                return math.log10(1 / SYMBOLS) + lost
-            lost += self.misses.get(context, 0.0)
-            context = context[1:]
-
-    def word(self, word: bytes) -> float:
-        spelled = START + word + CLOSE if word else START + START
-        return sum(self.next(spelled[max(0, k - DEPTH) : k], spelled[k]) for k in range(1, len(spelled)))
+def read_words(items: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Characters of all words, and the length of each spelling."""
+    spelled = [START + word + CLOSE if word else START + START for word in items]
+    return BYTES[np.frombuffer(b"".join(spelled), np.uint8)], np.array([len(word) for word in spelled])
+
+
+def read_texts(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed words of all texts between a start mark and an end, and the length of each text."""
+    rows = [[START, *words(text), END_WORD] for text in texts]
+    return word_hashes([word for row in rows for word in row]), np.array([len(row) for row in rows])
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -93,73 +67,52 @@ def count_words(docs: DataFrame) -> DataFrame:
     return map_batches(docs, work, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def grow_tree(counts: DataFrame) -> SuffixTree:
-    """Grow the tree from the distinct words and their counts."""
-    spelled = F.when(F.length("word") == 0, F.lit(START + START)).otherwise(
-        F.concat(F.lit(START), F.col("word"), F.lit(CLOSE))
-    )
-    at = F.col("at")
-    low = F.greatest(at - DEPTH, F.lit(1))
-    grams = (
-        counts.filter("n > 0")
-        .select(spelled.alias("spelled"), "n")
-        .withColumn("at", F.explode(F.sequence(F.lit(2), F.length("spelled"))))
-        .groupBy(F.substring("spelled", low, at - low + 1).alias("gram"))
-        .agg(F.sum("n").alias("n"))
-    )
-    size = F.length("gram")
-    followed = (
-        grams.withColumn("depth", F.explode(F.sequence(F.lit(0), size - 1)))
-        .groupBy(
-            F.substring("gram", size - F.col("depth"), F.col("depth")).alias("context"),
-            F.substring("gram", size, F.lit(1)).alias("symbol"),
-        )
-        .agg(F.sum("n").alias("n"))
-    )
-    followed = saved(followed, "language_model")
+def spell_words(counts: DataFrame) -> DataFrame:
+    """``counts`` with each word's hash as ``next`` and the log chance of its ``spelling``."""
+    seen = counts.filter("n > 0").select("word", "n")
     total = counts.agg(F.sum(F.col("n") * (F.length("word") + 1))).first()[0] or 0
-    frequent = (
-        followed.groupBy("context").agg(F.sum("n").alias("total")).filter(F.col("total") * CONTEXTS_PER_DEPTH >= total)
-    )
-    kept = saved(followed.join(frequent, "context"), "language_model")
-    shorter = kept.select(
-        F.col("context").alias("suffix"), "symbol", (F.col("n") / F.col("total")).alias("expected")
-    )
-    share = F.col("n") / F.col("total")
-    differing = (
-        kept.filter(F.length("context") > 0)
-        .withColumn("suffix", F.substring("context", F.lit(2), F.length("context")))
-        .join(shorter, ["suffix", "symbol"])
-        .groupBy("context")
-        .agg(F.sum(F.col("n") * F.log(share / F.col("expected"))).alias("divergence"))
-        .filter(F.col("divergence") >= DIVERGENCE)
-        .select("context")
-    )
-    root = kept.filter(F.length("context") == 0)
-    tree = (
-        kept.join(differing, "context", "left_semi")
-        .unionByName(root)
-        .groupBy("context", "total")
-        .agg(F.collect_list("symbol").alias("symbols"), F.collect_list("n").alias("counts"))
-        .toArrow()
-    )
-    followers = [
-        {symbol[0]: n for symbol, n in zip(symbols, ns)}
-        for symbols, ns in zip(tree["symbols"].to_pylist(), tree["counts"].to_pylist())
-    ]
-    return SuffixTree(tree["context"].to_pylist(), tree["total"].to_pylist(), followers)
+    found = symbol_counts(seen, read_words).toArrow()
+    chances = dict.fromkeys(BYTES.view(np.int64).tolist(), 1 / 256 / (total + 1))
+    for symbol, n in zip(found["next"].to_pylist(), found["n"].to_pylist()):
+        chances[symbol] += n / (total + 1)
+    alone = counts.sparkSession.createDataFrame(list(chances.items()), "next bigint, chance double")
+    tree = SuffixTree(seen, read_words, alone, SPELLING_DEPTH, total)
+    score = tree.scorer()
+    codes = np.sort(BYTES)
+    logs = np.log10([chances[code] for code in codes.view(np.int64).tolist()])
+
+    def spell(batch: pa.RecordBatch) -> dict[str, object]:
+        items = batch.column(0).to_pylist()
+        symbols, sizes = read_words(items)
+        single = logs[np.searchsorted(codes, symbols)]
+        starts = np.cumsum(sizes) - sizes
+        single[starts] = 0
+        sums, runs = score(symbols, sizes)
+        return {
+            "word": batch.column(0),
+            "n": batch.column(1),
+            "next": word_hashes(items).view(np.int64),
+            "spelling": sums + np.add.reduceat(single, starts),
+            "runs": runs,
+        }
+
+    kinds = "word binary, n bigint, next bigint, spelling double, runs array<bigint>"
+    spelled = saved(map_batches(counts, spell, kinds), "language_model")
+    more = tree.joined(spelled, "next", "runs")
+    whole = F.col("spelling") + F.coalesce("more", F.lit(0.0))
+    return spelled.drop("runs").join(more, "next", "left").select("word", "n", "next", whole.alias("spelling"))
 
 
 def score_texts(docs: DataFrame, *, train: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Score every whole text by a suffix tree and by plain word frequencies.
+    """Score every whole text by suffix trees and by plain word frequencies.
 
     Both learn from the rows where ``train`` holds. Returns one row per input
     row: the id, ``n_tokens`` (words and one end), ``n_known`` (tokens seen in
     training), ``train_tokens`` (all training tokens), ``base_score`` (log10
     probability by word counts with one added), ``score`` (log10 probability
-    by counts and tree; like the base score, over the known words and one
-    unknown word) and ``spelling_score`` (log10 probability of the characters
-    by the tree alone, which also tells likely unknown words from noise).
+    of each word after the words before it; like the base score, over the known
+    words and one unknown word) and ``spelling_score`` (log10 probability of the
+    characters of each word, which also tells likely unknown words from noise).
 
     A null text counts as empty: just its end. With no rows to learn from,
     every character is equally likely. Other columns are ignored, and an empty
@@ -173,13 +126,7 @@ def score_texts(docs: DataFrame, *, train: Column, id_col: str = "doc_id", text_
     )
     counts = saved(count_words(rows.select("text", "train")), "language_model")
     n_tokens, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    tree = counts.sparkSession.sparkContext.broadcast(grow_tree(counts))
-
-    def spell(batch: pa.RecordBatch) -> dict[str, object]:
-        scores = [tree.value.word(word) for word in batch.column(0).to_pylist()]
-        return {"word": batch.column(0), "n": batch.column(1), "score": pa.array(scores, pa.float64())}
-
-    spelled = saved(map_batches(counts, spell, "word binary, n bigint, spelling double"), "language_model")
+    spelled = saved(spell_words(counts), "language_model")
     spelling = F.pow(F.lit(10.0), "spelling")
     covered = spelled.filter("n > 0").agg(F.sum(spelling)).first()[0] or 0.0
     # The more different words there are, the likelier is one not seen yet.
@@ -188,10 +135,15 @@ def score_texts(docs: DataFrame, *, train: Column, id_col: str = "doc_id", text_
     scored = spelled.select(
         "word",
         "n",
+        "next",
         (F.log10(F.col("n") + 1) - math.log10(n_tokens + n_distinct + 1)).alias("base"),
         F.log10(F.coalesce(share, F.lit(unseen))).alias("score"),
         "spelling",
     )
+    chances = scored.filter("n > 1").select("next", F.pow(F.lit(10.0), "score").alias("chance"))
+    learnt = rows.filter("train").select("text", F.lit(1).cast("bigint").alias("n"))
+    tree = SuffixTree(learnt, read_texts, chances, DEPTH, n_tokens)
+    in_context = tree.scorer()
     frequent = scored.filter((F.col("n") * FREQUENT_WORDS >= n_tokens) | (F.length("word") == 0)).toArrow()
     table = counts.sparkSession.sparkContext.broadcast(
         (
@@ -210,6 +162,7 @@ def score_texts(docs: DataFrame, *, train: Column, id_col: str = "doc_id", text_
             sums.append(values[:, at[at >= 0]].sum(axis=1))
             rare.append([tokens[k] for k in np.flatnonzero(at < 0)])
         known, *scores = np.array(sums).T
+        scores[SCORES.index("score")] += (found := in_context(*read_texts(batch.column(2).to_pylist())))[0]
         return {
             "row": batch.column(0),
             "id": batch.column(1),
@@ -217,6 +170,7 @@ def score_texts(docs: DataFrame, *, train: Column, id_col: str = "doc_id", text_
             "known": known.astype(np.int64),
             **dict(zip(SCORES, scores)),
             "rare": pa.array(rare, pa.list_(pa.binary())),
+            "runs": found[1],
         }
 
     kind = dict(rows.dtypes)["id"]
@@ -225,7 +179,8 @@ def score_texts(docs: DataFrame, *, train: Column, id_col: str = "doc_id", text_
             rows,
             look_up,
             f"row bigint, id {kind}, n_tokens bigint, known bigint, "
-            "base double, score double, spelling double, rare array<binary>",
+            "base double, score double, spelling double, rare array<binary>, runs array<bigint>",
+            ROWS,
         ),
         "language_model",
     )
@@ -239,12 +194,13 @@ def score_texts(docs: DataFrame, *, train: Column, id_col: str = "doc_id", text_
         )
     )
     added = lambda column: F.col(column) + F.coalesce(F.col(f"more_{column}"), F.lit(0))
-    return partial.drop("rare").join(others, "row", "left").select(
+    partial_scores = partial.drop("rare", "runs").join(others, "row", "left")
+    return partial_scores.join(tree.joined(partial, "row", "runs"), "row", "left").select(
         F.col("id").alias(id_col),
         "n_tokens",
         added("known").alias("n_known"),
         F.lit(n_tokens).cast("bigint").alias("train_tokens"),
         added("base").alias("base_score"),
-        added("score").alias("score"),
+        (added("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
         added("spelling").alias("spelling_score"),
     )

@@ -36,14 +36,14 @@ def word_hashes(items: list[bytes]) -> np.ndarray:
 
 
 def map_batches(
-    df: DataFrame, work: Callable[[pa.RecordBatch], dict[str, object]], schema: str
+    df: DataFrame, work: Callable[[pa.RecordBatch], dict[str, object]], schema: str, rows: int | None = None
 ) -> DataFrame:
-    """Apply ``work`` to each Arrow batch; it returns the columns of the result."""
+    """Apply ``work`` to each Arrow batch, or to ``rows`` of its rows at a time; it returns the result's columns."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield pa.RecordBatch.from_pydict(work(batch))
+            for start in range(0, batch.num_rows, rows or max(batch.num_rows, 1)):
+                yield pa.RecordBatch.from_pydict(work(batch.slice(start, rows)))
 
     return df.mapInArrow(run, schema)
 

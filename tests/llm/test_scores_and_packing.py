@@ -45,6 +45,26 @@ def test_scores_match_counts_and_beat_them_on_held_out_texts(spark):
     assert score_texts(docs.limit(0), train=F.lit(True)).count() == 0
 
 
+def test_word_order_counts_and_contexts_are_kept_at_any_corpus_size(spark):
+    # Made-up sentences: each noun is followed by its own verb, so that order tells fluent from shuffled.
+    rng = random.Random(7)
+    pairs = [(f"noun{k}", f"verb{k}") for k in range(40)]
+    fluent = lambda: [word for pair in rng.choices(pairs, k=50) for word in pair]
+    texts = [fluent() for _ in range(80)]
+    texts += [rng.sample(text, len(text)) for text in texts[:20]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r for r in score_texts(docs, train=F.col("doc_id").between(20, 79)).collect()}
+    assert all(got[i].score > got[80 + i].score + 50 for i in range(20))
+    assert all(math.isclose(got[i].base_score, got[80 + i].base_score) for i in range(20))
+    # A rare phrase is learnt however much other text there is: 15 of 200,000 words here.
+    filler = [" ".join(rng.choices("abcdefgh", k=2000)) for _ in range(100)]
+    phrase = ["left right"] * 15 + ["right left"]
+    rows = list(enumerate([*filler, *phrase]))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.score for r in score_texts(docs, train=F.col("doc_id") < 115).collect()}
+    assert got[100] > got[115] + 3
+
+
 def test_sequences_hold_every_token_once(spark):
     texts = made_texts(2, 60)
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, ids int")

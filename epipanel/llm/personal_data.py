@@ -1,23 +1,23 @@
 """Personal data in texts, and the words that give it away.
 
 Mail addresses, IP addresses, card and phone numbers are found by their form.
-A word may reveal one of them just as well: if most of its occurrences in the
-whole corpus stand beside the same address or number, whoever reads the word
-knows the entity. Such words are found from co-occurrence counts and removed
-wherever they stand.
+A word may reveal one of them just as well: if most of the documents that hold
+it also hold the same address or number, whoever reads the word knows the
+entity. Such words are found from document counts and removed wherever they
+stand.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epipanel.llm.text import map_batches, saved
+from epipanel.llm.text import map_batches, saved, word_hashes, words
 
 KINDS = ("email", "ip", "card", "phone", "term")
 MAIL_NAME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -27,13 +27,13 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 TERM = re.compile(r"[^\W\d_]{3,}")
 
-# Words this close to an entity on either side are counted with it.
-NEAR = 5
-# A term reveals an entity if it stands beside it in this many different
-# surroundings (copies of a text count once), and if this share of all its
-# occurrences does so.
-SURROUNDINGS = 3
+# A term reveals an entity if this share of its documents holds the entity, and
+# if chance would hardly (in any of the pairs tested) bring them together so often.
 REVEALING_SHARE = 0.5
+SIGNIFICANCE = 0.01
+# Documents with the same entities are copies if one of these sketches is equal:
+# each is the least hash of three words in a row.
+SKETCHES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB], np.uint64)
 # Revealing terms that one pass over the texts looks for; more take more passes.
 TERMS_PER_PASS = 200_000
 
@@ -73,60 +73,106 @@ def find_entities(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
-def _neighbours(text: str, start: int, end: int) -> list[str]:
-    """Lower-cased terms among the nearest words on both sides."""
-    before = text[max(0, start - 40 * NEAR) : start].split()[-NEAR:]
-    after = text[end : end + 40 * NEAR].split()[:NEAR]
-    return [m[0].lower() for word in before + after for m in TERM.finditer(word)]
+def _terms(text: str, entities: list[dict[str, int]]) -> set[str]:
+    """Lower-cased terms outside the entities."""
+    parts, at = [], 0
+    for entity in sorted(entities, key=lambda e: e["start"]):
+        parts.append(text[at : entity["start"]])
+        at = max(at, entity["end"])
+    return set(TERM.findall(" ".join([*parts, text[at:]]).lower()))
+
+
+def _sketches(text: str, entities: list[str]) -> list[int]:
+    """Numbers that texts with the same entities and nearly the same words share."""
+    hashes = word_hashes([b"", b"", *words(text.encode())])
+    runs = hashes[2:] + hashes[1:-1] * SKETCHES[0] + hashes[:-2] * SKETCHES[1]
+    least = [(runs * factor).min() if len(runs) else factor for factor in SKETCHES]
+    own = word_hashes(["\n".join(entities).encode()])
+    return (np.array(least, np.uint64) ^ own).view(np.int64).tolist()
+
+
+def _digest(text: str) -> int:
+    return int(word_hashes([text.encode()]).view(np.int64)[0])
 
 
 def revealing_terms(texts: DataFrame) -> DataFrame:
-    """(term) that reveals one entity; ``texts`` holds ``text`` and its ``entities``."""
+    """(term) that reveals one entity; ``texts`` holds ``text`` and its ``entities``.
+
+    An entity that only one document holds, copies aside, reveals nothing about
+    its words: all words found only there would be as suspicious.
+    """
 
-    def beside(batch: pa.RecordBatch) -> dict[str, object]:
-        rows: set[tuple[str, str, str]] = set()
-        counts: Counter = Counter()
+    def summarize(batch: pa.RecordBatch) -> dict[str, object]:
+        rows = []
         for text, entities in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            for entity in entities:
-                terms = _neighbours(text, entity["start"], entity["end"])
-                value = text[entity["start"] : entity["end"]].lower()
-                for term in set(terms):
-                    counts[value, term, " ".join(terms)] += 1
-        rows = list(counts)
+            text = text or ""
+            values = sorted({text[e["start"] : e["end"]].lower() for e in entities})
+            rows.append((_digest(text), values, *_sketches(text, values)))
+        columns = list(zip(*rows))
+        return {"digest": columns[0], "values": pa.array(columns[1], pa.list_(pa.string()))} | {
+            f"sketch{k}": column for k, column in enumerate(columns[2:])
+        }
+
+    names = [f"sketch{k}" for k in range(len(SKETCHES))]
+    kinds = ", ".join(f"{name} bigint" for name in names)
+    single = saved(map_batches(texts, summarize, f"digest bigint, values array<string>, {kinds}"), "personal_data")
+    for name in names:
+        single = single.dropDuplicates([name])
+    single = saved(single.select("digest", "values"), "personal_data")
+    n_docs = single.count()
+    holders = single.select("digest", F.explode("values").alias("entity"))
+    repeated = holders.groupBy("entity").agg(F.count("*").alias("holding")).filter("holding > 1")
+    holders = saved(holders.join(repeated, "entity"), "personal_data")
+
+    def list_terms(batch: pa.RecordBatch) -> dict[str, object]:
+        rows = list(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
         return {
-            "entity": pa.array([r[0] for r in rows], pa.string()),
-            "term": pa.array([r[1] for r in rows], pa.string()),
-            "around": pa.array([r[2] for r in rows], pa.string()),
-            "n": pa.array(counts.values(), pa.int64()),
+            "digest": [_digest(text or "") for text, _ in rows],
+            "terms": pa.array([list(_terms(text or "", entities)) for text, entities in rows], pa.list_(pa.string())),
         }
 
+    with_entities = texts.filter(F.size("entities") > 0)
     together = (
-        map_batches(
-            texts.filter(F.size("entities") > 0), beside, "entity string, term string, around string, n bigint"
-        )
-        .groupBy("entity", "term", F.xxhash64("around").alias("around"))
-        .agg(F.sum("n").alias("n"))
-        .groupBy("entity", "term")
-        .agg(F.count("*").alias("surroundings"), F.sum("n").alias("n"))
-        .filter(F.col("surroundings") >= SURROUNDINGS)
+        map_batches(with_entities, list_terms, "digest bigint, terms array<string>")
+        .join(holders.select("digest").distinct(), "digest", "left_semi")
+        .dropDuplicates(["digest"])
+        .join(holders, "digest")
+        .select("entity", "holding", F.explode("terms").alias("term"))
+        .groupBy("entity", "holding", "term")
+        .agg(F.count("*").alias("both"))
     )
     together = saved(together, "personal_data")
+    tests = together.count()
+    together = together.filter("both > 1")
     found = None
     for block in _blocks(together.select("term").distinct()):
         wanted = frozenset(block)
 
-        def count(batch: pa.RecordBatch, wanted: frozenset = wanted) -> dict[str, object]:
-            counts: Counter = Counter()
-            for text in batch.column(0).to_pylist():
-                counts.update(filter(wanted.__contains__, TERM.findall((text or "").lower())))
-            return {"term": pa.array(counts.keys(), pa.string()), "total": pa.array(counts.values(), pa.int64())}
-
-        part = map_batches(texts.select("text"), count, "term string, total bigint")
+        def look_for(batch: pa.RecordBatch, wanted: frozenset = wanted) -> dict[str, object]:
+            rows = list(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
+            terms = [list(wanted & _terms(text or "", entities)) for text, entities in rows]
+            return {
+                "digest": [_digest(text or "") for text, _ in rows],
+                "terms": pa.array(terms, pa.list_(pa.string())),
+            }
+
+        part = (
+            map_batches(texts, look_for, "digest bigint, terms array<string>")
+            .filter(F.size("terms") > 0)
+            .join(single.select("digest"), "digest", "left_semi")
+            .dropDuplicates(["digest"])
+            .select(F.explode("terms").alias("term"))
+        )
         found = part if found is None else found.unionByName(part)
     if found is None:
         return together.select("term")
-    totals = found.groupBy("term").agg(F.sum("total").alias("total"))
-    return together.join(totals, "term").filter(F.col("n") >= REVEALING_SHARE * F.col("total")).select("term").distinct()
+    totals = found.groupBy("term").agg(F.count("*").alias("total"))
+    share, usual = F.col("both") / F.col("total"), F.col("holding") / n_docs
+    # Chernoff's bound on the chance of so many common documents.
+    apart = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - usual))).otherwise(0.0)
+    surprise = F.col("total") * (share * F.log(share / usual) + apart)
+    revealing = (share >= REVEALING_SHARE) & (share > usual) & (surprise >= math.log(max(tests, 1) / SIGNIFICANCE))
+    return together.join(totals, "term").filter(revealing).select("term").distinct()
 
 
 def _blocks(terms: DataFrame) -> list[list[str]]:

@@ -40,6 +40,8 @@ ENCODINGS = {
 LENGTH_CLASSES = (24, 32, 48, 64)
 LEVELS = 50
 FALSE_SHARE = 0.05
+# With fewer strings than this in the upper half, a length class has no estimate.
+LEAST_RANDOM = 10
 
 
 def known_secrets(text: str) -> list[tuple[int, int, int]]:
@@ -94,7 +96,8 @@ def _levels(tested: DataFrame) -> dict[int, float]:
     near 0, so the upper half shows how many random ones there are. The level
     is the lowest at which at most ``FALSE_SHARE`` of the accepted strings
     exceed that number, and never the lowest one, where strings gather that
-    clearly fail a test.
+    clearly fail a test. A class with too few strings to estimate from rejects
+    only those of the lowest level, so that a single secret is found as well.
     """
     level = F.least(F.floor(F.col("p") * LEVELS), F.lit(LEVELS - 1)).cast("int")
     rows = tested.groupBy("size_class", level.alias("level")).count().collect()
@@ -103,6 +106,9 @@ def _levels(tested: DataFrame) -> dict[int, float]:
         histograms.setdefault(row["size_class"], np.zeros(LEVELS))[row["level"]] += row["count"]
     found = {}
     for size_class, counts in histograms.items():
+        if counts[LEVELS // 2 :].sum() < LEAST_RANDOM:
+            found[size_class] = 1 / LEVELS
+            continue
         random_each = counts[LEVELS // 2 :].mean()
         accepted = counts[::-1].cumsum()[::-1]
         excess = accepted - random_each * np.arange(LEVELS, 0, -1)

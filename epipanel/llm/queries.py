@@ -10,15 +10,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.llm.decontamination import benchmark_overlaps
+from epipanel.llm.filter_audit import audit_filters
 from epipanel.llm.language import identify_language
 from epipanel.llm.language_model import score_texts
 from epipanel.llm.near_duplicates import near_duplicates
 from epipanel.llm.packing import pack_sequences
 from epipanel.llm.personal_data import find_personal_data
+from epipanel.llm.quality_rules import apply_rules
 from epipanel.llm.secrets import find_secrets
 from epipanel.llm.sharding import balanced_shards
 from epipanel.llm.url_filter import filter_urls
 from epipanel.llm.vector_search import top_k
+from epipanel.llm.whitening import whiten
 from epipanel.sources.tables import table_path
 
 
@@ -58,14 +61,16 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(_read(spark, data_dir, "documents"), shingle_words=2, percent=80)
 
 
+def _finite() -> Column:
+    """Whether a vector is not null and holds neither null nor non-finite components."""
+    return F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best inner products among all vectors for every fiftieth vector."""
     vectors = _read(spark, data_dir, "embeddings")
-    whole = F.forall(
-        "embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
-    )
     weights = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
-    vectors = vectors.filter(whole).select(F.col("vec_id").alias("id"), weights.alias("weights"))
+    vectors = vectors.filter(_finite()).select(F.col("vec_id").alias("id"), weights.alias("weights"))
     return top_k(vectors.filter("id % 50 = 0"), vectors, 5).select(
         "query_id", "rank", F.col("id").alias("vec_id"), "score"
     )
@@ -144,3 +149,31 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "sequence_id",
         "offset",
     )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each source, in every order of applying them."""
+    return audit_filters(_read(spark, data_dir, "documents"), _read(spark, data_dir, "labels"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector on the 16 strongest components, each scaled to variance 1."""
+    whole = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    vectors = _read(spark, data_dir, "embeddings").filter(_finite())
+    return whiten(vectors.select("vec_id", whole.alias("x")), 16, id_col="vec_id")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length, symbol, line and repetition counts of every document, and whether it passes the rules."""
+    short_or_repeated = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return apply_rules(_read(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        short_or_repeated.alias("base_failed"),
+        (F.col("kept") & ~short_or_repeated).alias("kept"),
+        F.array_join("failed", ",").alias("failed_rules"),
+    )

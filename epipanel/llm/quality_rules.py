@@ -69,8 +69,8 @@ def _repeated_words() -> Column:
     return F.expr(f"IF(size(array_distinct(_hashes)) = size(_hashes), 0L, {words})")
 
 
-def measure_texts(docs: DataFrame, *, text_col: str = "text") -> DataFrame:
-    """``docs`` with a struct ``measures`` that holds every count and ratio of its text."""
+def measure_texts(rows: DataFrame) -> DataFrame:
+    """Every count of the texts in (id, text), as (id, counts)."""
     blank_free = F.array_remove(F.split("_text", BLANK + "+"), "")
     lines = F.filter(F.split("_text", "\n"), lambda line: line.rlike("[^ \\t-\\r]"))
     # Equal windows get equal hashes; two different ones of a text of a million words share a
@@ -80,7 +80,7 @@ def measure_texts(docs: DataFrame, *, text_col: str = "text") -> DataFrame:
         transform(_words, (word, i) -> xxhash64(word, {following})), 1, greatest(size(_words) - {WINDOW - 1}, 0)
     )"""
     found = (
-        docs.withColumn("_text", F.coalesce(F.col(text_col), F.lit("")))
+        rows.withColumn("_text", F.coalesce("text", F.lit("")))
         .withColumns({"_words": blank_free, "_lines": lines})
         .withColumn("_hashes", F.expr(hashes))
     )
@@ -95,8 +95,9 @@ def measure_texts(docs: DataFrame, *, text_col: str = "text") -> DataFrame:
         "n_bullet_lines": F.size(F.filter("_lines", lambda line: line.rlike("^[ \\t-\\r]*[•*‣-]"))),
         "n_repeat_words": _repeated_words(),
     }
+    # Filters on the counts stop at a generator. Passed on, they would count each text again for every use.
     measures = F.struct(*(value.cast("bigint").alias(name) for name, value in counts.items()))
-    return found.withColumn("measures", measures).drop("_text", "_words", "_lines", "_hashes")
+    return found.select("id", F.inline(F.array(measures)))
 
 
 def apply_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -110,7 +111,6 @@ def apply_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, *, id_col: str =
     columns are ignored.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    measured = measure_texts(rows).select("id", "measures.*")
     share = lambda part, whole: F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0))
     ratios = {
         "mean_word_length": share("word_chars", "n_words"),
@@ -121,7 +121,7 @@ def apply_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, *, id_col: str =
         "bullet_line_ratio": share("n_bullet_lines", "n_lines"),
         "repeated_word_ratio": share("n_repeat_words", "n_words"),
     }
-    judged = measured.withColumns(ratios)
+    judged = measure_texts(rows).withColumns(ratios)
     failed = F.array_compact(F.array(*(F.when(rule.broken(), F.lit(rule.measure)) for rule in rules)))
     return (
         judged.withColumn("failed", failed.cast("array<string>"))

@@ -131,6 +131,60 @@ def periodogram_rows(arrays: DataFrame, keys: Sequence[str], x: str = "x", pad:
     return p.select(*keys, "p.k", "p.freq", "p.spec")
 
 
+# A spectrum value below this is rounding and given as 0.
+SMALLEST_SPEC = 1e-15
+
+
+def next_smooth(n: int) -> int:
+    """Smallest integer >= n whose only prime factors are 2, 3 and 5."""
+    while True:
+        rest = n
+        for prime in (2, 3, 5):
+            while rest % prime == 0:
+                rest //= prime
+        if rest == 1:
+            return n
+        n += 1
+
+
+def spectrum(x: np.ndarray) -> tuple[int, np.ndarray]:
+    """Padded length N and the periodogram at k/N, k = 1..N div 2, by a fast Fourier transform.
+
+    Gives the values of ``periodogram_values`` in n log n steps, for series
+    too long for direct sums.
+    """
+    length = next_smooth(len(x))
+    spec = 2 / len(x) * np.abs(np.fft.rfft(x - x.mean(), length)[1:]) ** 2
+    if length % 2 == 0:
+        spec[-1] /= 2
+    return length, np.where(spec < SMALLEST_SPEC, 0.0, spec)
+
+
+def sparse_periodogram(counts: DataFrame, keys: Sequence[str], slot: str, value: str, n: int) -> DataFrame:
+    """(keys..., k, freq, spec) of series with ``n`` slots, 0 to n - 1, given by their nonzero slots only.
+
+    ``counts`` holds one row per key and slot. A key's slots are gathered into
+    one row, which ``n`` bounds. A null key is a key like others.
+    """
+    ship_package()
+    pairs = F.collect_list(F.struct(F.col(slot).cast("int").alias("slot"), F.col(value).cast("double").alias("value")))
+    gathered = counts.groupBy(*keys).agg(pairs.alias("pairs")).select(*keys, "pairs.slot", "pairs.value")
+
+    @F.pandas_udf("struct<length:int,spec:array<double>>")
+    def transform(slots: pd.Series, values: pd.Series) -> pd.DataFrame:
+        found = []
+        for at, value in zip(slots, values):
+            x = np.zeros(n)
+            x[np.asarray(at)] = value
+            found.append(spectrum(x))
+        return pd.DataFrame(found, columns=["length", "spec"])
+
+    spectra = gathered.select(*keys, transform("slot", "value").alias("s"))
+    rows = spectra.select(*keys, "s.length", F.posexplode("s.spec").alias("at", "spec"))
+    k = F.col("at") + 1
+    return rows.select(*keys, k.alias("k"), (k / F.col("length")).alias("freq"), "spec")
+
+
 ADF_RESULT = T.StructType(
     [
         T.StructField("n", T.IntegerType()),

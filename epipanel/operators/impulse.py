@@ -6,53 +6,47 @@ Phi(h) = sum_{j <= min(h, p)} Phi(h - j) A(j); the orthogonal response is
 Phi(h) P with P the lower Cholesky factor of Sigma, summed over horizons
 when cumulative.
 
-The bootstrap fans out in Spark: every (key, run) pair is a row, the
-resampling draws are hashed from (seed, key, run, t) in the JVM so they do
-not depend on partitioning, rows are spread over tasks by (key, run), and
-each run is rebuilt, refitted and traced on an executor. Spark then takes
-exact percentiles per (key, impulse, response, period).
+The bootstrap simulates, refits and traces all runs of a key as one array and
+takes the percentiles in the same task, so that only the bands leave it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from epipanel.operators.var import MATRIX, _key_fields, _matrix
+from epipanel.operators.autoregression import Fit, fit_lags, per_series
+from epipanel.operators.var import _key_fields, _matrix
 from epipanel.session import ship_package
 
 
-def lag_matrices(coef: np.ndarray, k: int, p: int) -> list[np.ndarray]:
-    """A(1..p) with rows = equations, from the m x K coefficient matrix."""
-    return [coef[j * k : (j + 1) * k, :].T for j in range(p)]
-
-
 def cholesky_factor(sigma: np.ndarray) -> np.ndarray:
     """Lower Cholesky factor; a variable without variance of its own gets a zero column."""
     factor = np.zeros_like(sigma)
-    for j in range(len(sigma)):
-        left = sigma[j:, j] - factor[j:, :j] @ factor[j, :j]
-        if left[0] > 1e-14 * sigma[j, j]:
-            factor[j:, j] = left / np.sqrt(left[0])
+    for j in range(sigma.shape[-1]):
+        left = sigma[..., j:, j] - (factor[..., j:, :j] @ factor[..., j, :j, None])[..., 0]
+        own = left[..., :1]
+        some = own > 1e-14 * sigma[..., j, j, None]
+        factor[..., j:, j] = np.where(some, left / np.sqrt(np.where(some, own, 1.0)), 0.0)
     return factor
 
 
 def orthogonal_responses(coef: np.ndarray, sigma: np.ndarray, k: int, p: int, horizon: int,
                          cumulative: bool = True) -> np.ndarray:
-    """Array [h, response, impulse] of (cumulative) orthogonalised responses, h = 0..horizon."""
+    """Array [..., h, response, impulse] of (cumulative) orthogonalised responses, h = 0..horizon."""
     chol = cholesky_factor(sigma)
-    a = lag_matrices(coef, k, p)
-    phi = [np.eye(k)]
+    a = [np.swapaxes(coef[..., j * k : (j + 1) * k, :], -1, -2) for j in range(p)]
+    phi = [np.broadcast_to(np.eye(k), sigma.shape)]
     for h in range(1, horizon + 1):
         phi.append(sum(phi[h - j] @ a[j - 1] for j in range(1, min(h, p) + 1)))
-    theta = np.array([ph @ chol for ph in phi])
-    return np.cumsum(theta, axis=0) if cumulative else theta
+    theta = np.stack([ph @ chol for ph in phi], axis=-3)
+    return np.cumsum(theta, axis=-3) if cumulative else theta
 
 
 def _irf_batches(batches, keys, k, p, horizon, cumulative):
@@ -91,93 +85,102 @@ def impulse_responses(model: DataFrame, keys: Sequence[str], k: int, p: int, hor
     return ok.mapInPandas(fn, _irf_schema(ok, keys))
 
 
-def _refit(y: np.ndarray, p: int) -> tuple[np.ndarray, np.ndarray] | None:
-    """Least-squares VAR(p) without deterministic terms on a T x K series."""
-    n, k = y.shape
-    z = np.hstack([y[p - j : n - j] for j in range(1, p + 1)])
-    resp = y[p:]
-    s = np.linalg.svd(z, compute_uv=False)
-    if s[0] == 0 or s[-1] < 1e-10 * s[0]:
-        return None
-    coef, *_ = np.linalg.lstsq(z, resp, rcond=None)
-    u = resp - z @ coef
-    sigma = u.T @ u / (len(resp) - z.shape[1])
-    return coef, sigma
-
-
-def _bootstrap_batches(batches, keys, k, p, horizon):
-    for pdf in batches:
-        out = []
-        for row in pdf.to_dict("records"):
-            coef = _matrix(row["coef"])
-            resid = _matrix(row["resid"])
-            resid = resid - resid.mean(axis=0)
-            start = _matrix(row["start"])
-            draws = np.asarray(row["draws"], dtype=int)
-            a = lag_matrices(coef, k, p)
-            n_obs = len(draws)
-            y = np.zeros((n_obs + p, k))
-            y[:p] = start
-            for t in range(p, n_obs + p):
-                y[t] = sum(a[j] @ y[t - j - 1] for j in range(p)) + resid[draws[t - p]]
-            fit = _refit(y, p)
-            if fit is None:
-                continue
-            resp = orthogonal_responses(fit[0], fit[1], k, p, horizon, True)
-            variables = list(row["variables"])
-            base = {key: row[key] for key in keys}
-            for s, impulse in enumerate(variables):
-                for r, response in enumerate(variables):
-                    for h in range(horizon + 1):
-                        out.append({**base, "run": row["run"], "impulse": impulse, "response": response, "period": h,
-                                    "irf": float(resp[h, r, s])})
-        yield pd.DataFrame(out, columns=[*keys, "run", "impulse", "response", "period", "irf"])
-
+def variance_shares(model: DataFrame, keys: Sequence[str], k: int, p: int, outcome: str, horizon: int = 14) -> DataFrame:
+    """(keys..., impulse, horizon, share): whose shocks the forecast errors of ``outcome`` come from.
 
-def _draws(keys: Sequence[str], seed: int) -> Column:
-    """T resampling indices in [0, T), hashed from (seed, key, run, t); T is ``n_obs``."""
-    key_cols = ", ".join(f"`{k}`" for k in keys)
-    return F.expr(f"transform(sequence(1, n_obs), t -> cast(pmod(xxhash64({seed}, {key_cols}, run, t), n_obs) as int))")
-
-
-def bootstrap_runs(stationary: DataFrame, model: DataFrame, residuals: DataFrame, keys: Sequence[str],
-                   variables: Sequence[str], p: int, runs: int, seed: int, horizon: int = 14,
-                   date_col: str = "date", partitions: int | None = None) -> DataFrame:
-    """Cumulative orthogonal responses of every bootstrap run: (keys..., run, impulse, response, period, irf).
-
-    Each run draws T whole rows of centred residuals with replacement,
-    rebuilds the series from its first p observations with the fitted
-    coefficients, refits VAR(p) and traces the responses.
+    The forecast error h days ahead adds up the squared responses of days
+    0..h-1 to the shocks of each variable. Shares are null where no variable
+    has shocks; failed keys give no rows.
     """
     ship_package()
-    ok = model.where(F.col("status") == "ok").select(*keys, "variables", "coef", "n_obs")
-    w = Window.partitionBy(*keys).orderBy(date_col)
-    firsts = stationary.select(
-        *keys,
-        F.row_number().over(w).alias("t"),
-        F.array(*[F.col(v).cast("double") for v in variables]).alias("y"),
-    ).where(F.col("t") <= p)
-    start = firsts.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("t", "y"))).alias("s")).select(
-        *keys, F.transform("s", lambda e: e["y"]).alias("start")
-    )
-    resid = residuals.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("t", "u"))).alias("r")).select(
-        *keys, F.transform("r", lambda e: e["u"]).alias("resid")
-    )
-    per_key = ok.join(start, list(keys)).join(resid, list(keys))
-    fanned = per_key.select("*", F.explode(F.sequence(F.lit(1), F.lit(runs))).alias("run"))
-    fanned = fanned.withColumn("draws", _draws(keys, seed))
-    spread = fanned.repartition(partitions, *keys, "run") if partitions else fanned.repartition(*keys, "run")
-    schema = _irf_schema(per_key, keys, [T.StructField("run", T.IntegerType())])
-    fn = partial(_bootstrap_batches, keys=list(keys), k=len(variables), p=p, horizon=horizon)
-    return spread.mapInPandas(fn, schema)
-
-
-def percentile_bands(runs: DataFrame, keys: Sequence[str], ci: float = 0.95) -> DataFrame:
-    """Exact type-7 lower and upper percentiles of the runs per (keys, impulse, response, period)."""
-    lo, hi = (1.0 - ci) / 2.0, 1.0 - (1.0 - ci) / 2.0
-    q = F.percentile("irf", [lo, hi])
-    bands = runs.groupBy(*keys, "impulse", "response", "period").agg(q.alias("q"), F.count(F.lit(1)).alias("runs"))
-    return bands.select(*keys, "impulse", "response", "period", F.col("q")[0].alias("lower"), F.col("q")[1].alias("upper"), "runs")
-
-
-__all__ = ["MATRIX", "bootstrap_runs", "impulse_responses", "orthogonal_responses", "percentile_bands"]
+    ok = model.where(F.col("status") == "ok")
+    schema = T.StructType([*_key_fields(ok, keys), *T.StructType.fromDDL("impulse string, horizon int, share double")])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for row in batch.to_dict("records"):
+                variables = list(row["variables"])
+                responses = orthogonal_responses(_matrix(row["coef"]), _matrix(row["sigma"]), k, p, horizon - 1, False)
+                parts = np.cumsum(responses[:, variables.index(outcome)] ** 2, axis=0)
+                whole = parts.sum(axis=1)
+                for h in range(horizon):
+                    for s, impulse in enumerate(variables):
+                        share = parts[h, s] / whole[h] if whole[h] > 0 else None
+                        found.append([*(row[key] for key in keys), impulse, h + 1, share])
+            yield pd.DataFrame(found, columns=schema.names)
+
+    return ok.mapInPandas(run, schema)
+
+
+def simulate(coef: np.ndarray, start: np.ndarray, shocks: np.ndarray) -> np.ndarray:
+    """Series (runs, days, variables) that begin with ``start`` and follow the model with these shocks."""
+    p, k = start.shape
+    runs, days, _ = shocks.shape
+    y = np.empty((runs, p + days, k))
+    y[:, :p] = start
+    for t in range(days):
+        # Newest day first, as the coefficients are ordered.
+        y[:, p + t] = y[:, t : p + t][:, ::-1].reshape(runs, -1) @ coef + shocks[:, t]
+    return y
+
+
+def bootstrap_responses(y: np.ndarray, fit: Fit, p: int, runs: int, horizon: int, seed: int) -> np.ndarray:
+    """Cumulative responses [run, h, response, impulse] of models refitted to resampled series.
+
+    Each run draws whole rows of the centred residuals with replacement and
+    rebuilds the series from its first ``p`` days. All runs of a series are
+    one array. A run whose series has a deficient design is left out.
+    """
+    centred = fit.residuals - fit.residuals.mean(axis=0)
+    draws = np.random.default_rng(seed).integers(len(centred), size=(runs, len(centred)))
+    again = fit_lags(simulate(fit.coef, y[:p], centred[draws]), p)
+    if again is None:
+        return np.empty((0, horizon + 1, *fit.sigma.shape))
+    return orthogonal_responses(again.coef[again.whole], again.sigma[again.whole], y.shape[1], p, horizon)
+
+
+def responses_with_bands(
+    stationary: DataFrame,
+    keys: Sequence[str],
+    variables: Sequence[str],
+    p: int,
+    *,
+    runs: int,
+    seed: int,
+    horizon: int = 14,
+    ci: float = 0.95,
+    impulses: Sequence[str] | None = None,
+    responses: Sequence[str] | None = None,
+    date_col: str = "date",
+) -> DataFrame:
+    """Cumulative orthogonal responses with residual-bootstrap percentile bands, per key.
+
+    Returns (keys..., impulse, response, period, irf, lower, upper, runs,
+    status) for the pairs asked for, by default all. A key that cannot be
+    fitted keeps its rows, with status ``failed`` and null numbers. Model,
+    runs and percentiles of a key are worked out in one task, and its draws
+    depend on ``seed`` and the key alone.
+    """
+    pairs = [(s, r) for s in impulses or variables for r in responses or variables]
+    at = {v: i for i, v in enumerate(variables)}
+    tail = 50 * (1 - ci)
+
+    def work(series: np.ndarray, key_seed: int) -> Iterator[dict]:
+        fit = fit_lags(series, p)
+        ok = fit is not None and bool(fit.whole)
+        if ok:
+            point = orthogonal_responses(fit.coef, fit.sigma, len(variables), p, horizon)
+            drawn = bootstrap_responses(series, fit, p, runs, horizon, [seed, key_seed])
+            bands = np.percentile(drawn, [tail, 100 - tail], axis=0) if len(drawn) else None
+        for s, r in pairs:
+            for h in range(horizon + 1):
+                row = {"impulse": s, "response": r, "period": h, "runs": 0, "status": "ok" if ok else "failed"}
+                if ok:
+                    spot = (h, at[r], at[s])
+                    lower, upper = (None, None) if bands is None else (float(band[spot]) for band in bands)
+                    row |= {"irf": float(point[spot]), "lower": lower, "upper": upper, "runs": len(drawn)}
+                yield row
+
+    result = "impulse string, response string, period int, irf double, lower double, upper double, runs bigint, status string"
+    return per_series(stationary, keys, variables, work, result, date_col)

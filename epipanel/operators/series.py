@@ -1,7 +1,7 @@
 """Keyed daily series: long form, lags, differences, logs and seasonal indicators.
 
 Series follow one contract: one row per key and day with no gaps, so a lag of
-``k`` rows is a lag of ``k`` days. Windows partition by the key only; each
+``k`` rows is a lag of ``k`` days. ``with_fault`` tells which series keep it. Windows partition by the key only; each
 partition holds one series (hundreds of rows), whatever the input size.
 """
 
@@ -28,6 +28,31 @@ def series_window(keys: Sequence[str], date_col: str = "date") -> Window:
     return Window.partitionBy(*keys).orderBy(date_col)
 
 
+def with_fault(df: DataFrame, keys: Sequence[str], variables: Sequence[str], least_days: int,
+               date_col: str = "date") -> DataFrame:
+    """Add ``fault``, the first reason why a key's series must not be lagged; null for a sound one.
+
+    ``gapped``: a day between its first and last is missing, or a row has no
+    day. ``repeated``: a day has several rows. ``null``: a variable is null
+    on some day. ``short``: fewer than ``least_days`` days. One bad series
+    does not touch the others.
+    """
+    w = Window.partitionBy(*keys)
+    day = F.col(date_col)
+    days = F.size(F.collect_set(day).over(w))
+    span = F.datediff(F.max(day).over(w), F.min(day).over(w)) + 1
+    empty = F.lit(False)
+    for v in variables:
+        empty |= F.col(v).isNull()
+    fault = (
+        F.when(F.bool_or(day.isNull()).over(w) | (span > days), "gapped")
+        .when(F.count(F.lit(1)).over(w) > days, "repeated")
+        .when(F.bool_or(empty).over(w), "null")
+        .when(days < least_days, "short")
+    )
+    return df.withColumn("fault", fault)
+
+
 def lagged(c: str, k: int, w: Window) -> Column:
     return F.lag(F.col(c), k).over(w)
 

@@ -3,13 +3,10 @@ residuals and residual tests.
 
 How the work is split:
 
-* Spark builds the lagged design with one window per key (a key is one
-  series, a few hundred rows) and sums the cross-products of the design in
-  an ordinary aggregate, so everything that grows with the number of rows or
-  keys runs as Spark scans, windows and shuffles.
-* One row of sums per key then goes through ``mapInPandas``, where NumPy
-  solves a system of a few dozen unknowns on the executors: the per-key
-  finish. Nothing is fitted on the driver.
+* A key is one series, a few hundred rows, so Spark gathers each series into
+  one row and NumPy fits it on the executors. Nothing is fitted on the driver.
+* The order search sums the cross-products of the design in an ordinary
+  aggregate and finishes each key from its one row of sums.
 * Residuals, CUSUM paths and residual moments are again Spark expressions
   over the rows, joined with the one-row-per-key model table.
 
@@ -31,16 +28,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epipanel.functions.distributions import chi2_sf, f_sf
+from epipanel.operators.autoregression import RANK_TOLERANCE, Fit, fit_best_order, fit_lags, per_series
 from epipanel.session import ship_package
 
-RANK_TOLERANCE = 1e-10
 # Singular values of the design are the square roots of the Gram matrix's
 # eigenvalues; an eigenvalue below this fraction of the largest is zero to
 # the precision of the Gram matrix, so the design is treated as singular.
 GRAM_PRECISION = 1e-14
-# An equation whose residual sum of squares is at most this share of its
-# variable's sum of squares fits exactly: what is left is rounding.
-EXACT_FIT = 1e-12
 
 MATRIX = T.ArrayType(T.ArrayType(T.DoubleType()))
 
@@ -119,30 +113,15 @@ def _full_rank(gzz: np.ndarray) -> bool:
     return low > GRAM_PRECISION * top and np.sqrt(low / top) >= RANK_TOLERANCE
 
 
-def _fit_batches(batches: Iterator[pd.DataFrame], keys: list[str], k: int, m: int) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        out = []
-        for row in pdf.to_dict("records"):
-            g = _matrix(row["gram"])
-            n_obs = int(row["n_obs"])
-            res = {key: row[key] for key in keys}
-            res.update({"n_obs": n_obs, "coef": None, "sigma": None, "gram_inv": None, "status": "failed"})
-            gzz, gzy, gyy = g[:m, :m], g[:m, m:], g[m:, m:]
-            if g.shape == (m + k, m + k) and n_obs > m and _full_rank(gzz):
-                inv = np.linalg.inv(gzz)
-                b = np.linalg.solve(gzz, gzy)
-                uu = gyy - b.T @ gzy
-                exact = np.diag(uu) <= EXACT_FIT * np.diag(gyy)
-                uu[exact, :] = 0.0
-                uu[:, exact] = 0.0
-                res.update(
-                    coef=b.tolist(),
-                    sigma=(uu / (n_obs - m)).tolist(),
-                    gram_inv=inv.tolist(),
-                    status="ok",
-                )
-            out.append(res)
-        yield pd.DataFrame(out, columns=[*keys, "n_obs", "coef", "sigma", "gram_inv", "status"])
+MODEL = """variables array<string>, terms array<string>, p int, n_obs int, coef array<array<double>>,
+    sigma array<array<double>>, gram_inv array<array<double>>, status string"""
+
+
+def _model_row(fit: Fit | None, variables: Sequence[str], terms: Sequence[str], p: int | None, n_obs: int) -> dict:
+    ok = fit is not None and bool(fit.whole)
+    parts = {name: getattr(fit, name).tolist() if ok else None for name in ("coef", "sigma", "gram_inv")}
+    row = {"variables": list(variables), "terms": list(terms), "p": p, "n_obs": max(n_obs, 0)}
+    return {**row, **parts, "status": "ok" if ok else "failed"}
 
 
 def fit_var(stationary: DataFrame, keys: Sequence[str], variables: Sequence[str], p: int,
@@ -151,34 +130,37 @@ def fit_var(stationary: DataFrame, keys: Sequence[str], variables: Sequence[str]
 
     Columns: keys, ``variables``, ``terms``, ``p``, ``n_obs`` (T), ``coef``
     (m x K, rows regressors, columns equations), ``sigma`` (U'U / (T - m)),
-    ``gram_inv`` ((Z'Z)^-1) and ``status``.
+    ``gram_inv`` ((Z'Z)^-1) and ``status``. A key whose series holds a null,
+    has no more rows than regressors or gives a deficient design is
+    ``failed``, with null matrices.
     """
-    ship_package()
-    k, m = len(variables), len(variables) * p
-    rows = design(stationary, keys, variables, p, date_col)
-    sums = gram(rows.select(*keys, F.concat("z", "y").alias("w")), keys, "w", m + k)
-    schema = T.StructType(
-        [
-            *_key_fields(sums, keys),
-            T.StructField("n_obs", T.IntegerType()),
-            T.StructField("coef", MATRIX),
-            T.StructField("sigma", MATRIX),
-            T.StructField("gram_inv", MATRIX),
-            T.StructField("status", T.StringType()),
-        ]
-    )
-    model = sums.mapInPandas(partial(_fit_batches, keys=list(keys), k=k, m=m), schema)
-    return model.select(
-        *keys,
-        F.array(*[F.lit(v) for v in variables]).alias("variables"),
-        F.array(*[F.lit(t) for t in term_names(variables, p)]).alias("terms"),
-        F.lit(p).alias("p"),
-        "n_obs",
-        "coef",
-        "sigma",
-        "gram_inv",
-        "status",
-    )
+    terms = term_names(variables, p)
+
+    def work(series: np.ndarray, seed: int) -> list[dict]:
+        return [_model_row(fit_lags(series, p), variables, terms, p, len(series) - p)]
+
+    return per_series(stationary, keys, variables, work, MODEL, date_col)
+
+
+def fit_seasonal_var(stationary: DataFrame, keys: Sequence[str], variables: Sequence[str], max_order: int,
+                     season: int, date_col: str = "date") -> DataFrame:
+    """Least-squares VAR with a constant and seasonal terms, each key at its own best order up to ``max_order``.
+
+    Columns as in ``fit_var``; ``p`` and the length of ``terms`` differ by
+    key. Terms after the lags are ``const`` and ``d1``, ``d2``, ... Keys
+    without a best order are ``failed``, with null ``p`` and one variable and
+    one term, both null.
+    """
+    fixed = ["const", *(f"d{j}" for j in range(1, season))]
+
+    def work(series: np.ndarray, seed: int) -> list[dict]:
+        found = fit_best_order(series, max_order, season)
+        if found is None:
+            return [_model_row(None, [None], [None], None, 0)]
+        p, fit = found
+        return [_model_row(fit, variables, [*term_names(variables, p), *fixed], p, len(series) - p)]
+
+    return per_series(stationary, keys, variables, work, MODEL, date_col)
 
 
 def coefficient_rows(model: DataFrame, keys: Sequence[str]) -> DataFrame:

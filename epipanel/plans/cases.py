@@ -18,7 +18,8 @@ from epipanel.functions.dates import age_years, epi_week, epi_year, parse_day_fi
 from epipanel.operators.outcomes import MEASURES, RATES, outcome_counts
 from epipanel.operators.versions import earliest_versions, latest_versions
 from epipanel.session import new_output_dir
-from epipanel.sources.files import read_csv, write_csv
+from epipanel.sources.files import read_csv, read_delimited, write_csv
+from epipanel.sources.schemas import CASE_NOTES
 from epipanel.sources.tables import read_table, small_side
 
 # Columns of case_notes the cohort needs; the scan reads only these.
@@ -227,3 +228,15 @@ def case_extract_validation(spark: SparkSession, data_dir: str, out_dir: str | N
     quarantine = spark.read.schema(flagged.schema).parquet(out).where("quarantined")
     found = quarantine.select("case_id", "extract_year", "updated_at", F.explode("problems").alias("problem"))
     return found.distinct()
+
+
+def load_case_extracts(spark: SparkSession, paths: str | list[str], out_dir: str | None = None) -> DataFrame:
+    """Load yearly case extracts from semicolon-separated text into one typed parquet table.
+
+    Each version of a case in an extract counts once, however often it was
+    loaded. The written table is read back and returned.
+    """
+    rows = read_delimited(spark, paths, CASE_NOTES).dropDuplicates(["case_id", "extract_year", "updated_at"])
+    out = out_dir or new_output_dir(spark, "case_extracts")
+    rows.write.parquet(out)
+    return spark.read.schema(CASE_NOTES).parquet(out)

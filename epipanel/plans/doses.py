@@ -11,11 +11,14 @@ register is scanned and shuffled once for both.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epipanel.functions.codes import FIRST_DOSE_CLASS, MATERNAL_GROUP_CODES, is_maternal_group, with_dose_class
+from epipanel.operators.diagnostics import sparse_periodogram
 from epipanel.operators.versions import one_per_id
 from epipanel.session import new_output_dir
 from epipanel.sources.files import read_csv, write_csv
@@ -265,3 +268,60 @@ __all__ = [
     "classified_doses",
     "daily_counts_by_level",
 ]
+
+
+def dose_schedule_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who comes back after the first dose, and after how many days, by month of the first dose.
+
+    A person's doses are first reduced to one row per day, so that a
+    reference that many records share costs no task more rows than there are
+    days. Copies of a dose change nothing. ``scope`` is ``all``, or
+    ``maternal`` for people with a dose in a maternal group.
+    """
+    doses = with_dose_class(
+        _register(spark, data_dir, "patient_ref", "applied_on", "dose_label", "group_code").drop("dose_id"),
+        _dictionary(spark, data_dir),
+    )
+    counted = F.col("patient_ref").isNotNull() & (F.col("applied_on") >= F.lit(CAMPAIGN_START).cast("date"))
+    first = F.col("dose_class") == FIRST_DOSE_CLASS
+    days = doses.where(counted).groupBy("patient_ref", "applied_on").agg(
+        F.bool_or(first).alias("first"),
+        F.bool_or(~first).alias("other"),
+        F.bool_or(F.coalesce(is_maternal_group("group_code"), F.lit(False))).alias("maternal"),
+    )
+    start = F.min(F.when(F.col("first"), F.col("applied_on"))).over(Window.partitionBy("patient_ref"))
+    people = days.withColumn("start", start).where(F.col("start").isNotNull()).groupBy("patient_ref", "start").agg(
+        F.min(F.when(F.col("other") & (F.col("applied_on") > F.col("start")), F.col("applied_on"))).alias("next"),
+        F.bool_or("maternal").alias("maternal"),
+    )
+    scopes = F.array_compact(F.array(F.lit("all"), F.when(F.col("maternal"), "maternal")))
+    wait = F.datediff("next", "start")
+    return people.select(
+        F.explode(scopes).alias("scope"), F.trunc("start", "month").alias("month"), wait.alias("wait")
+    ).groupBy("scope", "month").agg(
+        F.count(F.lit(1)).alias("people"), F.count("wait").alias("returned"), F.percentile("wait", 0.5).alias("median_days")
+    )
+
+
+QUARTER_HOUR = 900
+REGISTER_START, REGISTER_END = "2021-01-17", "2022-02-01"
+
+
+def register_load_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which cycles doses reach the register, per state, from a year of quarter-hour counts.
+
+    ``k`` counts cycles in the padded series. A dose recorded outside the
+    year is left out; a null state is a state of its own.
+    """
+    seconds = lambda day: F.unix_seconds(F.lit(day).cast("timestamp"))
+    slot = F.floor((F.unix_seconds("recorded_at") - seconds(REGISTER_START)) / QUARTER_HOUR)
+    doses = one_per_id(_register(spark, data_dir, "state", "recorded_at"), "dose_id")
+    recorded = doses.where(
+        (F.col("recorded_at") >= F.lit(REGISTER_START).cast("timestamp"))
+        & (F.col("recorded_at") < F.lit(REGISTER_END).cast("timestamp"))
+    )
+    counts = recorded.groupBy("state", slot.cast("int").alias("slot")).agg(F.count(F.lit(1)).alias("n"))
+    days = (date.fromisoformat(REGISTER_END) - date.fromisoformat(REGISTER_START)).days
+    per_day = 24 * 3600 // QUARTER_HOUR
+    spectrum = sparse_periodogram(counts, ["state"], "slot", "n", days * per_day)
+    return spectrum.select("state", "k", (per_day * F.col("freq")).alias("cycles_per_day"), "spec")

@@ -7,34 +7,43 @@ area); the variable order below is the Cholesky order of the responses.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epipanel.functions.distributions import f_sf
-from epipanel.operators.impulse import bootstrap_runs, impulse_responses as trace_responses, percentile_bands
+from epipanel.operators.impulse import impulse_responses as trace_responses, responses_with_bands, variance_shares
+from epipanel.operators.series import with_fault
 from epipanel.operators.var import (
     causality,
     coefficient_rows,
     cusum_rows,
+    fit_seasonal_var,
     fit_var,
     normality,
     order_selection,
     portmanteau,
     residual_long,
     residual_rows,
+    term_names,
 )
 from epipanel.plans.panel import (
     DOSE_VARIABLES,
     KEY,
+    NATIONAL_OFFSETS,
+    RECIPES,
     SEASON,
     VARIABLES,
     national_panel,
+    state_panel,
     stationarize,
     stationary_of,
     window_of,
 )
+from epipanel.session import saved
 
 ORDER = 2
 MAX_ORDER = 7
@@ -44,8 +53,6 @@ BOOTSTRAP_RUNS = 100
 BOOTSTRAP_SEED = 20220201
 OUTCOME = "deaths"
 K = len(VARIABLES)
-# Added to the nation's series before the log; the whole-population series have no empty days.
-NATIONAL_OFFSETS = {"deaths": 3.0, "first_all": 0.0, "later_all": 0.0, "first_group": 4000.0, "later_group": 3500.0}
 # Moduli below this are rounding and given as 0.
 SMALLEST_ROOT = 1e-6
 
@@ -122,33 +129,31 @@ def impulse_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return trace_responses(model_of(stationarize(spark, data_dir)), [KEY], K, ORDER, HORIZON)
 
 
-def responses_with_bands(stationary: DataFrame, key: str = KEY, runs: int = BOOTSTRAP_RUNS,
-                         seed: int = BOOTSTRAP_SEED, ci: float = 0.95) -> DataFrame:
-    """Point responses with residual-bootstrap percentile bands per ``key``, all pairs and periods."""
-    model = fit_var(stationary, [key], VARIABLES, ORDER)
-    wide = residual_rows(stationary, model, [key], VARIABLES, ORDER)
-    point = trace_responses(model, [key], K, ORDER, HORIZON)
-    runs_df = bootstrap_runs(stationary, model, wide, [key], VARIABLES, ORDER, runs, seed, HORIZON)
-    bands = percentile_bands(runs_df, [key], ci)
-    return point.join(bands, [key, "impulse", "response", "period"], "left").select(
-        key, "impulse", "response", "period", "irf", "lower", "upper", "runs"
+def deaths_variance_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whose shocks the forecast errors of each area's deaths come from, 1 to 14 days ahead."""
+    return variance_shares(model_of(stationarize(spark, data_dir)), [KEY], K, ORDER, OUTCOME, HORIZON)
+
+
+def bands_of(stationary: DataFrame, *key: str, **pairs: Sequence[str]) -> DataFrame:
+    """Responses with their bootstrap bands, for the pairs of variables asked for."""
+    return responses_with_bands(
+        stationary, key or [KEY], VARIABLES, ORDER, runs=BOOTSTRAP_RUNS, seed=BOOTSTRAP_SEED, horizon=HORIZON, **pairs
     )
 
 
-def bootstrap_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    return responses_with_bands(stationarize(spark, data_dir))
+def outcome_bands(stationary: DataFrame, *key: str) -> DataFrame:
+    """Responses of deaths to each dose series, with bands."""
+    return bands_of(stationary, *key, impulses=DOSE_VARIABLES, responses=[OUTCOME])
 
 
 def impulse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Residual-bootstrap 95% bands (100 runs) of every cumulative response."""
-    return bootstrap_bands(spark, data_dir)
+    return bands_of(stationarize(spark, data_dir)).where("status = 'ok'").drop("status")
 
 
 def impulse_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deaths responses to each dose shock, with bands, one row per area and period."""
-    bands = bootstrap_bands(spark, data_dir).where(
-        (F.col("response") == OUTCOME) & F.col("impulse").isin(*DOSE_VARIABLES)
-    )
+    bands = outcome_bands(stationarize(spark, data_dir)).where("status = 'ok'")
     cols = []
     for s in DOSE_VARIABLES:
         for part in ("irf", "lower", "upper"):
@@ -171,9 +176,7 @@ def impact_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     ``excludes_zero`` marks periods where the 95% band lies wholly on one
     side of zero.
     """
-    bands = bootstrap_bands(spark, data_dir).where(
-        (F.col("response") == OUTCOME) & F.col("impulse").isin(*DOSE_VARIABLES)
-    )
+    bands = outcome_bands(stationarize(spark, data_dir)).where("status = 'ok'")
     excludes = (F.col("lower") > 0) | (F.col("upper") < 0)
     return bands.select(
         KEY, "impulse", "period", F.col("irf").alias("deaths_response"), "lower", "upper", "runs",
@@ -181,28 +184,114 @@ def impact_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def state_impact_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's cumulative deaths response to each dose series, with bootstrap bands.
+
+    A state that cannot be fitted keeps its rows, with status ``failed`` and
+    null numbers.
+    """
+    stationary = stationary_of(window_of(state_panel(spark, data_dir), "state"), "state")
+    return outcome_bands(stationary, "state").select("state", "impulse", "period", "irf", "lower", "upper", "status")
+
+
+def national_stationary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nation's model series, with the study's own offsets before the logs.
+
+    A day without doses in a series without an offset leaves nulls, with
+    which no model is fitted.
+    """
+    return stationary_of(window_of(national_panel(spark, data_dir), "nation"), "nation", offsets=NATIONAL_OFFSETS)
+
+
 def national_impact_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nation's cumulative deaths response to each dose series, with bootstrap bands.
 
-    The study's own offsets go before the logs. If a series without an offset
-    has a day without doses, or the model cannot be fitted, every row has
-    status ``failed`` and null numbers.
+    If the model cannot be fitted, every row has status ``failed`` and null
+    numbers.
     """
-    logged = stationary_of(window_of(national_panel(spark, data_dir), "nation"), "nation", NATIONAL_OFFSETS)
-    whole = logged.groupBy("nation").agg(
-        F.bool_and(F.expr(" AND ".join(f"{v} IS NOT NULL" for v in VARIABLES))).alias("whole")
+    bands = outcome_bands(national_stationary(spark, data_dir), "nation")
+    return bands.select("impulse", "period", "irf", "lower", "upper", "status")
+
+
+def national_model_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lag order, residual, stability and causality tests of the national model, one row per test and variable.
+
+    ``statistic`` of an order test is the order that the criterion picks, and
+    of a stability test the largest distance of the path from 0. The records
+    are read once: all tests start from the saved model series. If the model
+    cannot be fitted, every row remains with null numbers.
+    """
+    key = ["nation"]
+    series = saved(national_stationary(spark, data_dir), "national_series")
+    model = fit_var(series, key, VARIABLES, ORDER)
+    fitted = series.join(model.where("status = 'ok'"), key, "left_semi")
+    wide = residual_rows(fitted, model, key, VARIABLES, ORDER)
+    scores = order_selection(fitted, key, VARIABLES, MAX_ORDER, season=SEASON)
+    found = [
+        scores.where(f"best_{c}").select(F.lit(f"order_{c}").alias("test"), F.col("p").alias("statistic"))
+        for c in ("aic", "hq", "sc", "fpe")
+    ]
+    found.append(
+        portmanteau(wide, model, key, K, ORDER, PORTMANTEAU_LAGS).select(
+            F.lit("portmanteau").alias("test"), "statistic", F.col("df").alias("df1"), "p_value"
+        )
+    )
+    found.append(normality(wide, key, K).select("test", "statistic", F.col("df").alias("df1"), "p_value"))
+    paths = cusum_rows(residual_long(wide, key, VARIABLES), model, key)
+    found.append(
+        paths.groupBy(F.col("equation").alias("variable")).agg(F.max(F.abs("cusum")).alias("statistic"))
+        .select(F.lit("cusum").alias("test"), "*")
     )
-    usable = logged.join(whole.where("whole"), "nation", "left_semi")
-    bands = responses_with_bands(usable, "nation").where(F.col("response") == OUTCOME)
-    rows = spark.range(1).select(F.explode(F.array(*map(F.lit, DOSE_VARIABLES))).alias("impulse")).select(
-        "impulse", F.explode(F.sequence(F.lit(0), F.lit(HORIZON))).alias("period")
+    causes = F.array(
+        F.struct(F.lit("granger").alias("test"), F.col("f_statistic").alias("statistic"), "df1", "df2", F.col("f_p_value").alias("p_value")),
+        F.struct(F.lit("instant").alias("test"), F.col("wald_statistic").alias("statistic"), F.col("wald_df").alias("df1"),
+                 F.lit(None).cast("int").alias("df2"), F.col("wald_p_value").alias("p_value")),
     )
-    status = F.when(F.col("irf").isNull(), "failed").otherwise("ok")
-    return rows.join(bands, ["impulse", "period"], "left").select(
-        "impulse", "period", "irf", "lower", "upper", status.alias("status")
+    found.append(causality(model, key, K, ORDER).select(F.col("cause").alias("variable"), F.inline(causes)))
+
+    # Every expected row stands beside the tests' own, so that it remains where a test has none.
+    single = ("order_aic", "order_hq", "order_sc", "order_fpe", "portmanteau", "jb", "skewness", "kurtosis")
+    expected = [(test, None) for test in single] + [(t, v) for t in ("cusum", "granger", "instant") for v in VARIABLES]
+    rows = spark.createDataFrame(expected, "test string, variable string")
+    for part in found:
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    return rows.groupBy("test", "variable").agg(
+        F.max(F.col("statistic").cast("double")).alias("statistic"),
+        F.max("df1").alias("df1"),
+        F.max("df2").alias("df2"),
+        F.max("p_value").alias("p_value"),
     )
 
 
+def seasonal_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's model with a constant and weekly terms, at the lag order that its own AIC picks.
+
+    An area without such an order has one row, with status ``failed`` and
+    nulls.
+    """
+    model = fit_seasonal_var(stationarize(spark, data_dir), [KEY], VARIABLES, MAX_ORDER, SEASON)
+    return coefficient_rows(model, [KEY, "p"]).select(
+        KEY, "equation", "term", "p", "estimate", "std_error", "t_value", "status"
+    )
+
+
+def fit_delivered(panel: DataFrame, *key: str) -> DataFrame:
+    """Coefficients of the order-2 model of every panel delivered, told apart by ``key``.
+
+    ``panel`` holds the key, ``date`` and the five series from the start of
+    the analysis window. A panel that is gapped, repeats a day, holds a null
+    or is too short to leave more model rows than regressors is not fitted:
+    its rows have null numbers and that fault as their status.
+    """
+    least_days = max(map(sum, RECIPES.values())) + ORDER + K * ORDER + 1
+    checked = with_fault(panel, key, VARIABLES, least_days)
+    model = fit_var(stationary_of(checked.where("fault IS NULL"), *key), key, VARIABLES, ORDER)
+    names = lambda values: F.explode(F.array(*map(F.lit, values)))
+    faulty = checked.where("fault IS NOT NULL").select(*key, F.col("fault").alias("status")).distinct()
+    left_out = faulty.select("*", names(VARIABLES).alias("equation")).select("*", names(term_names(VARIABLES, ORDER)).alias("term"))
+    return coefficient_rows(model, key).unionByName(left_out, allowMissingColumns=True)
+
+
 def var_coefficients_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficient table of each area's model, with two-sided p values of Student's t."""
     model = model_of(stationarize(spark, data_dir))

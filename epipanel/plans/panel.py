@@ -26,6 +26,7 @@ from epipanel.operators.series import (
 from epipanel.plans.cases import cohort_of
 from epipanel.plans.doses import classified_doses
 from epipanel.plans.published import CALENDAR_END, CALENDAR_START, dated_dose_daily, distinct_case_daily
+from epipanel.session import saved
 from epipanel.sources.tables import read_table
 
 KEY = "municipality_code"
@@ -37,6 +38,8 @@ DOSE_VARIABLES = VARIABLES[1:]
 WINDOW_START = "2021-04-27"
 WINDOW_END = CALENDAR_END
 LOG_OFFSET = 1.0
+# Added to the nation's series before the log; the whole-population series have no empty days.
+NATIONAL_OFFSETS = {"deaths": 3.0, "first_all": 0.0, "later_all": 0.0, "first_group": 4000.0, "later_group": 3500.0}
 RECIPES = {
     "deaths": (1,),
     "first_all": (1, 7),
@@ -80,14 +83,14 @@ def daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel_of(distinct_case_daily(spark, data_dir), dated_dose_daily(spark, data_dir)).select(KEY, "date", *VARIABLES)
 
 
-def record_facts(cohort: DataFrame, register: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """One row per death and dose of the records, with a 1 in each series that it counts in."""
-    deaths = cohort.select(KEY, F.col("onset").alias("date"), F.when(is_death(), 1).alias("deaths"))
+def record_facts(cohort: DataFrame, register: DataFrame, dictionary: DataFrame, key: str = KEY) -> DataFrame:
+    """One row per case and dose of the records, with a 1 in each series that it counts in."""
+    deaths = cohort.select(key, F.col("onset").alias("date"), F.when(is_death(), 1).alias("deaths"))
     doses = classified_doses(register, dictionary)
     first = F.col("dose_class") == FIRST_DOSE_CLASS
     maternal = is_maternal_group("group_code")
     dose_facts = doses.select(
-        KEY,
+        key,
         F.col("applied_on").alias("date"),
         F.when(first, 1).alias("first_all"),
         F.when(~first, 1).alias("later_all"),
@@ -122,6 +125,21 @@ def national_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.select("nation", "date", *VARIABLES)
 
 
+def state_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel of every state as typed, from all records; records without a state form a null state.
+
+    The records are reduced to one row per state and day once. These few rows
+    then give both the states and their counts.
+    """
+    register = read_table(spark, data_dir, "dose_records", ["dose_id", "state", "applied_on", "dose_label", "group_code"])
+    cohort = cohort_of(read_table(spark, data_dir, "case_notes"))
+    facts = record_facts(cohort, register, read_table(spark, data_dir, "dose_dictionary"), "state")
+    daily = saved(facts.groupBy("state", "date").agg(*[F.sum(v).alias(v) for v in VARIABLES]), "state_days")
+    states = daily.select("state").distinct()
+    panel = calendar_panel(daily, states, ["state"], VARIABLES, CALENDAR_START, CALENDAR_END)
+    return panel.select("state", "date", *VARIABLES)
+
+
 def weekly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five series summed by Sunday-to-Saturday week per area; the calendar holds whole weeks."""
     days = F.datediff("date", F.lit(CALENDAR_START).cast("date"))
@@ -132,10 +150,11 @@ def weekly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return sums.select(KEY, "week_start", "epi_week", *VARIABLES)
 
 
-def window_of(panel: DataFrame, key: str = KEY) -> DataFrame:
+def window_of(panel: DataFrame, *key: str) -> DataFrame:
+    """The panel cut to the analysis window; ``key`` names what tells its series apart, by default the municipality."""
     lo, hi = F.lit(WINDOW_START).cast("date"), F.lit(WINDOW_END).cast("date")
     rows = panel.where(F.col("date").between(lo, hi))
-    return rows.select(key, "date", day_index("date", WINDOW_START).alias("t"), *VARIABLES)
+    return rows.select(*(key or [KEY]), "date", day_index("date", WINDOW_START).alias("t"), *VARIABLES)
 
 
 def analysis_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +164,7 @@ def analysis_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stationary_of(
     window: DataFrame,
-    key: str = KEY,
+    *key: str,
     offsets: Mapping[str, float] | None = None,
     recipes: Mapping[str, Sequence[int]] = RECIPES,
 ) -> DataFrame:
@@ -153,10 +172,10 @@ def stationary_of(
 
     A series without an entry in ``offsets`` gets ``LOG_OFFSET``.
     """
-    offsets = offsets or {}
-    logged = window.select(key, "date", *[shifted_log(v, offsets.get(v, LOG_OFFSET)).alias(v) for v in VARIABLES])
-    diffed = difference_recipe(logged, [key], recipes)
-    return diffed.where(F.col("date") >= F.lit(MODEL_START).cast("date")).select(key, "date", *VARIABLES)
+    key, offsets = key or (KEY,), offsets or {}
+    logged = window.select(*key, "date", *[shifted_log(v, offsets.get(v, LOG_OFFSET)).alias(v) for v in VARIABLES])
+    diffed = difference_recipe(logged, key, recipes)
+    return diffed.where(F.col("date") >= F.lit(MODEL_START).cast("date")).select(*key, "date", *VARIABLES)
 
 
 def stationarize(spark: SparkSession, data_dir: str) -> DataFrame:

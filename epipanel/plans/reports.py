@@ -12,8 +12,21 @@ from epipanel.operators.diagnostics import (
     periodogram_values,
     series_arrays,
 )
-from epipanel.operators.series import series_window, shifted_log, to_long
-from epipanel.plans.panel import KEY, LOG_OFFSET, RECIPES, analysis_window
+from epipanel.operators.series import difference_recipe, series_window, shifted_log, to_long
+from epipanel.plans.panel import (
+    DOSE_VARIABLES,
+    KEY,
+    LOG_OFFSET,
+    NATIONAL_OFFSETS,
+    RECIPES,
+    SEASON,
+    VARIABLES,
+    WINDOW_START,
+    analysis_window,
+    national_panel,
+    window_of,
+)
+from epipanel.session import saved
 
 REPORT_LAGS = 50
 # Stages of each series in the analysis window, in the order the study
@@ -143,3 +156,54 @@ def stationarity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ``acf`` and ``pacf`` hold every lag from 1 to 50 (or to the series' length
     less one), ``periodogram`` every frequency as (k, freq, spec)."""
     return report_of(analysis_window(spark, data_dir))
+
+
+def national_series_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Autocorrelations, periodograms and unit-root tests of the national series from raw to model-ready.
+
+    One row per variable, stage, measure and ``k``: the lag of ``acf`` and
+    ``pacf``, the frequency number of ``spec`` and the lag order of ``adf``
+    (statistic) and ``adf_p`` (p value), which only the first and last stage
+    have. A stage keeps all values that its differences leave. A constant
+    series, or one with the log of 0, has null values.
+    """
+    keys = ["variable", "stage"]
+    panel = saved(window_of(national_panel(spark, data_dir), "nation"), "national_window")
+    logged = panel.select("date", *(shifted_log(v, NATIONAL_OFFSETS[v]).alias(v) for v in VARIABLES))
+    counts = panel.select("date", *(F.col(v).cast("double").alias(v) for v in VARIABLES))
+
+    def stage(name: str, rows: DataFrame, lags: dict[str, tuple[int, ...]]) -> DataFrame:
+        # The nation is one series of 250 days, so its window has no key.
+        changed = difference_recipe(rows.withColumn("nation", F.lit(1)), ["nation"], lags)
+        warm_up = F.create_map(*(F.lit(x) for v, steps in lags.items() for x in (v, sum(steps))))
+        long = to_long(changed, [], list(lags)).withColumn("stage", F.lit(name))
+        return long.where(F.datediff("date", F.lit(WINDOW_START).cast("date")) >= warm_up[F.col("variable")])
+
+    stages = [
+        stage("raw", counts, {v: () for v in VARIABLES}),
+        stage("diff1", counts, {v: (1,) for v in VARIABLES}),
+        stage("diff7", counts, {v: (1, SEASON) for v in DOSE_VARIABLES}),
+        stage("model", logged, RECIPES),
+    ]
+    rows = stages[0]
+    for other in stages[1:]:
+        rows = rows.unionByName(other)
+    arrays = series_arrays(rows, keys)
+    r = autocorrelations("x", REPORT_LAGS)
+    found = arrays.select(*keys, "x", r.alias("r"), periodogram_values("x").alias("p"))
+    found = found.select("*", partial_autocorrelations("r").alias("pr"))
+    constant = F.array_min("x") == F.array_max("x")
+    lists = {"acf": F.col("r"), "pacf": F.col("pr"), "spec": F.col("p.spec")}
+    entries = F.concat(
+        *(
+            F.transform(values, lambda v, i: F.struct(F.lit(m).alias("measure"), (i + 1).alias("k"), F.when(~constant, v).alias("value")))
+            for m, values in lists.items()
+        )
+    )
+    curves = found.select(*keys, F.inline(entries))
+    both = F.array(
+        F.struct(F.lit("adf").alias("measure"), F.col("lag_order").alias("k"), F.col("statistic").alias("value")),
+        F.struct(F.lit("adf_p").alias("measure"), F.col("lag_order").alias("k"), F.col("p_value").alias("value")),
+    )
+    tests = adf_rows(arrays.where(F.col("stage").isin("raw", "model")), keys).select(*keys, F.inline(both))
+    return curves.unionByName(tests)

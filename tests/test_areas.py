@@ -44,7 +44,7 @@ def results(window):
         "normality": normality(wide, KEY, 5),
         "causality": causality(model, KEY, 5, 2),
         "responses": impulse_responses(model, KEY, 5, 2),
-        "bands": models.responses_with_bands(rows, runs=5),
+        "bands": models.bands_of(rows),
     }
 
 

@@ -3,6 +3,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from epipanel.functions.distributions import chi2_sf, f_sf
 from epipanel.operators import impulse, var
@@ -209,14 +210,95 @@ def test_order_selection_matches_direct_fits(spark, series):
         assert [p for p in got if getattr(got[p], f"best_{name}")] == [best]
 
 
-def test_bootstrap_is_reproducible_across_partitionings(spark, series):
-    df = _frame(spark, {1: series[1], 2: series[2]})
-    model = var.fit_var(df, ["k"], VARS, P)
-    wide = var.residual_rows(df, model, ["k"], VARS, P)
-    a = impulse.percentile_bands(impulse.bootstrap_runs(df, model, wide, ["k"], VARS, P, 20, 7, 5, partitions=3), ["k"])
-    b = impulse.percentile_bands(impulse.bootstrap_runs(df.repartition(5), model, wide, ["k"], VARS, P, 20, 7, 5, partitions=7), ["k"])
-    rows_a = sorted(tuple(r) for r in a.collect())
-    rows_b = sorted(tuple(r) for r in b.collect())
-    assert rows_a == rows_b and len(rows_a) == 2 * 9 * 6
-    assert all(r[-1] == 20 for r in rows_a)
-    assert all(r[-3] <= r[-2] for r in rows_a)
+def test_bands_equal_a_plain_loop_over_runs(spark, series):
+    df = _frame(spark, series)
+    call = lambda rows: impulse.responses_with_bands(rows, ["k"], VARS, P, runs=20, seed=7, horizon=5)
+    found = call(df).collect()
+    assert sorted(map(tuple, found), key=str) == sorted(map(tuple, call(df.repartition(5)).collect()), key=str)
+    assert len(found) == 3 * 9 * 6
+    assert {(r.status, r.irf, r.lower, r.runs) for r in found if r.k == 3} == {("failed", None, None, 0)}
+
+    y = series[1]
+    _, _, b, u = _lstsq(y, P)
+    key_seed = spark.range(1).select(F.xxhash64(F.lit(1))).first()[0] % 2**63
+    draws = np.random.default_rng([7, key_seed]).integers(240, size=(20, 240))
+    centred = u - u.mean(axis=0)
+    runs = []
+    for draw in draws:
+        again = list(y[:P])
+        for i in draw:
+            again.append(np.concatenate([again[-1], again[-2]]) @ b + centred[i])
+        _, _, rb, ru = _lstsq(np.array(again), P)
+        chol = np.linalg.cholesky(ru.T @ ru / (240 - 6))
+        companion = np.vstack([rb.T, np.eye(3, 6)])
+        powers = [np.linalg.matrix_power(companion, h)[:3, :3] @ chol for h in range(6)]
+        runs.append(np.cumsum(powers, axis=0))
+    low, high = np.percentile(runs, [2.5, 97.5], axis=0)
+    for r in found:
+        if r.k == 1:
+            spot = (r.period, VARS.index(r.response), VARS.index(r.impulse))
+            assert np.allclose([r.lower, r.upper, r.runs], [low[spot], high[spot], 20], atol=1e-9)
+
+
+def test_a_null_or_a_short_series_fails_alone(spark, series):
+    df = _frame(spark, {**series, 4: series[1][:8]})
+    hole = F.when((F.col("k") != 2) | (F.col("date") != "2021-08-01"), F.col("b"))
+    rows = var.fit_var(df.withColumn("b", hole), ["k"], VARS, P).collect()
+    assert {r.k: (r.status, r.coef is None) for r in rows} == {
+        1: ("ok", False), 2: ("failed", True), 3: ("failed", True), 4: ("failed", True)
+    }
+
+
+def test_nearly_dependent_series_are_still_fitted(spark):
+    draw = np.random.default_rng(3)
+    y = draw.normal(size=(242, 3))
+    y[:, 1] = y[:, 0] + 3e-9 * draw.normal(size=242)
+    z, _, b, _ = _lstsq(y, P)
+    sizes = np.linalg.svd(z, compute_uv=False)
+    assert 1e-10 < sizes[-1] / sizes[0] < 1e-8
+    row = var.fit_var(_frame(spark, {1: y}), ["k"], VARS, P).first()
+    assert row.status == "ok" and np.allclose(z @ np.array(row.coef), z @ b, atol=1e-6)
+
+
+def test_seasonal_fit_equals_lstsq_at_each_keys_own_order(spark):
+    draw = np.random.default_rng(11)
+    week = np.tile([3.0, 0, 0, 1, 0, -2, 0], 35)[:242, None]
+    slow = np.zeros((3, 3)), np.zeros((3, 3)), np.diag([0.8, -0.7, 0.8])
+    series = {1: _simulate(draw, 242, [np.eye(3) * 0.5]) + week, 2: _simulate(draw, 242, slow) + week, 3: np.ones((242, 3))}
+    rows = var.coefficient_rows(var.fit_seasonal_var(_frame(spark, series), ["k"], VARS, 5, 7), ["k", "p"]).collect()
+    orders = {k: {r.p for r in rows if r.k == k} for k in series}
+    assert orders == {1: {1}, 2: {3}, 3: {None}}
+    assert [(r.equation, r.term, r.estimate, r.status) for r in rows if r.k == 3] == [(None, None, None, "failed")]
+    for k, p in ((1, 1), (2, 3)):
+        y = series[k]
+        t = np.arange(p + 1, 243)
+        dummies = [[6 / 7 if (day - 1) % 7 == j else -1 / 7 for j in range(6)] for day in t]
+        x = np.hstack([*(y[t - 1 - lag] for lag in range(1, p + 1)), np.ones((len(t), 1)), dummies])
+        b, *_ = np.linalg.lstsq(x, y[t - 1], rcond=None)
+        u = y[t - 1] - x @ b
+        errors = np.sqrt(np.outer(np.diag(np.linalg.inv(x.T @ x)), (u**2).sum(axis=0) / (len(t) - x.shape[1])))
+        terms = [*var.term_names(VARS, p), "const", *(f"d{j}" for j in range(1, 7))]
+        mine = {(r.term, r.equation): r for r in rows if r.k == k}
+        assert len(mine) == len(terms) * 3
+        for i, term in enumerate(terms):
+            for j, name in enumerate(VARS):
+                r = mine[term, name]
+                assert np.allclose([r.estimate, r.std_error, r.t_value], [b[i, j], errors[i, j], b[i, j] / errors[i, j]])
+
+
+def test_variance_shares_equal_numpy_and_add_up(spark, series):
+    # The first variable of the second key follows its own past exactly, so it has no shocks.
+    exact = series[2].copy()
+    exact[:, 0] = 0.99 ** np.arange(242) + (-0.98) ** np.arange(242)
+    df = _frame(spark, {1: series[1], 2: exact, 3: series[3]})
+    rows = impulse.variance_shares(var.fit_var(df, ["k"], VARS, P), ["k"], 3, P, "a", 14).collect()
+    assert {r.k for r in rows} == {1, 2} and len(rows) == 2 * 3 * 14
+    assert {r.share for r in rows if r.k == 2 and r.horizon == 1} == {None}
+    _, _, b, u = _lstsq(series[1], P)
+    companion = np.vstack([b.T, np.eye(3, 6)])
+    chol = np.linalg.cholesky(u.T @ u / (240 - 6))
+    squares = np.cumsum([(np.linalg.matrix_power(companion, h)[:3, :3] @ chol)[0] ** 2 for h in range(14)], axis=0)
+    shares = squares / squares.sum(axis=1, keepdims=True)
+    for r in rows:
+        if r.k == 1:
+            assert abs(r.share - shares[r.horizon - 1, VARS.index(r.impulse)]) < 1e-10

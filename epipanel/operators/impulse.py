@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import permutations
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,10 @@ from epipanel.operators.autoregression import Fit, fit_lags, per_series
 from epipanel.operators.var import _key_fields, _matrix
 from epipanel.session import ship_package
 
+# Responses and contributions below these sizes are rounding and given as 0.
+SMALLEST_RESPONSE = 1e-12
+SMALLEST_PART = 1e-8
+
 
 def cholesky_factor(sigma: np.ndarray) -> np.ndarray:
     """Lower Cholesky factor; a variable without variance of its own gets a zero column."""
@@ -40,12 +45,16 @@ def cholesky_factor(sigma: np.ndarray) -> np.ndarray:
 def orthogonal_responses(coef: np.ndarray, sigma: np.ndarray, k: int, p: int, horizon: int,
                          cumulative: bool = True) -> np.ndarray:
     """Array [..., h, response, impulse] of (cumulative) orthogonalised responses, h = 0..horizon."""
-    chol = cholesky_factor(sigma)
+    return responses_to(cholesky_factor(sigma), coef, k, p, horizon, cumulative)
+
+
+def responses_to(shocks: np.ndarray, coef: np.ndarray, k: int, p: int, horizon: int, cumulative: bool) -> np.ndarray:
+    """The same for any matrix whose columns hold each shock's same-day effects."""
     a = [np.swapaxes(coef[..., j * k : (j + 1) * k, :], -1, -2) for j in range(p)]
-    phi = [np.broadcast_to(np.eye(k), sigma.shape)]
+    phi = [np.eye(k)]
     for h in range(1, horizon + 1):
         phi.append(sum(phi[h - j] @ a[j - 1] for j in range(1, min(h, p) + 1)))
-    theta = np.stack([ph @ chol for ph in phi], axis=-3)
+    theta = np.stack([ph @ shocks for ph in phi], axis=-3)
     return np.cumsum(theta, axis=-3) if cumulative else theta
 
 
@@ -184,3 +193,70 @@ def responses_with_bands(
 
     result = "impulse string, response string, period int, irf double, lower double, upper double, runs bigint, status string"
     return per_series(stationary, keys, variables, work, result, date_col)
+
+
+def order_range(stationary: DataFrame, keys: Sequence[str], variables: Sequence[str], p: int, response: str,
+                horizon: int = 14, date_col: str = "date") -> DataFrame:
+    """(keys..., impulse, period, irf, lowest, highest): how far responses depend on the variables' order.
+
+    ``irf`` is the cumulative response with the variables as given, the others
+    its least and greatest value over all their orders. Keys that cannot be
+    fitted give no rows.
+    """
+    k, to = len(variables), variables.index(response)
+    orders = np.array(list(permutations(range(k))))
+
+    def work(series: np.ndarray, seed: int) -> Iterator[dict]:
+        fit = fit_lags(series, p)
+        if fit is None or not fit.whole:
+            return
+        back = np.argsort(orders, axis=1)
+        factors = cholesky_factor(fit.sigma[orders[:, :, None], orders[:, None, :]])
+        factors = factors[np.arange(len(orders))[:, None, None], back[:, :, None], back[:, None, :]]
+        found = responses_to(factors, fit.coef, k, p, horizon, True)[:, :, to]
+        found = np.where(np.abs(found) < SMALLEST_RESPONSE, 0.0, found)
+        low, high = found.min(axis=0), found.max(axis=0)
+        for s, impulse in enumerate(variables):
+            if s != to:
+                for h in range(horizon + 1):
+                    # The first order is the one given.
+                    values = {"irf": found[0, h, s], "lowest": low[h, s], "highest": high[h, s]}
+                    yield {"impulse": impulse, "period": h, **values}
+
+    return per_series(
+        stationary, keys, variables, work, "impulse string, period int, irf double, lowest double, highest double", date_col
+    )
+
+
+def shock_history(stationary: DataFrame, keys: Sequence[str], variables: Sequence[str], p: int, outcome: str,
+                  date_col: str = "date") -> DataFrame:
+    """(keys..., t, source, contribution, to_date): what each variable's shocks gave ``outcome`` each day.
+
+    ``t`` is the day's place in the series, from p + 1. ``start`` is what the
+    first ``p`` days gave. All sources of a day add up to the outcome's value,
+    and ``to_date`` sums a source up to the day. Keys that cannot be fitted
+    give no rows.
+    """
+    k, of = len(variables), variables.index(outcome)
+    sources = [*variables, "start"]
+
+    def work(series: np.ndarray, seed: int) -> Iterator[dict]:
+        fit = fit_lags(series, p)
+        if fit is None or not fit.whole:
+            return
+        factor = cholesky_factor(fit.sigma)
+        shocks = np.zeros_like(fit.residuals)
+        for j in np.flatnonzero(np.diag(factor)):
+            shocks[:, j] = (fit.residuals[:, j] - shocks[:, :j] @ factor[j, :j]) / factor[j, j]
+        # Each shock's effects follow the model from then on, apart from those of the others.
+        effects = simulate(fit.coef, np.zeros((p, k)), shocks.T[:, :, None] * factor.T[:, None, :])[:, p:, of].T
+        parts = np.hstack([effects, series[p:, of, None] - effects.sum(axis=1, keepdims=True)])
+        sums = np.cumsum(parts, axis=0)
+        parts, sums = (np.where(np.abs(x) < SMALLEST_PART, 0.0, x) for x in (parts, sums))
+        for t in range(len(parts)):
+            for s, source in enumerate(sources):
+                yield {"t": p + t + 1, "source": source, "contribution": parts[t, s], "to_date": sums[t, s]}
+
+    return per_series(
+        stationary, keys, variables, work, "t int, source string, contribution double, to_date double", date_col
+    )

@@ -9,7 +9,7 @@ jobs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -240,3 +240,35 @@ def load_case_extracts(spark: SparkSession, paths: str | list[str], out_dir: str
     out = out_dir or new_output_dir(spark, "case_extracts")
     rows.write.parquet(out)
     return spark.read.schema(CASE_NOTES).parquet(out)
+
+
+FIRST_SNAPSHOT, LAST_SNAPSHOT = "2020-03-01", "2022-02-01"
+
+
+def case_outcomes_snapshots(
+    spark: SparkSession, data_dir: str, first: str = FIRST_SNAPSHOT, last: str = LAST_SNAPSHOT, out_dir: str | None = None
+) -> DataFrame:
+    """The national daily outcome table as it stood at the start of each month from ``first`` to ``last``.
+
+    A version of a case counts in the snapshots between its own time and that
+    of the next version, so all snapshots come from one pass over the
+    versions. The tables are written as CSV, one folder per snapshot, and read
+    back.
+    """
+    order = ["updated_at", "extract_year"]
+    # Copies of a version are dropped first: a case then has few rows, however often it was loaded.
+    versions = _cases(spark, data_dir).select(*COHORT_INPUT).dropDuplicates(["case_id", *order])
+    following = F.lead("updated_at").over(Window.partitionBy("case_id").orderBy(*order))
+    current = with_cohort_fields(versions.withColumn("_until", following)).where("in_cohort")
+    months = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("INTERVAL 1 MONTH"))
+    shown = F.filter(
+        months,
+        lambda day: (F.col("updated_at") < day.cast("timestamp"))
+        & F.coalesce(F.col("_until") >= day.cast("timestamp"), F.lit(True)),
+    )
+    keys = ["snapshot", "onset", "epi_week"]
+    table = outcome_counts(current.withColumn("snapshot", F.explode(shown)), keys)
+    out = out_dir or new_output_dir(spark, "case_outcomes_snapshots")
+    write_csv(table.repartition("snapshot").sortWithinPartitions(*keys), out, by=["snapshot"])
+    schema = _outcome_schema([("onset", T.DateType()), ("epi_week", T.IntegerType())]).add("snapshot", T.DateType())
+    return read_csv(spark, out, schema).select(*keys, *MEASURES, *RATES)

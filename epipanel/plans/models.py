@@ -15,7 +15,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epipanel.functions.distributions import f_sf
-from epipanel.operators.impulse import impulse_responses as trace_responses, responses_with_bands, variance_shares
+from epipanel.operators.impulse import (
+    impulse_responses as trace_responses,
+    order_range,
+    responses_with_bands,
+    shock_history,
+    variance_shares,
+)
 from epipanel.operators.series import with_fault
 from epipanel.operators.var import (
     causality,
@@ -33,6 +39,7 @@ from epipanel.operators.var import (
 from epipanel.plans.panel import (
     DOSE_VARIABLES,
     KEY,
+    MODEL_START,
     NATIONAL_OFFSETS,
     RECIPES,
     SEASON,
@@ -134,6 +141,18 @@ def deaths_variance_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return variance_shares(model_of(stationarize(spark, data_dir)), [KEY], K, ORDER, OUTCOME, HORIZON)
 
 
+def shock_order_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each area's deaths responses depend on the order in which the model takes its variables."""
+    return order_range(stationarize(spark, data_dir), [KEY], VARIABLES, ORDER, OUTCOME, HORIZON)
+
+
+def deaths_shock_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's course of deaths, split into what the shocks of each series contributed."""
+    parts = shock_history(stationarize(spark, data_dir), [KEY], VARIABLES, ORDER, OUTCOME)
+    day = F.date_add(F.lit(MODEL_START).cast("date"), F.col("t") - 1)
+    return parts.select(KEY, day.alias("date"), "source", "contribution", "to_date")
+
+
 def bands_of(stationary: DataFrame, *key: str, **pairs: Sequence[str]) -> DataFrame:
     """Responses with their bootstrap bands, for the pairs of variables asked for."""
     return responses_with_bands(

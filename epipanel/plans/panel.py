@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epipanel.functions.codes import FIRST_DOSE_CLASS, is_death, is_maternal_group
 from epipanel.operators.calendar import calendar_panel
+from epipanel.operators.outcomes import MEASURES, RATES, outcome_count_columns, with_rates
 from epipanel.operators.series import (
     day_index,
     difference_recipe,
@@ -24,7 +25,7 @@ from epipanel.operators.series import (
     with_differences,
 )
 from epipanel.plans.cases import cohort_of
-from epipanel.plans.doses import classified_doses
+from epipanel.plans.doses import CAMPAIGN_START, classified_doses
 from epipanel.plans.published import CALENDAR_END, CALENDAR_START, dated_dose_daily, distinct_case_daily
 from epipanel.session import saved
 from epipanel.sources.tables import read_table
@@ -234,3 +235,35 @@ def seasonal_dummies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centred day-of-week indicators of the model rows."""
     rows = stationarize(spark, data_dir).select(KEY, "date", day_index("date", MODEL_START).alias("t"))
     return rows.withColumns(seasonal_indicators(F.col("t"), SEASON)).select(KEY, "date", "t", *[f"s{j}" for j in range(1, SEASON)])
+
+
+def outcomes_by_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How maternal cases ended, by month and by the share of the local maternal first doses given before.
+
+    ``tenth`` is that share in tenths, rounded down; null where the
+    municipality gave no such dose. Cases and doses are first counted per
+    municipality and day, and a running sum over these days then gives each
+    case day the doses before it, without a join.
+    """
+    cases = cohort_of(read_table(spark, data_dir, "case_notes")).where(F.col("onset").between(CALENDAR_START, CALENDAR_END))
+    ended = cases.groupBy(KEY, F.col("onset").alias("date")).agg(*outcome_count_columns())
+    register = read_table(spark, data_dir, "dose_records", ["dose_id", KEY, "applied_on", "dose_label", "group_code"])
+    wanted = is_maternal_group("group_code") & F.col("applied_on").between(CAMPAIGN_START, CALENDAR_END)
+    doses = classified_doses(register.where(wanted & F.col(KEY).isNotNull()), read_table(spark, data_dir, "dose_dictionary"))
+    given = doses.where(F.col("dose_class") == FIRST_DOSE_CLASS).groupBy(KEY, F.col("applied_on").alias("date")).agg(
+        F.count(F.lit(1)).alias("doses")
+    )
+    days = ended.unionByName(given, allowMissingColumns=True)
+    place = Window.partitionBy(KEY)
+    earlier = place.orderBy(F.unix_date("date")).rangeBetween(Window.unboundedPreceding, -1)
+    placed = days.withColumns(
+        {
+            "before": F.coalesce(F.sum("doses").over(earlier), F.lit(0)),
+            "total": F.sum("doses").over(place),
+        }
+    ).where("n_cases IS NOT NULL")
+    tenth = F.expr("10 * before div total").cast("int")
+    sums = placed.groupBy(F.trunc("date", "month").alias("month"), tenth.alias("tenth")).agg(
+        *[F.sum(m).alias(m) for m in MEASURES]
+    )
+    return with_rates(sums).select("month", "tenth", *MEASURES, *RATES)

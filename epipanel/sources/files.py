@@ -10,13 +10,14 @@ from pyspark.sql import types as T
 NULL_TEXT = "NA"
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV with a header row and ``NA`` for nulls.
+def write_csv(df: DataFrame, path: str, by: Sequence[str] = ()) -> None:
+    """Write ``df`` as CSV with a header row and ``NA`` for nulls, a folder for each value of ``by``.
 
     Leading and trailing blanks are kept, since codes are compared as typed.
     """
     (
         df.write.mode("overwrite")
+        .partitionBy(*by)
         .option("header", True)
         .option("nullValue", NULL_TEXT)
         .option("ignoreLeadingWhiteSpace", False)

@@ -21,6 +21,7 @@ PANEL = [
     "seasonal_dummies",
     "series_differences",
     "series_summary",
+    "outcomes_by_rollout",
 ]
 
 

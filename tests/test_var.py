@@ -1,5 +1,6 @@
 import datetime as dt
 import math
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -302,3 +303,37 @@ def test_variance_shares_equal_numpy_and_add_up(spark, series):
     for r in rows:
         if r.k == 1:
             assert abs(r.share - shares[r.horizon - 1, VARS.index(r.impulse)]) < 1e-10
+
+
+def test_shock_history_adds_up_and_follows_the_responses(spark, series):
+    df = _frame(spark, series)
+    rows = impulse.shock_history(df, ["k"], VARS, P, "a").collect()
+    assert {r.k for r in rows} == {1, 2} and len(rows) == 2 * 240 * 4
+    y = series[1]
+    _, _, b, u = _lstsq(y, P)
+    chol = np.linalg.cholesky(u.T @ u / (240 - 6))
+    shocks = np.linalg.solve(chol, u.T).T
+    companion = np.vstack([b.T, np.eye(3, 6)])
+    effects = [(np.linalg.matrix_power(companion, i)[:3, :3] @ chol)[0] for i in range(240)]
+    found = {(r.t, r.source): r for r in rows if r.k == 1}
+    for t in (3, 10, 242):
+        parts = sum(effects[i] * shocks[t - 3 - i] for i in range(t - 2))
+        assert np.allclose([found[t, v].contribution for v in VARS], parts, atol=1e-7)
+        assert abs(sum(found[t, s].contribution for s in [*VARS, "start"]) - y[t - 1, 0]) < 1e-7
+    assert abs(sum(found[242, s].to_date for s in [*VARS, "start"]) - y[P:, 0].sum()) < 1e-6
+
+
+def test_order_range_equals_fits_in_every_order(spark, series):
+    df = _frame(spark, series)
+    rows = impulse.order_range(df, ["k"], VARS, P, "b", 5).collect()
+    assert {r.k for r in rows} == {1, 2} and {r.impulse for r in rows} == {"a", "c"}
+    every = []
+    for order in permutations(VARS):
+        model = var.fit_var(df.where("k = 1"), ["k"], order, P)
+        every.append(
+            {(r.impulse, r.period): r.irf for r in impulse.impulse_responses(model, ["k"], 3, P, 5).collect() if r.response == "b"}
+        )
+    for r in rows:
+        if r.k == 1:
+            values = [found[r.impulse, r.period] for found in every]
+            assert np.allclose([r.irf, r.lowest, r.highest], [values[0], min(values), max(values)], atol=1e-10)

@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _PACKAGE = "epipanel"
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -45,11 +46,17 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to a new folder in the cluster's shared storage and read it back.
 
     Later steps then start from files that every executor can read, so a lost
-    executor costs only its running tasks.
+    executor costs only its running tasks. The shuffle files behind ``df`` are
+    of no more use once it is written, and are removed then.
     """
-    path = new_output_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, cleanup = new_output_dir(spark, job), spark.conf.get(_CLEANUP, "false")
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, cleanup)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def ship_package() -> None:

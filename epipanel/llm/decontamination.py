@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from epipanel.llm.text import words_column
 
-MASKS = ("11111", "1101101", "110010011")
+# Whichever 3 of 13 words are changed, one of these still fits between the changes.
+MASKS = ("11111", "1101101", "110010011", "11100101")
 # Words of a passage that are compared, and the share of them that must agree.
 PASSAGE_WORDS = 13
 AGREEMENT = 0.75

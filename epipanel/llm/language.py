@@ -8,8 +8,6 @@ calibrated with a temperature on held-back rows.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,8 +23,6 @@ EPOCHS = 3
 STEP, SMOOTH, L1, L2 = 0.5, 1.0, 0.02, 0.01
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 def gram_counts(text: str) -> np.ndarray:
     """Counts of the hashed character 1- to 3-grams of a whole text."""
@@ -156,7 +152,7 @@ def identify_language(
         found, scores = [], []
         for value in batch.column(1):
             text = value.as_py()
-            if not names or not text or not _LETTER.search(text):
+            if not names or not text or not any(map(str.isalpha, text)):
                 found.append(UNDETERMINED)
                 scores.append(0.0)
                 continue

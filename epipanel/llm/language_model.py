@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epipanel.llm.suffix_tree import ROWS, SuffixTree, symbol_counts
-from epipanel.llm.text import map_batches, saved, word_hashes, words
+from epipanel.llm.suffix_tree import LEAST_COUNT, ROWS, SuffixTree, symbol_counts
+from epipanel.llm.text import map_batches, word_hashes, words
+from epipanel.session import saved
 
 # A word is spelled as a start mark, its bytes and a closing space; the end of
 # a text as two start marks. Words hold neither character.
@@ -142,7 +143,10 @@ def score_texts(docs: DataFrame, *, train: Column, id_col: str = "doc_id", text_
     )
     chances = scored.filter("n > 1").select("next", F.pow(F.lit(10.0), "score").alias("chance"))
     learnt = rows.filter("train").select("text", F.lit(1).cast("bigint").alias("n"))
-    tree = SuffixTree(learnt, read_texts, chances, DEPTH, n_tokens)
+    begin = int(word_hashes([START]).view(np.int64)[0])
+    often = scored.filter(F.col("n") >= LEAST_COUNT).select(F.col("next").alias("run"))
+    often = often.unionByName(counts.sparkSession.createDataFrame([(begin,)], "run bigint"))
+    tree = SuffixTree(learnt, read_texts, chances, DEPTH, n_tokens, often)
     in_context = tree.scorer()
     frequent = scored.filter((F.col("n") * FREQUENT_WORDS >= n_tokens) | (F.length("word") == 0)).toArrow()
     table = counts.sparkSession.sparkContext.broadcast(

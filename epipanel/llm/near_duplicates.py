@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.llm.components import connected_components
-from epipanel.llm.text import map_batches, saved, word_hashes, words
+from epipanel.llm.text import map_batches, word_hashes, words
+from epipanel.session import saved
 
 # A pair at similarity 0.8 shares no bucket with probability (1 - 0.8^5)^30 < 1e-5.
 BANDS = 30

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from epipanel.llm.text import saved
+from epipanel.llm.text import released
+from epipanel.session import saved
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Bytes of text that a task tokenizes at a time; a longer text goes by itself.
@@ -127,7 +128,7 @@ def _tokenized(docs: DataFrame, spec: str, end_id: int) -> DataFrame:
             )
             total += int(bounds[-1])
 
-    return docs.mapInArrow(run, "id bigint, ids binary, doc_tokens bigint, part int, at bigint")
+    return docs.mapInArrow(lambda batches: released(run(batches)), "id bigint, ids binary, doc_tokens bigint, part int, at bigint")
 
 
 def pack_sequences(
@@ -158,11 +159,12 @@ def pack_sequences(
         spec = file.read()
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     tokens = saved(_tokenized(rows, spec, end_id), "packing")
-    # One row per task of the first pass, so a single running sum is small.
+    # One row per task of the first pass, so a single running sum is small
+    # and the sums can be sent to every task.
     totals = tokens.groupBy("part").agg(F.sum("doc_tokens").alias("total"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = totals.select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base"))
-    placed = tokens.join(bases, "part").withColumn("first", F.col("base") + F.col("at"))
+    placed = tokens.join(F.broadcast(bases), "part").withColumn("first", F.col("base") + F.col("at"))
     cut = placed.withColumn(
         "sequence_id",
         F.explode(F.expr(f"sequence(first div {length}, (first + doc_tokens - 1) div {length})")),

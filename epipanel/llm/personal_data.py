@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epipanel.llm.text import map_batches, saved, word_hashes, words
+from epipanel.llm.text import map_batches, word_hashes, words
+from epipanel.session import saved
 
 KINDS = ("email", "ip", "card", "phone", "term")
 MAIL_NAME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")

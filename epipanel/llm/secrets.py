@@ -1,10 +1,11 @@
 """Secrets in texts: known forms by pattern, unknown ones by how random they look.
 
 Strings that could be encoded keys are tested against their alphabet: whether
-its symbols are equally frequent, whether high and low symbols alternate in as
-many runs as chance gives, and whether neighbours are correlated. Random
-strings pass such tests at a known rate, which tells, for each length class,
-how far the acceptance level may go before other strings get in.
+its symbols and their kinds are as frequent as they should be, whether high and
+low symbols alternate in as many runs as chance gives, and whether neighbours
+are correlated. Random strings pass such tests at a known rate, which tells,
+for each length class, how far the acceptance level may go before other strings
+get in.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epipanel.llm.text import map_batches, saved
+from epipanel.llm.text import map_batches
+from epipanel.session import saved
 
 ASSIGNED = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I
@@ -40,8 +42,8 @@ ENCODINGS = {
 LENGTH_CLASSES = (24, 32, 48, 64)
 LEVELS = 50
 FALSE_SHARE = 0.05
-# With fewer strings than this in the upper half, a length class has no estimate.
-LEAST_RANDOM = 10
+# With fewer tested strings than this in all, there is nothing to estimate a level from.
+LEAST_TESTED = 20
 
 
 def known_secrets(text: str) -> list[tuple[int, int, int]]:
@@ -60,19 +62,35 @@ def alphabet(text: str) -> str | None:
     return next((a for a in ENCODINGS.values() if symbols <= set(a)), None)
 
 
+def _chi_squared(counts: np.ndarray, expected: np.ndarray) -> float:
+    """Chance that random counts stray from the expected ones at least as far, by the cube-root normal form."""
+    freedom = len(counts) - 1
+    squared = float(((counts - expected) ** 2 / expected).sum())
+    spread = 2 / (9 * freedom)
+    return 0.5 * math.erfc(((squared / freedom) ** (1 / 3) - 1 + spread) / math.sqrt(2 * spread))
+
+
+def _kinds(symbols: str) -> np.ndarray:
+    """The kind of each symbol: 0 for capitals, 1 for small letters, 2 for digits and signs."""
+    return np.array([0 if c.isupper() else 1 if c.islower() else 2 for c in symbols])
+
+
 def _two_sided(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2))
 
 
 def randomness(text: str, symbols: str) -> float:
-    """Smallest p value of the three tests, corrected for their number; low if not random."""
+    """Smallest p value of the tests, corrected for their number; low if not random.
+
+    Symbols are compared one by one and by kind. The latter tells names that
+    are written together, which have few capitals and digits, even if short.
+    """
     codes = np.array([symbols.index(c) for c in text])
     n, k = len(codes), len(symbols)
-    counts = np.bincount(codes, minlength=k)
-    squared = float(((counts - n / k) ** 2).sum() * k / n)
-    # Cube-root normal form of the chi-squared distribution.
-    spread = 2 / (9 * (k - 1))
-    uniform = 0.5 * math.erfc(((squared / (k - 1)) ** (1 / 3) - 1 + spread) / math.sqrt(2 * spread))
+    uniform = _chi_squared(np.bincount(codes, minlength=k), np.full(k, n / k))
+    kinds = _kinds(symbols)
+    shares = np.bincount(kinds, minlength=3) / k
+    by_kind = _chi_squared(np.bincount(kinds[codes], minlength=3)[shares > 0], n * shares[shares > 0])
 
     high = codes >= k // 2
     ups = int(high.sum())
@@ -86,7 +104,7 @@ def randomness(text: str, symbols: str) -> float:
     centred = codes - codes.mean()
     serial = float(centred[1:] @ centred[:-1] / (centred @ centred))
     correlated = _two_sided((serial + 1 / n) * math.sqrt(n))
-    return 1 - (1 - min(uniform, in_runs, correlated)) ** 3
+    return 1 - (1 - min(uniform, by_kind, in_runs, correlated)) ** 4
 
 
 def _levels(tested: DataFrame) -> dict[int, float]:
@@ -96,19 +114,18 @@ def _levels(tested: DataFrame) -> dict[int, float]:
     near 0, so the upper half shows how many random ones there are. The level
     is the lowest at which at most ``FALSE_SHARE`` of the accepted strings
     exceed that number, and never the lowest one, where strings gather that
-    clearly fail a test. A class with too few strings to estimate from rejects
-    only those of the lowest level, so that a single secret is found as well.
+    clearly fail a test. If few strings were tested at all, only those of the
+    lowest level are rejected, so that a single secret is found as well.
     """
     level = F.least(F.floor(F.col("p") * LEVELS), F.lit(LEVELS - 1)).cast("int")
     rows = tested.groupBy("size_class", level.alias("level")).count().collect()
     histograms: dict[int, np.ndarray] = {}
     for row in rows:
         histograms.setdefault(row["size_class"], np.zeros(LEVELS))[row["level"]] += row["count"]
+    if sum(counts.sum() for counts in histograms.values()) < LEAST_TESTED:
+        return dict.fromkeys(histograms, 1 / LEVELS)
     found = {}
     for size_class, counts in histograms.items():
-        if counts[LEVELS // 2 :].sum() < LEAST_RANDOM:
-            found[size_class] = 1 / LEVELS
-            continue
         random_each = counts[LEVELS // 2 :].mean()
         accepted = counts[::-1].cumsum()[::-1]
         excess = accepted - random_each * np.arange(LEVELS, 0, -1)

@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epipanel.llm.text import map_batches, saved
+from epipanel.llm.text import map_batches
+from epipanel.session import saved
 
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 LEAST_COUNT = 10
@@ -124,14 +125,24 @@ def _run_hashes(level: DataFrame) -> DataFrame:
 class SuffixTree:
     """Values of the runs in ``sequences`` (items and their counts).
 
-    ``chances`` holds (next, chance) for symbols without context.
+    ``chances`` holds (next, chance) for symbols without context. If most
+    different symbols are rare, ``often`` names in ``run`` those that occur
+    at least ``LEAST_COUNT`` times: no other can be a context.
     """
 
-    def __init__(self, sequences: DataFrame, read: Reader, chances: DataFrame, depth: int, symbols: int):
+    def __init__(
+        self,
+        sequences: DataFrame,
+        read: Reader,
+        chances: DataFrame,
+        depth: int,
+        symbols: int,
+        often: DataFrame | None = None,
+    ):
         context = sequences.sparkSession.sparkContext
         self.read, self.depth = read, depth
         shorter = chances.select(F.lit(0).cast("bigint").alias("short"), "next", F.col("chance").alias("expected"))
-        parts, frequent = [], None
+        parts, frequent = [], None if often is None else context.broadcast(_filter(often))
         for length in range(1, depth + 1):
             counted = saved(_followers(sequences, read, length, frequent), "suffix_tree")
             if length == 1:
@@ -173,8 +184,8 @@ class SuffixTree:
             )
             shorter = level.select(F.col("context").alias("short"), "next", F.col("chance").alias("expected"))
             if length < depth:
-                often = level.filter(F.col("n") >= LEAST_COUNT)
-                frequent = context.broadcast(_filter(_run_hashes(often).select("run")))
+                longer = level.filter(F.col("n") >= LEAST_COUNT)
+                frequent = context.broadcast(_filter(_run_hashes(longer).select("run")))
         values = reduce(DataFrame.unionByName, parts).groupBy("run").agg(F.max("n").alias("n"), F.sum("value").alias("value"))
         values = saved(values, "suffix_tree")
         often = F.col("n") * FREQUENT >= symbols

@@ -18,7 +18,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epipanel.llm.text import saved
+from epipanel.llm.text import released
+from epipanel.session import saved
 
 # A shard is closed once its texts reach this many bytes, so it exceeds them by one text at most.
 SHARD_BYTES = 8_000_000
@@ -81,7 +82,7 @@ def term_matrix(docs: DataFrame, carried: str, *, text_col: str = "text") -> tup
     schema = (
         f"shard bigint, rows array<{kind}>, words array<binary>, starts array<int>, places array<int>, counts array<int>"
     )
-    shards = saved(rows.mapInArrow(build, schema), "term_shards")
+    shards = saved(rows.mapInArrow(lambda batches: released(build(batches)), schema), "term_shards")
     words = shards.select("shard", F.posexplode("words").alias("place", "word"))
     # Numbers depend on how rows fall into tasks, so they are written before use.
     dictionary = saved(

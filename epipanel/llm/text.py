@@ -1,4 +1,4 @@
-"""Words of a text, in Python and as a column, and tables saved between steps.
+"""Words of a text, in Python and as a column, and work on Arrow batches.
 
 A word is a maximal run of characters other than space and the control
 characters 9 to 13; only the letters A to Z are lower-cased.
@@ -6,6 +6,7 @@ characters 9 to 13; only the letters A to Z are lower-cased.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -14,8 +15,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epipanel.session import new_output_dir
-
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -45,15 +44,17 @@ def map_batches(
             for start in range(0, batch.num_rows, rows or max(batch.num_rows, 1)):
                 yield pa.RecordBatch.from_pydict(work(batch.slice(start, rows)))
 
-    return df.mapInArrow(run, schema)
+    return df.mapInArrow(lambda batches: released(run(batches)), schema)
 
 
-def saved(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` to a new folder in the cluster's shared storage and read it back.
+def released(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass batches on, then return the memory that they took to the system.
 
-    Later steps then start from files that every executor can read, so a lost
-    executor costs only its running tasks.
+    Python workers outlive their tasks. What the allocators keep for later
+    would add up over the workers of an executor.
     """
-    path = new_output_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    yield from batches
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)

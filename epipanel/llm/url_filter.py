@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from epipanel.llm.text import UPPER, saved
+from epipanel.llm.text import UPPER
+from epipanel.session import saved
 
 # Longest context is three characters. Over the 33 symbols that URLs are
 # reduced to, there can be no more than 33^4 (1.2 million) different grams.

@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 from epipanel.llm.decontamination import benchmark_overlaps
 
@@ -35,3 +36,14 @@ def test_empty_tables(spark):
     assert benchmark_overlaps(docs, bench).count() == 1
     assert benchmark_overlaps(docs.limit(0), bench).count() == 0
     assert benchmark_overlaps(docs, bench.limit(0)).count() == 0
+
+
+def test_finds_a_lone_passage_with_any_three_words_changed(spark):
+    passage = WORDS[:13]
+    docs = [
+        (k, " ".join("changed" if j in changed else word for j, word in enumerate(passage)))
+        for k, changed in enumerate(combinations(range(13), 3))
+    ]
+    bench = spark.createDataFrame([(1, " ".join(passage))], "item_id long, text string")
+    found = benchmark_overlaps(spark.createDataFrame(docs, "doc_id long, text string"), bench).collect()
+    assert len(found) == len(docs) == 286 and {r.matched_words for r in found} == {10}

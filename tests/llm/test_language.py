@@ -15,14 +15,14 @@ def made(rng, lang, n):
 def test_held_out_accuracy_and_odd_rows(spark):
     rng = random.Random(4)
     rows = [(i, made(rng, lang, rng.randint(5, 80)), lang) for i, lang in enumerate(list(SYLLABLES) * 100)]
-    odd = [(1000, None, "aa"), (1001, "", "aa"), (1002, "12 34 !", "bb"), (1003, made(rng, "bb", 30_000), None), (5, "the", "aa")]
+    odd = [(1000, None, "aa"), (1001, "", "aa"), (1002, "12 34 !", "bb"), (1003, made(rng, "bb", 30_000), None), (5, "the", "aa"), (1004, "½ ² 7", "aa")]
     docs = spark.createDataFrame(rows + odd, "doc_id long, text string, lang string").withColumn("id", F.lit(0))
     got = identify_language(docs, train=F.col("doc_id") % 4 != 2).collect()
     assert len(got) == len(rows) + len(odd)
     found = {r.doc_id: r for r in got}
     held = [(i, lang) for i, _, lang in rows if i % 4 == 2]
     assert sum(found[i].lang_pred == lang for i, lang in held) >= 0.98 * len(held)
-    assert [found[i].lang_pred for i in (1000, 1001, 1002, 1003)] == ["und", "und", "und", "bb"]
+    assert [found[i].lang_pred for i in (1000, 1001, 1002, 1003, 1004)] == ["und", "und", "und", "bb", "und"]
     assert all(0 <= r.score <= 1 for r in got)
 
 

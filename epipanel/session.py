@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import sys
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,8 +51,27 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     executor costs only its running tasks. The shuffle files behind ``df`` are
     of no more use once it is written, and are removed then.
     """
+    return _written(df, new_output_dir(df.sparkSession, job))
+
+
+@contextmanager
+def temporary(df: DataFrame, job: str) -> Iterator[DataFrame]:
+    """``saved`` while the block runs; the new folder is removed at its end.
+
+    Whatever is made of the table has to be written within the block.
+    """
+    spark = df.sparkSession
+    path = new_output_dir(spark, job)
+    try:
+        yield _written(df, path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     spark = df.sparkSession
-    path, cleanup = new_output_dir(spark, job), spark.conf.get(_CLEANUP, "false")
+    cleanup = spark.conf.get(_CLEANUP, "false")
     spark.conf.set(_CLEANUP, "true")
     try:
         df.write.parquet(path)

@@ -1,18 +1,14 @@
-"""Text scores from probabilistic suffix trees over words and their characters.
+"""Text scores from a probabilistic suffix tree over words.
 
 A text is a row of words and one end. The chance of each is taken from the
 longest run of preceding words that the tree keeps; the shortest context, no
-word at all, is the word counts.
-
-Word counts alone know nothing of words that training lacks. Here each word's
-share of the counts is smoothed with the chance of its spelling, from a second
-tree over the characters of words, and what that tree leaves over for spellings
-outside the vocabulary is the chance of meeting an unknown word.
+word at all, is the word counts. These leave room for words that training
+lacks: as much as the words seen only once have, since each of them was
+unknown when it was met.
 """
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 
 import numpy as np
@@ -20,104 +16,56 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epipanel.llm.suffix_tree import LEAST_COUNT, ROWS, SuffixTree, symbol_counts
+from epipanel.llm.suffix_tree import LEAST_COUNT, ROWS, SuffixTree
 from epipanel.llm.text import map_batches, word_hashes, words
 from epipanel.session import saved
 
-# A word is spelled as a start mark, its bytes and a closing space; the end of
-# a text as two start marks. Words hold neither character.
-START, CLOSE = b"\n", b" "
-END_WORD = b""
-BYTES = word_hashes([bytes([k]) for k in range(256)])
-# Longest contexts, in characters of a word and in words of a text.
-SPELLING_DEPTH = 7
-DEPTH = 3
+# Words hold no line break, so this one marks the start of a text.
+START, END = b"\n", b""
+# Longest context in words.
+DEPTH = 5
 # Words with at least one in this many tokens are looked up in each task (there
 # can be no more of them than this); the others are joined.
 FREQUENT_WORDS = 200_000
-SCORES = ("base", "score", "spelling")
-
-
-def read_words(items: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Characters of all words, and the length of each spelling."""
-    spelled = [START + word + CLOSE if word else START + START for word in items]
-    return BYTES[np.frombuffer(b"".join(spelled), np.uint8)], np.array([len(word) for word in spelled])
 
 
 def read_texts(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     """Hashed words of all texts between a start mark and an end, and the length of each text."""
-    rows = [[START, *words(text), END_WORD] for text in texts]
+    rows = [[START, *words(text), END] for text in texts]
     return word_hashes([word for row in rows for word in row]), np.array([len(row) for row in rows])
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """(word, n) over all rows (text, train); ``n`` counts the rows to learn from."""
+def count_words(texts: DataFrame) -> DataFrame:
+    """(word, next, n) over all texts; ``next`` is the word's hash."""
 
     def work(batch: pa.RecordBatch) -> dict[str, object]:
-        counts: dict[bool, Counter] = {True: Counter(), False: Counter()}
-        for text, train in zip(batch.column(0), batch.column(1)):
-            own = counts[bool(train.as_py())]
-            own.update(words(text.as_py()))
-            own[END_WORD] += 1
-        counts[True].update(dict.fromkeys(counts[False], 0))
+        counts: Counter = Counter()
+        for text in batch.column(0):
+            counts.update(words(text.as_py()))
+        counts[END] += batch.num_rows
         return {
-            "word": pa.array(counts[True].keys(), pa.binary()),
-            "n": pa.array(counts[True].values(), pa.int64()),
+            "word": pa.array(counts.keys(), pa.binary()),
+            "next": word_hashes(list(counts)).view(np.int64),
+            "n": pa.array(counts.values(), pa.int64()),
         }
 
-    return map_batches(docs, work, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def spell_words(counts: DataFrame) -> DataFrame:
-    """``counts`` with each word's hash as ``next`` and the log chance of its ``spelling``."""
-    seen = counts.filter("n > 0").select("word", "n")
-    total = counts.agg(F.sum(F.col("n") * (F.length("word") + 1))).first()[0] or 0
-    found = symbol_counts(seen, read_words).toArrow()
-    chances = dict.fromkeys(BYTES.view(np.int64).tolist(), 1 / 256 / (total + 1))
-    for symbol, n in zip(found["next"].to_pylist(), found["n"].to_pylist()):
-        chances[symbol] += n / (total + 1)
-    alone = counts.sparkSession.createDataFrame(list(chances.items()), "next bigint, chance double")
-    tree = SuffixTree(seen, read_words, alone, SPELLING_DEPTH, total)
-    score = tree.scorer()
-    codes = np.sort(BYTES)
-    logs = np.log10([chances[code] for code in codes.view(np.int64).tolist()])
-
-    def spell(batch: pa.RecordBatch) -> dict[str, object]:
-        items = batch.column(0).to_pylist()
-        symbols, sizes = read_words(items)
-        single = logs[np.searchsorted(codes, symbols)]
-        starts = np.cumsum(sizes) - sizes
-        single[starts] = 0
-        sums, runs = score(symbols, sizes)
-        return {
-            "word": batch.column(0),
-            "n": batch.column(1),
-            "next": word_hashes(items).view(np.int64),
-            "spelling": sums + np.add.reduceat(single, starts),
-            "runs": runs,
-        }
-
-    kinds = "word binary, n bigint, next bigint, spelling double, runs array<bigint>"
-    spelled = saved(map_batches(counts, spell, kinds), "language_model")
-    more = tree.joined(spelled, "next", "runs")
-    whole = F.col("spelling") + F.coalesce("more", F.lit(0.0))
-    return spelled.drop("runs").join(more, "next", "left").select("word", "n", "next", whole.alias("spelling"))
+    counted = map_batches(texts, work, "word binary, next bigint, n bigint")
+    return counted.groupBy("word", "next").agg(F.sum("n").alias("n"))
 
 
 def score_texts(docs: DataFrame, *, train: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Score every whole text by suffix trees and by plain word frequencies.
+    """Score every whole text by a suffix tree and by plain word frequencies.
 
     Both learn from the rows where ``train`` holds. Returns one row per input
     row: the id, ``n_tokens`` (words and one end), ``n_known`` (tokens seen in
     training), ``train_tokens`` (all training tokens), ``base_score`` (log10
-    probability by word counts with one added), ``score`` (log10 probability
-    of each word after the words before it; like the base score, over the known
-    words and one unknown word) and ``spelling_score`` (log10 probability of the
-    characters of each word, which also tells likely unknown words from noise).
+    probability by word counts with one added) and ``score`` (log10 probability
+    of each word after the words before it). Both are over the known words and
+    one unknown word that stands for all others.
 
     A null text counts as empty: just its end. With no rows to learn from,
-    every character is equally likely. Other columns are ignored, and an empty
-    table gives no rows.
+    every word is the unknown one and all scores are 0. Other columns are
+    ignored, and an empty table gives no rows.
     """
     rows = docs.select(
         F.monotonically_increasing_id().alias("row"),
@@ -125,86 +73,75 @@ def score_texts(docs: DataFrame, *, train: Column, id_col: str = "doc_id", text_
         F.col(text_col).cast("binary").alias("text"),
         F.coalesce(train, F.lit(False)).alias("train"),
     )
-    counts = saved(count_words(rows.select("text", "train")), "language_model")
-    n_tokens, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    spelled = saved(spell_words(counts), "language_model")
-    spelling = F.pow(F.lit(10.0), "spelling")
-    covered = spelled.filter("n > 0").agg(F.sum(spelling)).first()[0] or 0.0
-    # The more different words there are, the likelier is one not seen yet.
-    unseen = (1 + n_distinct * max(1 - covered, 0.0)) / (n_tokens + n_distinct + 1)
-    share = F.when(F.col("n") > 0, (F.col("n") + n_distinct * spelling) / (n_tokens + n_distinct + 1))
-    scored = spelled.select(
-        "word",
-        "n",
-        "next",
-        (F.log10(F.col("n") + 1) - math.log10(n_tokens + n_distinct + 1)).alias("base"),
-        F.log10(F.coalesce(share, F.lit(unseen))).alias("score"),
-        "spelling",
-    )
-    chances = scored.filter("n > 1").select("next", F.pow(F.lit(10.0), "score").alias("chance"))
-    learnt = rows.filter("train").select("text", F.lit(1).cast("bigint").alias("n"))
-    begin = int(word_hashes([START]).view(np.int64)[0])
-    often = scored.filter(F.col("n") >= LEAST_COUNT).select(F.col("next").alias("run"))
-    often = often.unionByName(counts.sparkSession.createDataFrame([(begin,)], "run bigint"))
-    tree = SuffixTree(learnt, read_texts, chances, DEPTH, n_tokens, often)
+    learnt = rows.filter("train").select("text")
+    counts = saved(count_words(learnt), "language_model")
+    n_tokens, n_distinct, n_once = counts.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)
+    ).first()
+    base_total, total = n_tokens + n_distinct + 1, n_tokens + n_once + 1
+    chances = counts.filter("n > 1").select("next", (F.col("n") / total).alias("chance"))
+    begin = counts.sparkSession.createDataFrame([(int(word_hashes([START]).view(np.int64)[0]),)], "run bigint")
+    often = counts.filter(F.col("n") >= LEAST_COUNT).select(F.col("next").alias("run")).unionByName(begin)
+    tree = SuffixTree(learnt, read_texts, chances, often, DEPTH, n_tokens)
     in_context = tree.scorer()
-    frequent = scored.filter((F.col("n") * FREQUENT_WORDS >= n_tokens) | (F.length("word") == 0)).toArrow()
+    frequent = counts.filter(F.col("n") * FREQUENT_WORDS >= n_tokens).toArrow()
     table = counts.sparkSession.sparkContext.broadcast(
-        (
-            {word: k for k, word in enumerate(frequent["word"].to_pylist())},
-            np.stack([frequent["n"].to_numpy() > 0, *(frequent[c].to_numpy() for c in SCORES)]),
-        )
+        dict(zip(frequent["word"].to_pylist(), frequent["n"].to_pylist()))
     )
 
     def look_up(batch: pa.RecordBatch) -> dict[str, object]:
-        places, values = table.value
-        sizes, sums, rare = [], [], []
-        for text in batch.column(2):
-            tokens = [*words(text.as_py()), END_WORD]
-            at = np.array([places.get(token, -1) for token in tokens])
+        texts = batch.column(2).to_pylist()
+        sizes, known, base, score, rare = [], [], [], [], []
+        for text in texts:
+            tokens = [*words(text), END]
+            n = np.array([table.value.get(token, 0) for token in tokens], np.float64)
+            found = n[n > 0]
             sizes.append(len(tokens))
-            sums.append(values[:, at[at >= 0]].sum(axis=1))
-            rare.append([tokens[k] for k in np.flatnonzero(at < 0)])
-        known, *scores = np.array(sums).T
-        scores[SCORES.index("score")] += (found := in_context(*read_texts(batch.column(2).to_pylist())))[0]
+            known.append(len(found))
+            base.append(np.log10((found + 1) / base_total).sum())
+            score.append(np.log10(found / total).sum())
+            rare.append([tokens[k] for k in np.flatnonzero(n == 0)])
+        more, runs = in_context(*read_texts(texts))
         return {
             "row": batch.column(0),
             "id": batch.column(1),
             "n_tokens": pa.array(sizes, pa.int64()),
-            "known": known.astype(np.int64),
-            **dict(zip(SCORES, scores)),
+            "known": pa.array(known, pa.int64()),
+            "base": base,
+            "score": score + more,
             "rare": pa.array(rare, pa.list_(pa.binary())),
-            "runs": found[1],
+            "runs": runs,
         }
 
-    kind = dict(rows.dtypes)["id"]
-    partial = saved(
-        map_batches(
-            rows,
-            look_up,
-            f"row bigint, id {kind}, n_tokens bigint, known bigint, "
-            "base double, score double, spelling double, rare array<binary>, runs array<bigint>",
-            ROWS,
-        ),
-        "language_model",
+    kinds = (
+        f"row bigint, id {dict(rows.dtypes)['id']}, n_tokens bigint, known bigint, "
+        "base double, score double, rare array<binary>, runs array<bigint>"
     )
+    partial = saved(map_batches(rows, look_up, kinds, ROWS), "language_model")
     others = (
         partial.select("row", F.explode("rare").alias("word"))
-        .join(scored, "word")
+        .join(counts, "word")
         .groupBy("row")
         .agg(
-            F.count_if(F.col("n") > 0).alias("more_known"),
-            *(F.sum(column).alias(f"more_{column}") for column in SCORES),
+            F.count("*").alias("more_known"),
+            F.sum(F.log10((F.col("n") + 1) / base_total)).alias("more_base"),
+            F.sum(F.log10(F.col("n") / total)).alias("more_score"),
         )
     )
-    added = lambda column: F.col(column) + F.coalesce(F.col(f"more_{column}"), F.lit(0))
-    partial_scores = partial.drop("rare", "runs").join(others, "row", "left")
-    return partial_scores.join(tree.joined(partial, "row", "runs"), "row", "left").select(
-        F.col("id").alias(id_col),
-        "n_tokens",
-        added("known").alias("n_known"),
-        F.lit(n_tokens).cast("bigint").alias("train_tokens"),
-        added("base").alias("base_score"),
-        (added("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
-        added("spelling").alias("spelling_score"),
+    or_none = lambda column: F.coalesce(column, F.lit(0))
+    n_known = F.col("known") + or_none("more_known")
+    n_unknown = F.col("n_tokens") - n_known
+    unknown_base, unknown = F.log10(F.lit(1 / base_total)), F.log10(F.lit((n_once + 1) / total))
+    return (
+        partial.drop("rare", "runs")
+        .join(others, "row", "left")
+        .join(tree.joined(partial, "row", "runs"), "row", "left")
+        .select(
+            F.col("id").alias(id_col),
+            "n_tokens",
+            n_known.alias("n_known"),
+            F.lit(n_tokens).cast("bigint").alias("train_tokens"),
+            (F.col("base") + or_none("more_base") + n_unknown * unknown_base).alias("base_score"),
+            (F.col("score") + or_none("more_score") + n_unknown * unknown + or_none("more")).alias("score"),
+        )
     )

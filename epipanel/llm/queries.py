@@ -92,7 +92,6 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "train_tokens",
         "base_score",
         "score",
-        "spelling_score",
     )
 
 

@@ -13,6 +13,7 @@ so that scoring is one join of a sequence's runs with the table of values.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from functools import reduce
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.llm.text import map_batches
-from epipanel.session import saved
+from epipanel.session import saved, temporary
 
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 LEAST_COUNT = 10
@@ -73,28 +74,24 @@ def _passes(bits: np.ndarray, runs: np.ndarray) -> np.ndarray:
 
 
 def _followers(sequences: DataFrame, read: Reader, length: int, contexts) -> DataFrame:
-    """(context, short, next, n, kinds) for contexts of ``length`` symbols.
+    """(context, short, next, n, kinds) for those of the ``contexts`` that have ``length`` symbols.
 
     Symbols that follow a context only once are summed up in a row without ``next``.
     """
 
     def work(batch: pa.RecordBatch) -> dict[str, object]:
         symbols, sizes = read(batch.column(0).to_pylist())
-        runs = [np.zeros(len(symbols), np.uint64), symbols]
+        short, runs = np.zeros(len(symbols), np.uint64), symbols
         for _ in range(length - 1):
-            runs.append(_longer(runs[-1], symbols))
-        follows = _places(sizes)[1:] >= max(length, 1)
-        if contexts is not None:
-            follows &= _passes(contexts.value, runs[length][:-1])
-        at = np.flatnonzero(follows)
-        keys, first, same = np.unique(runs[length][at] * FACTOR + symbols[at + 1], return_index=True, return_inverse=True)
-        n = np.bincount(same, np.repeat(batch.column(1).to_numpy(), sizes)[at + 1], len(keys))
+            short, runs = runs, _longer(runs, symbols)
+        at = np.flatnonzero((_places(sizes)[1:] >= length) & _passes(contexts.value, runs[:-1]))
+        _, first, n = np.unique(runs[at] * FACTOR + symbols[at + 1], return_index=True, return_counts=True)
         at = at[first]
         return {
-            "context": runs[length][at].view(np.int64),
-            "short": runs[max(length - 1, 0)][at].view(np.int64),
+            "context": runs[at].view(np.int64),
+            "short": short[at].view(np.int64),
             "next": symbols[at + 1].view(np.int64),
-            "n": n.astype(np.int64),
+            "n": n,
         }
 
     keys = ["context", "short", "next"]
@@ -107,11 +104,6 @@ def _followers(sequences: DataFrame, read: Reader, length: int, contexts) -> Dat
     )
 
 
-def symbol_counts(sequences: DataFrame, read: Reader) -> DataFrame:
-    """(next, n) for symbols that occur more than once."""
-    return _followers(sequences, read, 0, None).filter("next is not null").select("next", "n")
-
-
 def _run_hashes(level: DataFrame) -> DataFrame:
     """(run, n, value) from (context, next, n, value)."""
 
@@ -122,75 +114,68 @@ def _run_hashes(level: DataFrame) -> DataFrame:
     return map_batches(level.select("context", "next", "n", "value"), work, "run bigint, n bigint, value double")
 
 
+def _level(counted: DataFrame, shorter: DataFrame) -> DataFrame:
+    """Chances of the symbols after each context, and the run values of those contexts that are kept."""
+    totals = (
+        counted.groupBy("context")
+        .agg(
+            F.sum("n").alias("total"),
+            F.sum("kinds").alias("kinds"),
+            F.coalesce(F.sum(F.when(F.col("next").isNull(), F.col("n"))), F.lit(0)).alias("once"),
+        )
+        .filter(F.col("total") >= LEAST_COUNT)
+    )
+    runs = counted.drop("kinds").filter("next is not null").join(shorter, ["short", "next"]).join(totals, "context")
+    # Each occurrence is judged by the counts without it.
+    others = F.greatest(F.col("n") - 2, F.lit(0)) / F.col("expected") + F.col("kinds")
+    gain = F.sum(F.col("n") * F.log(others / (F.col("total") - 1)))
+    left = F.first("once") * F.log(F.first("kinds") / (F.first("total") - 1))
+    kept = runs.groupBy("context").agg((gain + left).alias("gain")).filter(F.col("gain") >= DIVERGENCE)
+    kept = kept.select("context", F.lit(True).alias("kept"))
+    rest = F.col("kinds") / F.col("total")
+    chance = (F.col("n") - 1) / F.col("total") + rest * F.col("expected")
+    return runs.join(kept, "context", "left").select(
+        "context",
+        "next",
+        "n",
+        "total",
+        F.when(F.col("kept"), F.log10(rest)).alias("rest"),
+        F.when(F.col("kept"), chance).otherwise(F.col("expected")).alias("chance"),
+        F.when(F.col("kept"), F.log10(chance / F.col("expected") / rest)).alias("value"),
+    )
+
+
 class SuffixTree:
-    """Values of the runs in ``sequences`` (items and their counts).
+    """Values of the runs in ``sequences`` (one column, which ``read`` turns into symbols).
 
-    ``chances`` holds (next, chance) for symbols without context. If most
-    different symbols are rare, ``often`` names in ``run`` those that occur
-    at least ``LEAST_COUNT`` times: no other can be a context.
+    ``chances`` holds (next, chance) for symbols without context, ``often`` in
+    ``run`` the symbols that occur at least ``LEAST_COUNT`` times: no other can
+    be a context. ``symbols`` is the number of symbols in all sequences.
     """
 
     def __init__(
-        self,
-        sequences: DataFrame,
-        read: Reader,
-        chances: DataFrame,
-        depth: int,
-        symbols: int,
-        often: DataFrame | None = None,
+        self, sequences: DataFrame, read: Reader, chances: DataFrame, often: DataFrame, depth: int, symbols: int
     ):
         context = sequences.sparkSession.sparkContext
-        self.read, self.depth = read, depth
+        self.depth = depth
         shorter = chances.select(F.lit(0).cast("bigint").alias("short"), "next", F.col("chance").alias("expected"))
-        parts, frequent = [], None if often is None else context.broadcast(_filter(often))
-        for length in range(1, depth + 1):
-            counted = saved(_followers(sequences, read, length, frequent), "suffix_tree")
-            if length == 1:
-                counted = counted.withColumn("short", F.lit(0).cast("bigint"))
-            totals = (
-                counted.groupBy("context")
-                .agg(
-                    F.sum("n").alias("total"),
-                    F.sum("kinds").alias("kinds"),
-                    F.coalesce(F.sum(F.when(F.col("next").isNull(), F.col("n"))), F.lit(0)).alias("once"),
-                )
-                .filter(F.col("total") >= LEAST_COUNT)
-            )
-            runs = counted.drop("kinds").filter("next is not null").join(shorter, ["short", "next"]).join(totals, "context")
-            # Each occurrence is judged by the counts without it.
-            others = F.greatest(F.col("n") - 2, F.lit(0)) / F.col("expected") + F.col("kinds")
-            gain = F.sum(F.col("n") * F.log(others / (F.col("total") - 1)))
-            left = F.first("once") * F.log(F.first("kinds") / (F.first("total") - 1))
-            kept = runs.groupBy("context").agg((gain + left).alias("gain")).filter(F.col("gain") >= DIVERGENCE)
-            kept = kept.select("context", F.lit(True).alias("kept"))
-            rest = F.col("kinds") / F.col("total")
-            chance = (F.col("n") - 1) / F.col("total") + rest * F.col("expected")
-            level = saved(
-                runs.join(kept, "context", "left").select(
-                    "context",
-                    "next",
-                    "n",
-                    "total",
-                    F.when(F.col("kept"), F.log10(rest)).alias("rest"),
-                    F.when(F.col("kept"), chance).otherwise(F.col("expected")).alias("chance"),
-                    F.when(F.col("kept"), F.log10(chance / F.col("expected") / rest)).alias("value"),
-                ),
-                "suffix_tree",
-            )
-            held = level.filter("value is not null")
-            parts.append(_run_hashes(held))
-            parts.append(
-                held.groupBy(F.col("context").alias("run")).agg(F.first("total").alias("n"), F.first("rest").alias("value"))
-            )
-            shorter = level.select(F.col("context").alias("short"), "next", F.col("chance").alias("expected"))
-            if length < depth:
-                longer = level.filter(F.col("n") >= LEAST_COUNT)
-                frequent = context.broadcast(_filter(_run_hashes(longer).select("run")))
-        values = reduce(DataFrame.unionByName, parts).groupBy("run").agg(F.max("n").alias("n"), F.sum("value").alias("value"))
-        values = saved(values, "suffix_tree")
-        often = F.col("n") * FREQUENT >= symbols
-        table = values.filter(often).sort("run").toArrow()
-        self.values = values.filter(~often).select("run", "value")
+        with ExitStack() as levels:
+            parts = []
+            for length in range(1, depth + 1):
+                followers = _followers(sequences, read, length, context.broadcast(_filter(often)))
+                with temporary(followers, "suffix_tree") as counted:
+                    level = levels.enter_context(temporary(_level(counted, shorter), "suffix_tree"))
+                held = level.filter("value is not null")
+                parts.append(_run_hashes(held))
+                rest = held.groupBy(F.col("context").alias("run"))
+                parts.append(rest.agg(F.first("total").alias("n"), F.first("rest").alias("value")))
+                shorter = level.select(F.col("context").alias("short"), "next", F.col("chance").alias("expected"))
+                often = _run_hashes(level.filter(F.col("n") >= LEAST_COUNT)).select("run")
+            values = reduce(DataFrame.unionByName, parts).groupBy("run")
+            values = saved(values.agg(F.max("n").alias("n"), F.sum("value").alias("value")), "suffix_tree")
+        frequent = F.col("n") * FREQUENT >= symbols
+        table = values.filter(frequent).toArrow()
+        self.values = values.filter(~frequent).select("run", "value")
         order = np.argsort(table["run"].to_numpy().view(np.uint64))
         self.looked_up = context.broadcast(
             (

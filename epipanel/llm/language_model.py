@@ -5,52 +5,59 @@ longest run of preceding words that the tree keeps; the shortest context, no
 word at all, is the word counts. These leave room for words that training
 lacks: as much as the words seen only once have, since each of them was
 unknown when it was met.
+
+Words are known by 64-bit hashes, made for all texts of a batch at once.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epipanel.llm.suffix_tree import LEAST_COUNT, ROWS, SuffixTree
-from epipanel.llm.text import map_batches, word_hashes, words
+from epipanel.llm.suffix_tree import LEAST_COUNT, ROWS, longer, passes, places, run_filter, run_values
+from epipanel.llm.text import map_batches, word_hashes
 from epipanel.session import saved
 
-# Words hold no line break, so this one marks the start of a text.
-START, END = b"\n", b""
+# Bytes that no UTF-8 text holds mark the start and the end of a text.
+START, END = b"\xfe", b"\xff"
+# A number for each byte: the same for both cases of A to Z, none for white space.
+BYTES = word_hashes([bytes([k]).lower() for k in range(256)])
+BYTES[[9, 10, 11, 12, 13, 32]] = 0
+SPELLING = np.uint64(0xC2B2AE3D27D4EB4F)
 # Longest context in words.
-DEPTH = 5
-# Words with at least one in this many tokens are looked up in each task (there
-# can be no more of them than this); the others are joined.
-FREQUENT_WORDS = 200_000
+DEPTH = 3
+# Runs with at least one in this many tokens are looked up in each task (their
+# number is bounded by this); the others are joined.
+FREQUENT = 500_000
 
 
 def read_texts(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     """Hashed words of all texts between a start mark and an end, and the length of each text."""
-    rows = [[START, *words(text), END] for text in texts]
-    return word_hashes([word for row in rows for word in row]), np.array([len(row) for row in rows])
+    marked = [b"%b %b %b " % (START, text or b"", END) for text in texts]
+    codes = BYTES[np.frombuffer(b"".join(marked), np.uint8)]
+    filled = codes != 0
+    starts = np.flatnonzero(filled & ~np.concatenate([[False], filled[:-1]]))
+    lengths = np.diff(starts, append=len(codes))
+    place = np.arange(len(codes)) - np.repeat(starts, lengths)
+    codes *= np.cumprod(np.full(lengths.max(initial=0), SPELLING))[place]
+    ends = np.cumsum([len(text) for text in marked])
+    hashes = np.add.reduceat(codes, starts)
+    # Unlike sums, these can't add up to the hash of another run of words.
+    hashes = (hashes ^ hashes >> np.uint64(32)) * SPELLING
+    return hashes, np.diff(np.searchsorted(starts, ends), prepend=0)
 
 
 def count_words(texts: DataFrame) -> DataFrame:
-    """(word, next, n) over all texts; ``next`` is the word's hash."""
+    """(run, n) for the words and ends of all texts."""
 
     def work(batch: pa.RecordBatch) -> dict[str, object]:
-        counts: Counter = Counter()
-        for text in batch.column(0):
-            counts.update(words(text.as_py()))
-        counts[END] += batch.num_rows
-        return {
-            "word": pa.array(counts.keys(), pa.binary()),
-            "next": word_hashes(list(counts)).view(np.int64),
-            "n": pa.array(counts.values(), pa.int64()),
-        }
+        symbols, sizes = read_texts(batch.column(0).to_pylist())
+        run, n = np.unique(symbols[places(sizes) > 0], return_counts=True)
+        return {"run": run.view(np.int64), "n": n}
 
-    counted = map_batches(texts, work, "word binary, next bigint, n bigint")
-    return counted.groupBy("word", "next").agg(F.sum("n").alias("n"))
+    return map_batches(texts, work, "run bigint, n bigint", ROWS).groupBy("run").agg(F.sum("n").alias("n"))
 
 
 def score_texts(docs: DataFrame, *, train: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -79,69 +86,80 @@ def score_texts(docs: DataFrame, *, train: Column, id_col: str = "doc_id", text_
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)
     ).first()
     base_total, total = n_tokens + n_distinct + 1, n_tokens + n_once + 1
-    chances = counts.filter("n > 1").select("next", (F.col("n") / total).alias("chance"))
-    begin = counts.sparkSession.createDataFrame([(int(word_hashes([START]).view(np.int64)[0]),)], "run bigint")
-    often = counts.filter(F.col("n") >= LEAST_COUNT).select(F.col("next").alias("run")).unionByName(begin)
-    tree = SuffixTree(learnt, read_texts, chances, often, DEPTH, n_tokens)
-    in_context = tree.scorer()
-    frequent = counts.filter(F.col("n") * FREQUENT_WORDS >= n_tokens).toArrow()
+    chances = counts.filter("n > 1").select(F.col("run").alias("next"), (F.col("n") / total).alias("chance"))
+    begin = counts.sparkSession.createDataFrame([(int(read_texts([b""])[0].view(np.int64)[0]),)], "run bigint")
+    often = counts.filter(F.col("n") >= LEAST_COUNT).select("run").unionByName(begin)
+    in_context = run_values(learnt, read_texts, chances, often, DEPTH, n_tokens)
+    alone = counts.select(
+        "run",
+        "n",
+        F.log10(F.col("n") / total).alias("value"),
+        F.lit(1).alias("known"),
+        F.log10((F.col("n") + 1) / base_total).alias("base"),
+    )
+    sums = {"known": "bigint", "base": "double", "value": "double"}
+    values = (
+        alone.unionByName(in_context, allowMissingColumns=True)
+        .groupBy("run")
+        .agg(F.max("n").alias("n"), *(F.coalesce(F.sum(c), F.lit(0)).cast(kind).alias(c) for c, kind in sums.items()))
+    )
+    values = saved(values, "language_model")
+    frequent = F.col("n") * FREQUENT >= n_tokens
+    found, joined = values.filter(frequent).toArrow(), values.filter(~frequent)
+    keys = found["run"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
     table = counts.sparkSession.sparkContext.broadcast(
-        dict(zip(frequent["word"].to_pylist(), frequent["n"].to_pylist()))
+        (
+            keys[order],
+            [found[c].to_numpy()[order] for c in sums],
+            run_filter(values.select("run")),
+            run_filter(joined.select("run")),
+        )
     )
 
     def look_up(batch: pa.RecordBatch) -> dict[str, object]:
-        texts = batch.column(2).to_pylist()
-        sizes, known, base, score, rare = [], [], [], [], []
-        for text in texts:
-            tokens = [*words(text), END]
-            n = np.array([table.value.get(token, 0) for token in tokens], np.float64)
-            found = n[n > 0]
-            sizes.append(len(tokens))
-            known.append(len(found))
-            base.append(np.log10((found + 1) / base_total).sum())
-            score.append(np.log10(found / total).sum())
-            rare.append([tokens[k] for k in np.flatnonzero(n == 0)])
-        more, runs = in_context(*read_texts(texts))
+        keys, columns, held, rare = table.value
+        symbols, sizes = read_texts(batch.column(2).to_pylist())
+        place, owner = places(sizes), np.repeat(np.arange(len(sizes)), sizes)
+        added, runs, others = np.zeros((len(columns), len(sizes))), symbols, []
+        for length in range(1, DEPTH + 2):
+            at = np.flatnonzero((place >= length - 1) & passes(held, runs))
+            run, own = runs[at], owner[at]
+            where = np.minimum(np.searchsorted(keys, run), max(len(keys) - 1, 0))
+            known = keys[where] == run if len(keys) else np.zeros(len(run), bool)
+            for sums, column in zip(added, columns):
+                sums += np.bincount(own[known], column[where[known]], len(sizes))
+            other = ~known & passes(rare, run)
+            others.append((own[other], run[other]))
+            runs = longer(runs, symbols)
+        own, run = (np.concatenate(x) for x in zip(*others))
+        ends = np.cumsum(np.bincount(own, minlength=len(sizes)), dtype=np.int32)
+        rest = run[np.argsort(own, kind="stable")].view(np.int64)
         return {
             "row": batch.column(0),
             "id": batch.column(1),
-            "n_tokens": pa.array(sizes, pa.int64()),
-            "known": pa.array(known, pa.int64()),
-            "base": base,
-            "score": score + more,
-            "rare": pa.array(rare, pa.list_(pa.binary())),
-            "runs": runs,
+            "n_tokens": sizes - 1,
+            "known": added[0].astype(np.int64),
+            "base": added[1],
+            "value": added[2],
+            "runs": pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), rest),
         }
 
-    kinds = (
-        f"row bigint, id {dict(rows.dtypes)['id']}, n_tokens bigint, known bigint, "
-        "base double, score double, rare array<binary>, runs array<bigint>"
-    )
-    partial = saved(map_batches(rows, look_up, kinds, ROWS), "language_model")
-    others = (
-        partial.select("row", F.explode("rare").alias("word"))
-        .join(counts, "word")
+    kinds = f"row bigint, id {dict(rows.dtypes)['id']}, n_tokens bigint, known bigint, base double, value double"
+    partial = saved(map_batches(rows, look_up, f"{kinds}, runs array<bigint>", ROWS), "language_model")
+    more = (
+        partial.select("row", F.explode("runs").alias("run"))
+        .join(joined.drop("n"), "run")
         .groupBy("row")
-        .agg(
-            F.count("*").alias("more_known"),
-            F.sum(F.log10((F.col("n") + 1) / base_total)).alias("more_base"),
-            F.sum(F.log10(F.col("n") / total)).alias("more_score"),
-        )
+        .agg(*(F.sum(c).alias(f"more_{c}") for c in sums))
     )
-    or_none = lambda column: F.coalesce(column, F.lit(0))
-    n_known = F.col("known") + or_none("more_known")
-    n_unknown = F.col("n_tokens") - n_known
-    unknown_base, unknown = F.log10(F.lit(1 / base_total)), F.log10(F.lit((n_once + 1) / total))
-    return (
-        partial.drop("rare", "runs")
-        .join(others, "row", "left")
-        .join(tree.joined(partial, "row", "runs"), "row", "left")
-        .select(
-            F.col("id").alias(id_col),
-            "n_tokens",
-            n_known.alias("n_known"),
-            F.lit(n_tokens).cast("bigint").alias("train_tokens"),
-            (F.col("base") + or_none("more_base") + n_unknown * unknown_base).alias("base_score"),
-            (F.col("score") + or_none("more_score") + n_unknown * unknown + or_none("more")).alias("score"),
-        )
+    known, base, value = (F.col(c) + F.coalesce(f"more_{c}", F.lit(0)) for c in sums)
+    unknown = F.col("n_tokens") - known
+    return partial.join(more, "row", "left").select(
+        F.col("id").alias(id_col),
+        "n_tokens",
+        known.alias("n_known"),
+        F.lit(n_tokens).cast("bigint").alias("train_tokens"),
+        (base + unknown * F.log10(F.lit(1 / base_total))).alias("base_score"),
+        (value + unknown * F.log10(F.lit((n_once + 1) / total))).alias("score"),
     )

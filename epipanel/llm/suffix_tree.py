@@ -6,7 +6,7 @@ and if it foretells symbols better than the shorter one, each occurrence being
 judged by the others.
 
 A sequence's log chance is that of its symbols without context plus a value for
-each run of symbols in it that the tree holds. Runs are known by 64-bit hashes,
+each run of symbols in it that the tree holds. Symbols and runs are 64-bit hashes,
 so that scoring is one join of a sequence's runs with the table of values.
 """
 
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.llm.text import map_batches
-from epipanel.session import saved, temporary
+from epipanel.session import saved, ship_package, temporary
 
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 LEAST_COUNT = 10
@@ -30,9 +30,8 @@ LEAST_COUNT = 10
 DIVERGENCE = 8.0
 # Rows that are turned into symbols at a time.
 ROWS = 1000
-# Runs with at least one in this many symbols are looked up in each task (their
-# number is bounded by this); the others are joined.
-FREQUENT = 200_000
+# Symbols whose runs are counted together in one task's memory.
+GROUP = 2_000_000
 FILTER_BITS = 26
 
 # Symbols of all sequences in a row, and the length of each sequence. The first
@@ -40,12 +39,12 @@ FILTER_BITS = 26
 Reader = Callable[[list], tuple[np.ndarray, np.ndarray]]
 
 
-def _places(sizes: np.ndarray) -> np.ndarray:
+def places(sizes: np.ndarray) -> np.ndarray:
     """Place of each symbol within its sequence."""
     return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
-def _longer(runs: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+def longer(runs: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     """Hashes of the runs ending at each symbol, from those one symbol shorter."""
     return np.concatenate([symbols[:1], runs[:-1] * FACTOR + symbols[1:]])
 
@@ -54,7 +53,7 @@ def _slots(runs: np.ndarray) -> np.ndarray:
     return (runs * FACTOR) >> np.uint64(64 - FILTER_BITS)
 
 
-def _filter(runs: DataFrame) -> np.ndarray:
+def run_filter(runs: DataFrame) -> np.ndarray:
     """Bits that are set for every hash in ``runs`` and, by chance, for some others."""
 
     def slots(batch: pa.RecordBatch) -> dict[str, object]:
@@ -68,40 +67,57 @@ def _filter(runs: DataFrame) -> np.ndarray:
     return bits.view(np.uint64)
 
 
-def _passes(bits: np.ndarray, runs: np.ndarray) -> np.ndarray:
+def passes(bits: np.ndarray, runs: np.ndarray) -> np.ndarray:
     slots = _slots(runs)
     return (bits[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def _followers(sequences: DataFrame, read: Reader, length: int, contexts) -> DataFrame:
+def _followers(sequences: DataFrame, read: Reader, length: int, contexts, symbols: int) -> DataFrame:
     """(context, short, next, n, kinds) for those of the ``contexts`` that have ``length`` symbols.
 
-    Symbols that follow a context only once are summed up in a row without ``next``.
+    Symbols that follow a context only once are summed up in rows without
+    ``next``. Most runs are such, so they are dealt to groups by their hash in
+    packed form and counted there; all copies of a run meet in one group.
     """
+    groups = symbols // GROUP + 8
 
-    def work(batch: pa.RecordBatch) -> dict[str, object]:
+    def deal(batch: pa.RecordBatch) -> dict[str, object]:
         symbols, sizes = read(batch.column(0).to_pylist())
         short, runs = np.zeros(len(symbols), np.uint64), symbols
         for _ in range(length - 1):
-            short, runs = runs, _longer(runs, symbols)
-        at = np.flatnonzero((_places(sizes)[1:] >= length) & _passes(contexts.value, runs[:-1]))
-        _, first, n = np.unique(runs[at] * FACTOR + symbols[at + 1], return_index=True, return_counts=True)
-        at = at[first]
+            short, runs = runs, longer(runs, symbols)
+        at = np.flatnonzero((places(sizes)[1:] >= length) & passes(contexts.value, runs[:-1]))
+        keys, first, n = np.unique(runs[at] * FACTOR + symbols[at + 1], return_index=True, return_counts=True)
+        at, group = at[first], (keys * FACTOR >> np.uint64(32)) % np.uint64(groups)
+        order = np.argsort(group, kind="stable")
+        packed = np.stack([runs[at], short[at], symbols[at + 1], n.astype(np.uint64)])[:, order]
+        own, starts = np.unique(group[order], return_index=True)
         return {
-            "context": runs[at].view(np.int64),
-            "short": short[at].view(np.int64),
-            "next": symbols[at + 1].view(np.int64),
-            "n": n,
+            "group": own.view(np.int64),
+            "runs": pa.array([part.tobytes() for part in np.split(packed, starts[1:], axis=1)][: len(own)], pa.binary()),
         }
 
-    keys = ["context", "short", "next"]
-    return (
-        map_batches(sequences, work, "context bigint, short bigint, next bigint, n bigint", ROWS)
-        .groupBy(*keys)
-        .agg(F.sum("n").alias("n"))
-        .groupBy("context", "short", F.when(F.col("n") > 1, F.col("next")).alias("next"))
-        .agg(F.sum("n").alias("n"), F.count("*").alias("kinds"))
-    )
+    def count(table: pa.Table) -> pa.Table:
+        parts = [np.frombuffer(part.as_buffer(), np.uint64).reshape(4, -1) for part in table["runs"]]
+        context, short, following, n = np.concatenate(parts, axis=1)
+        _, first, same = np.unique(context * FACTOR + following, return_index=True, return_inverse=True)
+        n = np.bincount(same, n).astype(np.int64)
+        once, more = first[n == 1], first[n > 1]
+        _, single, kinds = np.unique(context[once], return_index=True, return_counts=True)
+        at = np.concatenate([more, once[single]])
+        return pa.table(
+            {
+                "context": context[at].view(np.int64),
+                "short": short[at].view(np.int64),
+                "next": pa.array(following[at].view(np.int64), mask=np.arange(len(at)) >= len(more)),
+                "n": np.concatenate([n[n > 1], kinds]),
+                "kinds": np.concatenate([np.ones(len(more), np.int64), kinds]),
+            }
+        )
+
+    ship_package()
+    dealt = map_batches(sequences, deal, "group bigint, runs binary", ROWS)
+    return dealt.groupBy("group").applyInArrow(count, "context bigint, short bigint, next bigint, n bigint, kinds bigint")
 
 
 def _run_hashes(level: DataFrame) -> DataFrame:
@@ -145,76 +161,28 @@ def _level(counted: DataFrame, shorter: DataFrame) -> DataFrame:
     )
 
 
-class SuffixTree:
-    """Values of the runs in ``sequences`` (one column, which ``read`` turns into symbols).
+def run_values(
+    sequences: DataFrame, read: Reader, chances: DataFrame, often: DataFrame, depth: int, symbols: int
+) -> DataFrame:
+    """(run, n, value) of a tree with contexts of up to ``depth`` symbols.
 
-    ``chances`` holds (next, chance) for symbols without context, ``often`` in
-    ``run`` the symbols that occur at least ``LEAST_COUNT`` times: no other can
-    be a context. ``symbols`` is the number of symbols in all sequences.
+    ``sequences`` has one column, which ``read`` turns into symbols, ``symbols``
+    of them in all. ``chances`` holds (next, chance) for symbols without context,
+    ``often`` in ``run`` the symbols that occur at least ``LEAST_COUNT`` times:
+    no other can be a context. A run may come in several rows, whose values add up.
     """
-
-    def __init__(
-        self, sequences: DataFrame, read: Reader, chances: DataFrame, often: DataFrame, depth: int, symbols: int
-    ):
-        context = sequences.sparkSession.sparkContext
-        self.depth = depth
-        shorter = chances.select(F.lit(0).cast("bigint").alias("short"), "next", F.col("chance").alias("expected"))
-        with ExitStack() as levels:
-            parts = []
-            for length in range(1, depth + 1):
-                followers = _followers(sequences, read, length, context.broadcast(_filter(often)))
-                with temporary(followers, "suffix_tree") as counted:
-                    level = levels.enter_context(temporary(_level(counted, shorter), "suffix_tree"))
-                held = level.filter("value is not null")
-                parts.append(_run_hashes(held))
-                rest = held.groupBy(F.col("context").alias("run"))
-                parts.append(rest.agg(F.first("total").alias("n"), F.first("rest").alias("value")))
-                shorter = level.select(F.col("context").alias("short"), "next", F.col("chance").alias("expected"))
-                often = _run_hashes(level.filter(F.col("n") >= LEAST_COUNT)).select("run")
-            values = reduce(DataFrame.unionByName, parts).groupBy("run")
-            values = saved(values.agg(F.max("n").alias("n"), F.sum("value").alias("value")), "suffix_tree")
-        frequent = F.col("n") * FREQUENT >= symbols
-        table = values.filter(frequent).toArrow()
-        self.values = values.filter(~frequent).select("run", "value")
-        order = np.argsort(table["run"].to_numpy().view(np.uint64))
-        self.looked_up = context.broadcast(
-            (
-                table["run"].to_numpy().view(np.uint64)[order],
-                table["value"].to_numpy()[order],
-                _filter(values.select("run")),
-                _filter(self.values.select("run")),
-            )
-        )
-
-    def scorer(self) -> Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, pa.Array]]:
-        """Function from symbols and sizes to each sequence's sum of frequent values and its other runs."""
-        looked_up, depth = self.looked_up, self.depth
-
-        def score(symbols: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-            keys, values, held, rare = looked_up.value
-            places, owner = _places(sizes), np.repeat(np.arange(len(sizes)), sizes)
-            sums, runs, rest = np.zeros(len(sizes)), symbols, []
-            for length in range(1, depth + 2):
-                at = np.flatnonzero((places >= length - 1) & _passes(held, runs))
-                found, own = runs[at], owner[at]
-                where = np.minimum(np.searchsorted(keys, found), max(len(keys) - 1, 0))
-                known = keys[where] == found if len(keys) else np.zeros(len(found), bool)
-                sums += np.bincount(own[known], values[where[known]], len(sizes))
-                other = ~known & _passes(rare, found)
-                rest.append((own[other], found[other]))
-                runs = _longer(runs, symbols)
-            own, found = (np.concatenate(x) for x in zip(*rest))
-            order = np.argsort(own, kind="stable")
-            ends = np.concatenate([[0], np.cumsum(np.bincount(own, minlength=len(sizes)))]).astype(np.int32)
-            return sums, pa.ListArray.from_arrays(pa.array(ends), pa.array(found[order].view(np.int64)))
-
-        return score
-
-    def joined(self, rows: DataFrame, key: str, runs: str) -> DataFrame:
-        """(key, more): the sum over the runs that are not looked up."""
-        return (
-            rows.select(key, F.explode(runs).alias("run"))
-            .join(self.values, "run")
-            .groupBy(key)
-            .agg(F.sum("value").alias("more"))
-        )
+    context = sequences.sparkSession.sparkContext
+    shorter = chances.select(F.lit(0).cast("bigint").alias("short"), "next", F.col("chance").alias("expected"))
+    with ExitStack() as levels:
+        parts = []
+        for length in range(1, depth + 1):
+            followers = _followers(sequences, read, length, context.broadcast(run_filter(often)), symbols)
+            with temporary(followers, "suffix_tree") as counted:
+                level = levels.enter_context(temporary(_level(counted, shorter), "suffix_tree"))
+            held = level.filter("value is not null")
+            parts.append(_run_hashes(held))
+            rest = held.groupBy(F.col("context").alias("run"))
+            parts.append(rest.agg(F.first("total").alias("n"), F.first("rest").alias("value")))
+            shorter = level.select(F.col("context").alias("short"), "next", F.col("chance").alias("expected"))
+            often = _run_hashes(level.filter(F.col("n") >= LEAST_COUNT)).select("run")
+        return saved(reduce(DataFrame.unionByName, parts), "suffix_tree")

@@ -1,3 +1,4 @@
+import functools
 import math
 import os
 import random
@@ -8,9 +9,10 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from epipanel.llm.language_model import score_texts
+from epipanel.llm.language_model import DEPTH, score_texts
 from epipanel.llm.packing import TOKENIZER_FILE, pack_sequences
 from epipanel.llm.sharding import balanced_shards
+from epipanel.llm.suffix_tree import DIVERGENCE, LEAST_COUNT
 from epipanel.llm.vector_search import top_k
 
 # Made-up texts: odd rows first.
@@ -65,6 +67,52 @@ def test_word_order_counts_and_contexts_are_kept_at_any_corpus_size(spark):
     assert got[100] > got[115] + 3
 
 
+def test_scores_equal_those_of_a_tree_built_by_hand(spark):
+    # Made-up texts in which most words repeat the one three before, and each has a word of its own.
+    rng = random.Random(11)
+    texts = []
+    for _ in range(120):
+        text = rng.choices("abcd", k=3)
+        for _ in range(60):
+            text.append(text[-3] if rng.random() < 0.8 else rng.choice("abcd"))
+        texts.append(" ".join([*text, f"once{rng.random()}"]))
+    docs = spark.createDataFrame(list(enumerate([*texts, None])), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in score_texts(docs, train=F.col("doc_id") % 4 > 0).collect()}
+
+    rows = {i: ["<s>", *(t or "").split(), "</s>"] for i, t in enumerate([*texts, None])}
+    learnt = [row for i, row in rows.items() if i % 4]
+    alone = Counter(w for row in learnt for w in row[1:])
+    once = sum(n == 1 for n in alone.values())
+    total = sum(alone.values()) + once + 1
+    after = {}
+    for row in learnt:
+        for at in range(1, len(row)):
+            for length in range(1, min(DEPTH, at) + 1):
+                after.setdefault(tuple(row[at - length : at]), Counter())[row[at]] += 1
+
+    def chance(context, word):
+        if not context:
+            return alone.get(word, once + 1) / total
+        shorter, seen = chance(context[1:], word), after.get(context, {})
+        if not kept(context):
+            return shorter
+        n = sum(seen.values())
+        return (max(seen[word] - 1, 0) + len(seen) * shorter) / n
+
+    @functools.cache
+    def kept(context):
+        seen = after.get(context, {})
+        if (n := sum(seen.values())) < LEAST_COUNT or max(seen.values()) < 2:
+            return False
+        ratio = lambda word: (max(seen[word] - 2, 0) / chance(context[1:], word) + len(seen)) / (n - 1)
+        return sum(k * math.log(ratio(word)) for word, k in seen.items()) >= DIVERGENCE
+
+    assert sum(map(kept, after)) > 20 and any(kept(c) for c in after if len(c) == DEPTH)
+    for i, row in rows.items():
+        own = sum(math.log10(chance(tuple(row[max(at - DEPTH, 0) : at]), row[at])) for at in range(1, len(row)))
+        assert math.isclose(got[i], own, rel_tol=1e-9)
+
+
 def test_sequences_hold_every_token_once(spark):
     texts = made_texts(2, 60)
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, ids int")

@@ -11,6 +11,8 @@ Words are known by 64-bit hashes, made for all texts of a batch at once.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from epipanel.llm.suffix_tree import LEAST_COUNT, ROWS, longer, passes, places, run_filter, run_values
 from epipanel.llm.text import map_batches, word_hashes
-from epipanel.session import saved
+from epipanel.session import saved, temporary
 
 # Bytes that no UTF-8 text holds mark the start and the end of a text.
 START, END = b"\xfe", b"\xff"
@@ -30,7 +32,7 @@ SPELLING = np.uint64(0xC2B2AE3D27D4EB4F)
 DEPTH = 3
 # Runs with at least one in this many tokens are looked up in each task (their
 # number is bounded by this); the others are joined.
-FREQUENT = 500_000
+FREQUENT = 1_000_000
 
 
 def read_texts(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -81,34 +83,32 @@ def score_texts(docs: DataFrame, *, train: Column, id_col: str = "doc_id", text_
         F.coalesce(train, F.lit(False)).alias("train"),
     )
     learnt = rows.filter("train").select("text")
-    counts = saved(count_words(learnt), "language_model")
-    n_tokens, n_distinct, n_once = counts.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)
-    ).first()
-    base_total, total = n_tokens + n_distinct + 1, n_tokens + n_once + 1
-    chances = counts.filter("n > 1").select(F.col("run").alias("next"), (F.col("n") / total).alias("chance"))
-    begin = counts.sparkSession.createDataFrame([(int(read_texts([b""])[0].view(np.int64)[0]),)], "run bigint")
-    often = counts.filter(F.col("n") >= LEAST_COUNT).select("run").unionByName(begin)
-    in_context = run_values(learnt, read_texts, chances, often, DEPTH, n_tokens)
-    alone = counts.select(
-        "run",
-        "n",
-        F.log10(F.col("n") / total).alias("value"),
-        F.lit(1).alias("known"),
-        F.log10((F.col("n") + 1) / base_total).alias("base"),
-    )
     sums = {"known": "bigint", "base": "double", "value": "double"}
-    values = (
-        alone.unionByName(in_context, allowMissingColumns=True)
-        .groupBy("run")
-        .agg(F.max("n").alias("n"), *(F.coalesce(F.sum(c), F.lit(0)).cast(kind).alias(c) for c, kind in sums.items()))
-    )
-    values = saved(values, "language_model")
+    with ExitStack() as tables:
+        counts = tables.enter_context(temporary(count_words(learnt), "language_model"))
+        n_tokens, n_distinct, n_once = counts.agg(
+            F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)
+        ).first()
+        base_total, total = n_tokens + n_distinct + 1, n_tokens + n_once + 1
+        chances = counts.filter("n > 1").select(F.col("run").alias("next"), (F.col("n") / total).alias("chance"))
+        begin = docs.sparkSession.createDataFrame([(int(read_texts([b""])[0].view(np.int64)[0]),)], "run bigint")
+        often = counts.filter(F.col("n") >= LEAST_COUNT).select("run").unionByName(begin)
+        in_context = run_values(tables, learnt, read_texts, chances, often, DEPTH, n_tokens)
+        alone = counts.select(
+            "run",
+            "n",
+            F.log10(F.col("n") / total).alias("value"),
+            F.lit(1).alias("known"),
+            F.log10((F.col("n") + 1) / base_total).alias("base"),
+        )
+        totals = (F.coalesce(F.sum(c), F.lit(0)).cast(kind).alias(c) for c, kind in sums.items())
+        values = alone.unionByName(in_context, allowMissingColumns=True).groupBy("run")
+        values = saved(values.agg(F.max("n").alias("n"), *totals), "language_model")
     frequent = F.col("n") * FREQUENT >= n_tokens
     found, joined = values.filter(frequent).toArrow(), values.filter(~frequent)
     keys = found["run"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    table = counts.sparkSession.sparkContext.broadcast(
+    table = docs.sparkSession.sparkContext.broadcast(
         (
             keys[order],
             [found[c].to_numpy()[order] for c in sums],

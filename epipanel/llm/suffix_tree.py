@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.llm.text import map_batches
-from epipanel.session import saved, ship_package, temporary
+from epipanel.session import ship_package, temporary
 
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 LEAST_COUNT = 10
@@ -31,7 +31,7 @@ DIVERGENCE = 8.0
 # Rows that are turned into symbols at a time.
 ROWS = 1000
 # Symbols whose runs are counted together in one task's memory.
-GROUP = 2_000_000
+GROUP = 1_000_000
 FILTER_BITS = 26
 
 # Symbols of all sequences in a row, and the length of each sequence. The first
@@ -61,7 +61,8 @@ def run_filter(runs: DataFrame) -> np.ndarray:
 
     one = F.expr("shiftleft(1L, cast(slot % 64 as int))")
     found = map_batches(runs, slots, "slot bigint").groupBy(F.expr("slot div 64").alias("at")).agg(F.bit_or(one).alias("bits"))
-    table = found.toArrow()
+    with temporary(found, "run_filter") as found:
+        table = found.toArrow()
     bits = np.zeros(2**FILTER_BITS // 64, np.int64)
     bits[table["at"].to_numpy()] = table["bits"].to_numpy()
     return bits.view(np.uint64)
@@ -162,7 +163,13 @@ def _level(counted: DataFrame, shorter: DataFrame) -> DataFrame:
 
 
 def run_values(
-    sequences: DataFrame, read: Reader, chances: DataFrame, often: DataFrame, depth: int, symbols: int
+    tables: ExitStack,
+    sequences: DataFrame,
+    read: Reader,
+    chances: DataFrame,
+    often: DataFrame,
+    depth: int,
+    symbols: int,
 ) -> DataFrame:
     """(run, n, value) of a tree with contexts of up to ``depth`` symbols.
 
@@ -170,19 +177,19 @@ def run_values(
     of them in all. ``chances`` holds (next, chance) for symbols without context,
     ``often`` in ``run`` the symbols that occur at least ``LEAST_COUNT`` times:
     no other can be a context. A run may come in several rows, whose values add up.
+    The result can be read until ``tables`` closes.
     """
     context = sequences.sparkSession.sparkContext
     shorter = chances.select(F.lit(0).cast("bigint").alias("short"), "next", F.col("chance").alias("expected"))
-    with ExitStack() as levels:
-        parts = []
-        for length in range(1, depth + 1):
-            followers = _followers(sequences, read, length, context.broadcast(run_filter(often)), symbols)
-            with temporary(followers, "suffix_tree") as counted:
-                level = levels.enter_context(temporary(_level(counted, shorter), "suffix_tree"))
-            held = level.filter("value is not null")
-            parts.append(_run_hashes(held))
-            rest = held.groupBy(F.col("context").alias("run"))
-            parts.append(rest.agg(F.first("total").alias("n"), F.first("rest").alias("value")))
-            shorter = level.select(F.col("context").alias("short"), "next", F.col("chance").alias("expected"))
-            often = _run_hashes(level.filter(F.col("n") >= LEAST_COUNT)).select("run")
-        return saved(reduce(DataFrame.unionByName, parts), "suffix_tree")
+    parts = []
+    for length in range(1, depth + 1):
+        followers = _followers(sequences, read, length, context.broadcast(run_filter(often)), symbols)
+        with temporary(followers, "suffix_tree") as counted:
+            level = tables.enter_context(temporary(_level(counted, shorter), "suffix_tree"))
+        held = level.filter("value is not null")
+        parts.append(_run_hashes(held))
+        rest = held.groupBy(F.col("context").alias("run"))
+        parts.append(rest.agg(F.first("total").alias("n"), F.first("rest").alias("value")))
+        shorter = level.select(F.col("context").alias("short"), "next", F.col("chance").alias("expected"))
+        often = _run_hashes(level.filter(F.col("n") >= LEAST_COUNT)).select("run")
+    return reduce(DataFrame.unionByName, parts)

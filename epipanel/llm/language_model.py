@@ -28,6 +28,8 @@ START, END = b"\xfe", b"\xff"
 BYTES = word_hashes([bytes([k]).lower() for k in range(256)])
 BYTES[[9, 10, 11, 12, 13, 32]] = 0
 SPELLING = np.uint64(0xC2B2AE3D27D4EB4F)
+# Texts that are hashed at once.
+TOGETHER = 50
 # Longest context in words.
 DEPTH = 3
 # Runs with at least one in this many tokens are looked up in each task (their
@@ -37,6 +39,12 @@ FREQUENT = 1_000_000
 
 def read_texts(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     """Hashed words of all texts between a start mark and an end, and the length of each text."""
+    # Small arrays are made in memory that the last ones left.
+    parts = [_read(texts[start : start + TOGETHER]) for start in range(0, len(texts), TOGETHER)]
+    return tuple(map(np.concatenate, zip(*parts)))
+
+
+def _read(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     marked = [b"%b %b %b " % (START, text or b"", END) for text in texts]
     codes = BYTES[np.frombuffer(b"".join(marked), np.uint8)]
     filled = codes != 0

@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from epipanel.llm import vector_search
 from epipanel.llm.language_model import DEPTH, score_texts
 from epipanel.llm.packing import TOKENIZER_FILE, pack_sequences
 from epipanel.llm.sharding import balanced_shards
@@ -159,3 +160,19 @@ def test_best_products_equal_those_of_comparing_every_pair(spark):
         assert own == [(k + 1, *w) for k, w in enumerate(wanted)]
     assert len(got) == 22 * 5
     assert top_k(df.limit(0), df, 5).count() == 0
+
+
+def test_best_products_are_found_across_blocks_and_slices(spark, monkeypatch):
+    for name, size in {"BLOCK": 40, "QUERY_BLOCK": 8, "SLICE": 7, "QUERY_SLICE": 3}.items():
+        monkeypatch.setattr(vector_search, name, size)
+    rng = random.Random(6)
+    for largest in (90, 2**20):
+        vectors = np.array([[rng.randint(-largest, largest) for _ in range(6)] for _ in range(150)] * 2)
+        df = spark.createDataFrame(list(enumerate(vectors.tolist())), "id long, weights array<long>")
+        got = {(r.query_id, r.rank): (r.id, r.score) for r in top_k(df.filter("id % 10 = 0"), df, 5).collect()}
+        wanted = {}
+        for query in range(0, 300, 10):
+            scores = (vectors @ vectors[query]).tolist()
+            best = sorted((-score, i) for i, score in enumerate(scores) if i != query)[:5]
+            wanted |= {(query, rank): (i, -score) for rank, (score, i) in enumerate(best, 1)}
+        assert got == wanted

@@ -1,35 +1,33 @@
 """National daily maternal outcome table kept current while case versions stream in.
 
-Each version row gets its cohort fields in Spark (the same rule as the batch
-cohort). A stateful operator keyed by ``case_id`` keeps the case's current
-version in the checkpointed state store; when a newer version arrives it
-emits a retraction of the old version's contribution and the new one's, so
-a case can move between days or in and out of the cohort. ``foreachBatch``
-adds the batch's contributions to the last committed version of the daily
-table and writes the next version.
+Each version row gets its cohort fields (the same rule as the batch cohort). A
+stored table holds the current version of every case, in buckets by case. A
+micro-batch rewrites the buckets it touches; what their cases counted before is
+taken off the daily table and what they count now is added, so a case can move
+between days or in and out of the cohort. Both tables are versioned by batch id,
+so a batch that is run again changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from epipanel.operators.outcomes import MEASURES, RATES, with_rates
+from epipanel.operators.outcomes import MEASURES, RATES, outcome_counts, with_rates
 from epipanel.plans.cases import with_cohort_fields
-from epipanel.session import ship_package, shared_root
+from epipanel.session import shared_root
 from epipanel.sources.schemas import CASE_NOTES
-from epipanel.streaming.tables import SnapshotTable
+from epipanel.streaming.case_versions import merge_case_batch
+from epipanel.streaming.tables import BucketedTable, SnapshotTable
 
 KEYS = ["onset", "epi_week"]
 
-VERSION_FIELDS = T.StructType(
+# What the daily table needs of a case's current version.
+CURRENT = T.StructType(
     [
-        T.StructField("updated_us", T.LongType()),
+        T.StructField("case_id", T.LongType()),
+        T.StructField("updated_at", T.TimestampType()),
         T.StructField("extract_year", T.IntegerType()),
         T.StructField("in_cohort", T.BooleanType()),
         T.StructField("onset", T.DateType()),
@@ -39,111 +37,47 @@ VERSION_FIELDS = T.StructType(
     ]
 )
 
-CONTRIBUTION = T.StructType(
+DAILY = T.StructType(
     [
         T.StructField("onset", T.DateType()),
         T.StructField("epi_week", T.IntegerType()),
         *[T.StructField(m, T.LongType()) for m in MEASURES],
+        *[T.StructField(r, T.DoubleType()) for r in RATES],
     ]
 )
 
-DAILY = T.StructType([*CONTRIBUTION.fields, *[T.StructField(r, T.DoubleType()) for r in RATES]])
-
-
-def _known(x) -> bool:
-    return x is not None and x == x  # NaN is the only value unequal to itself
-
-
-def _contribution(v: tuple, sign: int) -> tuple:
-    """One signed row of CONTRIBUTION for version ``v`` (a tuple in VERSION_FIELDS order)."""
-    _, _, _, onset, epi_week, icu, outcome = v
-    return (
-        onset,
-        epi_week,
-        sign,
-        sign if _known(icu) and icu == 1 else 0,
-        sign if not _known(icu) or icu == 9 else 0,
-        sign if _known(outcome) and outcome in (2, 3) else 0,
-        sign if not _known(outcome) or outcome == 9 else 0,
-    )
-
 
-def _state_value(v: tuple) -> tuple:
-    """``v`` with NaN as None and whole numbers as ints, as the state schema stores them."""
-    out = []
-    for field, x in zip(VERSION_FIELDS.fields, v):
-        if not _known(x):
-            out.append(None)
-        elif isinstance(field.dataType, (T.IntegerType, T.LongType)):
-            out.append(int(x))
-        elif isinstance(field.dataType, T.BooleanType):
-            out.append(bool(x))
-        else:
-            out.append(x)
-    return tuple(out)
+def _counted(cases: DataFrame, sign: int) -> DataFrame:
+    """Signed daily counts of the cohort's cases."""
+    counts = outcome_counts(cases.where("in_cohort"), KEYS)
+    return counts.select(*KEYS, *[(sign * F.col(m)).alias(m) for m in MEASURES])
 
 
-def _version_changes(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Keep the greatest (updated_us, extract_year) version of one case; emit the count changes."""
-    fields = VERSION_FIELDS.fieldNames()
-    current = tuple(state.get) if state.exists else None
-    best = current
-    for pdf in batches:
-        # Plain column lists: a case has a handful of rows, so pandas row access would dominate.
-        for row in zip(*(pdf[f].tolist() for f in fields)):
-            if best is None or (row[0], row[1]) > (best[0], best[1]):
-                best = row
-    if best is current:
-        return
-    out = []
-    if current is not None and current[2]:
-        out.append(_contribution(current, -1))
-    if best[2]:
-        out.append(_contribution(best, 1))
-    state.update(_state_value(best))
-    if out:
-        yield pd.DataFrame(dict(zip(CONTRIBUTION.fieldNames(), zip(*out))))
-
-
-def contribution_stream(versions: DataFrame) -> DataFrame:
-    """Signed daily contributions of case version changes (retractions and insertions)."""
-    ship_package()
-    rows = with_cohort_fields(versions).select(
-        "case_id",
-        F.unix_micros("updated_at").alias("updated_us"),
-        "extract_year",
-        "in_cohort",
-        "onset",
-        "epi_week",
-        "icu",
-        "outcome",
-    )
-    return rows.groupBy("case_id").applyInPandasWithState(
-        _version_changes, CONTRIBUTION, VERSION_FIELDS, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def apply_contributions(table: SnapshotTable, changes: DataFrame, batch_id: int) -> None:
-    """Write version ``batch_id`` of the daily table: the last version plus this batch's changes."""
-    previous = table.version_before(batch_id).select(*CONTRIBUTION.fieldNames())
+def apply_versions(daily: SnapshotTable, cases: BucketedTable, versions: DataFrame, batch_id: int) -> None:
+    """Write version ``batch_id`` of both tables: the last versions plus this batch's changes."""
+    merge_case_batch(cases, with_cohort_fields(versions), batch_id)
+    now = cases.written_by(batch_id)
+    changes = _counted(now, 1).unionByName(_counted(cases.rows_in_buckets_of(now, batch_id), -1))
+    previous = daily.version_before(batch_id).select(*KEYS, *MEASURES)
     merged = previous.unionByName(changes).groupBy(*KEYS).agg(*[F.sum(m).alias(m) for m in MEASURES])
-    daily = with_rates(merged.where(F.col("n_cases") > 0))
-    table.write(daily, batch_id)
+    daily.write(with_rates(merged.where(F.col("n_cases") > 0)), batch_id)
 
 
 def run_case_outcomes_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                             files_per_batch: int = 1) -> DataFrame:
-    """Process every available case-version file into the daily table; return its current version."""
+                             files_per_batch: int = 1, buckets: int = 32) -> DataFrame:
+    """Process every available case-version file into the daily table; return its current version.
+
+    ``table_dir`` gets the daily table in ``daily`` and the current versions in ``cases``.
+    """
     shared_root(spark)
-    table = SnapshotTable(spark, table_dir, DAILY)
+    daily = SnapshotTable(spark, f"{table_dir}/daily", DAILY)
+    cases = BucketedTable(spark, f"{table_dir}/cases", CURRENT, "case_id", buckets)
     versions = spark.readStream.schema(CASE_NOTES).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     query = (
-        contribution_stream(versions)
-        .writeStream.outputMode("append")
-        .foreachBatch(lambda df, batch_id: apply_contributions(table, df, batch_id))
+        versions.writeStream.foreachBatch(lambda df, batch_id: apply_versions(daily, cases, df, batch_id))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return table.current().select(*KEYS, *MEASURES, *RATES)
+    return daily.current().select(*KEYS, *MEASURES, *RATES)

@@ -20,7 +20,7 @@ ORDER = ["updated_at", "extract_year"]
 
 def merge_case_batch(table: BucketedTable, batch: DataFrame, batch_id: int) -> None:
     """Merge one batch of case versions into ``table``; running it again gives the same table."""
-    incoming = table.bucket_of(latest_versions(batch.select(*CASE_NOTES.fieldNames()), "case_id", ORDER))
+    incoming = table.bucket_of(latest_versions(batch.select(*table.schema.fieldNames()), "case_id", ORDER))
     rows = incoming.unionByName(table.rows_in_buckets_of(incoming, batch_id))
     table.write_buckets(latest_versions(rows, "case_id", ORDER), batch_id)
 

@@ -113,10 +113,18 @@ class BucketedTable:
         touched = batch.select(BUCKET).distinct()
         return self._newest(batch_id).join(F.broadcast(touched), BUCKET, "left_semi").drop(VERSION)
 
+    def written_by(self, batch_id: int) -> DataFrame:
+        """All rows of the buckets that batch ``batch_id`` wrote."""
+        stored = _read_or_none(self.spark, self.path, self.stored)
+        if stored is None:
+            return self.spark.createDataFrame([], self.stored).drop(VERSION)
+        return stored.where(F.col(VERSION) == batch_id).drop(VERSION)
+
     def write_buckets(self, df: DataFrame, batch_id: int) -> None:
-        """Write whole buckets as version ``batch_id``."""
+        """Write whole buckets as version ``batch_id``, each by one task, so that a bucket is one file."""
         (
-            df.withColumn(VERSION, F.lit(batch_id).cast("long"))
+            df.repartition(self.buckets, BUCKET)
+            .withColumn(VERSION, F.lit(batch_id).cast("long"))
             .select(*self.stored.fieldNames())
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

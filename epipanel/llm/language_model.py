@@ -15,12 +15,24 @@ from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epipanel.llm.suffix_tree import LEAST_COUNT, ROWS, longer, passes, places, run_filter, run_values
+from epipanel.llm.suffix_tree import (
+    LEAST_COUNT,
+    ROWS,
+    group_of,
+    longer,
+    packed,
+    passes,
+    places,
+    run_filter,
+    run_values,
+    unpacked,
+)
 from epipanel.llm.text import map_batches, word_hashes
-from epipanel.session import saved, temporary
+from epipanel.session import saved, ship_package, temporary
 
 # Bytes that no UTF-8 text holds mark the start and the end of a text.
 START, END = b"\xfe", b"\xff"
@@ -35,6 +47,10 @@ DEPTH = 3
 # Runs with at least one in this many tokens are looked up in each task (their
 # number is bounded by this); the others are joined.
 FREQUENT = 1_000_000
+# Symbols of the training texts for each group of the others.
+LOOKED_UP = 4_000_000
+# What is known of a run and summed up over those of a text.
+SUMS = ("known", "base", "value")
 
 
 def read_texts(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -91,7 +107,6 @@ def score_texts(docs: DataFrame, *, train: Column, id_col: str = "doc_id", text_
         F.coalesce(train, F.lit(False)).alias("train"),
     )
     learnt = rows.filter("train").select("text")
-    sums = {"known": "bigint", "base": "double", "value": "double"}
     with ExitStack() as tables:
         counts = tables.enter_context(temporary(count_words(learnt), "language_model"))
         n_tokens, n_distinct, n_once = counts.agg(
@@ -109,65 +124,116 @@ def score_texts(docs: DataFrame, *, train: Column, id_col: str = "doc_id", text_
             F.lit(1).alias("known"),
             F.log10((F.col("n") + 1) / base_total).alias("base"),
         )
-        totals = (F.coalesce(F.sum(c), F.lit(0)).cast(kind).alias(c) for c, kind in sums.items())
-        values = alone.unionByName(in_context, allowMissingColumns=True).groupBy("run")
-        values = saved(values.agg(F.max("n").alias("n"), *totals), "language_model")
-    frequent = F.col("n") * FREQUENT >= n_tokens
-    found, joined = values.filter(frequent).toArrow(), values.filter(~frequent)
-    keys = found["run"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    table = docs.sparkSession.sparkContext.broadcast(
-        (
-            keys[order],
-            [found[c].to_numpy()[order] for c in sums],
-            run_filter(values.select("run")),
-            run_filter(joined.select("run")),
-        )
+        values = alone.unionByName(in_context, allowMissingColumns=True).fillna(0, list(SUMS))
+        values = tables.enter_context(temporary(values, "language_model"))
+        # Rows of one run have one count, so they are all on the same side.
+        frequent = F.col("n") * FREQUENT >= n_tokens
+        found = values.filter(frequent).select("run", *SUMS).toArrow()
+        common = summed(*(found[c].to_numpy() for c in ("run", *SUMS)))
+        scored = saved(_look_up(rows, common, values.filter(~frequent), n_tokens), "language_model")
+    unknown = F.col("n_tokens") - F.col("known")
+    return scored.select(
+        F.col("id").alias(id_col),
+        F.col("n_tokens").cast("bigint").alias("n_tokens"),
+        F.col("known").cast("bigint").alias("n_known"),
+        F.lit(n_tokens).cast("bigint").alias("train_tokens"),
+        (F.col("base") + unknown * F.log10(F.lit(1 / base_total))).alias("base_score"),
+        (F.col("value") + unknown * F.log10(F.lit((n_once + 1) / total))).alias("score"),
     )
 
-    def look_up(batch: pa.RecordBatch) -> dict[str, object]:
-        keys, columns, held, rare = table.value
+
+def summed(runs: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct runs in order, and the sums of the columns for each."""
+    keys, same = np.unique(runs.view(np.uint64), return_inverse=True)
+    return keys, np.stack([np.bincount(same, column, len(keys)) for column in columns])
+
+
+def find(keys: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the ``runs`` are among the sorted ``keys``, and the places of those."""
+    if not len(keys):
+        return np.zeros(len(runs), bool), np.zeros(0, np.int64)
+    where = np.minimum(np.searchsorted(keys, runs), len(keys) - 1)
+    known = keys[where] == runs
+    return known, where[known]
+
+
+def _look_up(rows: DataFrame, common: tuple[np.ndarray, np.ndarray], rare: DataFrame, symbols: int) -> DataFrame:
+    """(id, n_tokens, known, base, value) of every text, summed over its runs.
+
+    Values of ``common`` runs are added where the text is read. The other runs of
+    some texts at a time are dealt in packed form to the groups that hold their
+    values. Each group sends back one sum for each text.
+    """
+    groups = symbols // LOOKED_UP + 8
+    table = rows.sparkSession.sparkContext.broadcast((*common, run_filter(rare.select("run"))))
+    kind = dict(rows.dtypes)["id"]
+    fields = f"texts bigint, ids array<{kind}>, owners binary, sums binary"
+
+    def read(batch: pa.RecordBatch) -> dict[str, object]:
+        keys, values, held = table.value
         symbols, sizes = read_texts(batch.column(2).to_pylist())
-        place, owner = places(sizes), np.repeat(np.arange(len(sizes)), sizes)
-        added, runs, others = np.zeros((len(columns), len(sizes))), symbols, []
+        place, owner = places(sizes), np.repeat(np.arange(len(sizes), dtype=np.uint16), sizes)
+        sums, runs, others = np.zeros((len(SUMS), len(sizes))), symbols, []
         for length in range(1, DEPTH + 2):
-            at = np.flatnonzero((place >= length - 1) & passes(held, runs))
-            run, own = runs[at], owner[at]
-            where = np.minimum(np.searchsorted(keys, run), max(len(keys) - 1, 0))
-            known = keys[where] == run if len(keys) else np.zeros(len(run), bool)
-            for sums, column in zip(added, columns):
-                sums += np.bincount(own[known], column[where[known]], len(sizes))
-            other = ~known & passes(rare, run)
-            others.append((own[other], run[other]))
+            at = np.flatnonzero(place >= length - 1)
+            known, where = find(keys, runs[at])
+            for total, column in zip(sums, values):
+                total += np.bincount(owner[at[known]], column[where], len(sizes))
+            at = at[~known]
+            at = at[passes(held, runs[at])]
+            others.append((runs[at], owner[at]))
             runs = longer(runs, symbols)
-        own, run = (np.concatenate(x) for x in zip(*others))
-        ends = np.cumsum(np.bincount(own, minlength=len(sizes)), dtype=np.int32)
-        rest = run[np.argsort(own, kind="stable")].view(np.int64)
+        run, own = (np.concatenate(x) for x in zip(*others))
+        group, run, own = packed(group_of(run, groups), run, own)
+        texts = batch.column(0)[0].as_py()
+        # Only the first row has the ids; the lists of the others are empty.
+        ends = np.repeat([0, len(sizes)], [1, len(group) + 1]).astype(np.int32)
         return {
-            "row": batch.column(0),
-            "id": batch.column(1),
-            "n_tokens": sizes - 1,
-            "known": added[0].astype(np.int64),
-            "base": added[1],
-            "value": added[2],
-            "runs": pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), rest),
+            "group": np.concatenate([[texts % groups], group]),
+            "texts": np.full(len(group) + 1, texts),
+            "ids": pa.ListArray.from_arrays(ends, batch.column(1)),
+            "owners": pa.concat_arrays([pa.array([np.arange(len(sizes), dtype=np.uint16).tobytes()]), own]),
+            "sums": pa.concat_arrays([pa.array([np.stack([sizes - 1, *sums]).tobytes()]), pa.nulls(len(group), pa.binary())]),
+            "runs": pa.concat_arrays([pa.nulls(1, pa.binary()), run]),
         }
 
-    kinds = f"row bigint, id {dict(rows.dtypes)['id']}, n_tokens bigint, known bigint, base double, value double"
-    partial = saved(map_batches(rows, look_up, f"{kinds}, runs array<bigint>", ROWS), "language_model")
-    more = (
-        partial.select("row", F.explode("runs").alias("run"))
-        .join(joined.drop("n"), "run")
-        .groupBy("row")
-        .agg(*(F.sum(c).alias(f"more_{c}") for c in sums))
-    )
-    known, base, value = (F.col(c) + F.coalesce(f"more_{c}", F.lit(0)) for c in sums)
-    unknown = F.col("n_tokens") - known
-    return partial.join(more, "row", "left").select(
-        F.col("id").alias(id_col),
-        "n_tokens",
-        known.alias("n_known"),
-        F.lit(n_tokens).cast("bigint").alias("train_tokens"),
-        (base + unknown * F.log10(F.lit(1 / base_total))).alias("base_score"),
-        (value + unknown * F.log10(F.lit((n_once + 1) / total))).alias("score"),
-    )
+    def deal(batch: pa.RecordBatch) -> dict[str, object]:
+        run, *values = (column.to_numpy() for column in batch.columns)
+        run = run.view(np.uint64)
+        group, place = packed(group_of(run, groups), np.arange(len(run)))
+        places = [np.frombuffer(part, np.int64) for part in place.to_pylist()]
+        values = np.stack(values)
+        return {
+            "group": group,
+            "sums": pa.array([values[:, at].tobytes() for at in places], pa.binary()),
+            "runs": pa.array([run[at].tobytes() for at in places], pa.binary()),
+        }
+
+    def answer(table: pa.Table) -> pa.Table:
+        held = table.filter(pc.is_null(table["texts"]))
+        values = [np.frombuffer(part, np.float64).reshape(len(SUMS), -1) for part in held["sums"].to_pylist()]
+        keys, values = summed(unpacked(held["runs"]), *np.concatenate([np.zeros((len(SUMS), 0)), *values], axis=1))
+        asked = table.filter(pc.is_valid(table["texts"]))
+        owners, sums = asked["owners"].to_pylist(), asked["sums"].to_pylist()
+        for k, runs in enumerate(asked["runs"]):
+            if runs.is_valid:
+                known, where = find(keys, np.frombuffer(runs.as_buffer(), np.uint64))
+                own, same = np.unique(np.frombuffer(owners[k], np.uint16)[known], return_inverse=True)
+                found = [np.bincount(same, column[where], len(own)) for column in values]
+                owners[k], sums[k] = own.tobytes(), np.stack([np.zeros(len(own)), *found]).tobytes()
+        columns = {"texts": asked["texts"], "ids": asked["ids"]}
+        return pa.table(columns | {"owners": pa.array(owners, pa.binary()), "sums": pa.array(sums, pa.binary())})
+
+    def add(table: pa.Table) -> pa.Table:
+        ids = pc.list_flatten(table["ids"])
+        total = np.zeros((len(SUMS) + 1, len(ids)))
+        for own, sums in zip(table["owners"].to_pylist(), table["sums"].to_pylist()):
+            total[:, np.frombuffer(own, np.uint16)] += np.frombuffer(sums, np.float64).reshape(len(total), -1)
+        return pa.table({"id": ids} | dict(zip(("n_tokens", *SUMS), total)))
+
+    ship_package()
+    asked = map_batches(rows, read, f"group bigint, {fields}, runs binary", ROWS)
+    held = map_batches(rare.select("run", *SUMS), deal, "group bigint, sums binary, runs binary")
+    answers = asked.unionByName(held, allowMissingColumns=True).groupBy("group").applyInArrow(answer, fields)
+    kinds = ", ".join(f"{c} double" for c in ("n_tokens", *SUMS))
+    return answers.groupBy("texts").applyInArrow(add, f"id {kind}, {kinds}")

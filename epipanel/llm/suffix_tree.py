@@ -18,7 +18,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epipanel.llm.text import map_batches
@@ -32,7 +32,9 @@ DIVERGENCE = 8.0
 ROWS = 1000
 # Symbols whose runs are counted together in one task's memory.
 GROUP = 1_000_000
-FILTER_BITS = 26
+PACKED = ("context", "short", "next", "n", "alone")
+# Filters have eight to sixteen bits for each run, within these powers of two, and are made in 2 ** PARTS parts.
+LEAST_BITS, MOST_BITS, PARTS = 16, 29, 6
 
 # Symbols of all sequences in a row, and the length of each sequence. The first
 # symbol of a sequence is a mark that only serves as context.
@@ -49,36 +51,61 @@ def longer(runs: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     return np.concatenate([symbols[:1], runs[:-1] * FACTOR + symbols[1:]])
 
 
-def _slots(runs: np.ndarray) -> np.ndarray:
-    return (runs * FACTOR) >> np.uint64(64 - FILTER_BITS)
+def packed(group: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct groups, and for each column its values in each group as bytes."""
+    order = np.argsort(group, kind="stable")
+    own, starts = np.unique(group[order], return_index=True)
+    parts = ([part.tobytes() for part in np.split(column[order], starts[1:])][: len(own)] for column in columns)
+    return own.astype(np.int64), *(pa.array(part, pa.binary()) for part in parts)
+
+
+def unpacked(column: pa.ChunkedArray, kind: type = np.uint64) -> np.ndarray:
+    return np.frombuffer(b"".join(column.drop_null().to_pylist()), kind)
+
+
+def group_of(runs: np.ndarray, groups: int) -> np.ndarray:
+    return ((runs * FACTOR >> np.uint64(32)) % np.uint64(groups)).astype(np.min_scalar_type(groups))
+
+
+def _slots(runs: np.ndarray, bits: int) -> np.ndarray:
+    return (runs * FACTOR) >> np.uint64(64 - bits)
 
 
 def run_filter(runs: DataFrame) -> np.ndarray:
-    """Bits that are set for every hash in ``runs`` and, by chance, for some others."""
+    """Bits that are set for every hash in the only column, and, by chance, for few others."""
+    bits = min(max((8 * runs.count()).bit_length(), LEAST_BITS), MOST_BITS)
+    part = bits - PARTS
 
     def slots(batch: pa.RecordBatch) -> dict[str, object]:
-        return {"slot": np.unique(_slots(batch.column(0).to_numpy().view(np.uint64))).view(np.int64)}
+        found = np.unique(_slots(batch.column(0).to_numpy().view(np.uint64), bits))
+        own, places = packed(found >> np.uint64(part), (found & np.uint64(2**part - 1)).astype(np.uint32))
+        return {"part": own, "places": places}
 
-    one = F.expr("shiftleft(1L, cast(slot % 64 as int))")
-    found = map_batches(runs, slots, "slot bigint").groupBy(F.expr("slot div 64").alias("at")).agg(F.bit_or(one).alias("bits"))
-    with temporary(found, "run_filter") as found:
-        table = found.toArrow()
-    bits = np.zeros(2**FILTER_BITS // 64, np.int64)
-    bits[table["at"].to_numpy()] = table["bits"].to_numpy()
-    return bits.view(np.uint64)
+    def fill(table: pa.Table) -> pa.Table:
+        filled = np.zeros(2**part, bool)
+        filled[unpacked(table["places"], np.uint32)] = True
+        return pa.table({"part": table["part"][:1], "bits": [np.packbits(filled, bitorder="little").tobytes()]})
+
+    ship_package()
+    dealt = map_batches(runs, slots, "part bigint, places binary").groupBy("part")
+    table = np.zeros((2**PARTS, 2**part // 8), np.uint8)
+    for row in dealt.applyInArrow(fill, "part bigint, bits binary").collect():
+        table[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    return table.ravel()
 
 
 def passes(bits: np.ndarray, runs: np.ndarray) -> np.ndarray:
-    slots = _slots(runs)
-    return (bits[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool)
+    slots = _slots(runs, len(bits).bit_length() + 2)
+    return (bits[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & np.uint8(1)).astype(bool)
 
 
-def _followers(sequences: DataFrame, read: Reader, length: int, contexts, symbols: int) -> DataFrame:
+def _followers(sequences: DataFrame, read: Reader, length: int, contexts, repeated, symbols: int) -> DataFrame:
     """(context, short, next, n, kinds) for those of the ``contexts`` that have ``length`` symbols.
 
     Symbols that follow a context only once are summed up in rows without
-    ``next``. Most runs are such, so they are dealt to groups by their hash in
-    packed form and counted there; all copies of a run meet in one group.
+    ``next``. Most runs are such. Those that are not among the ``repeated`` runs
+    without their first symbol are known to be, and only counted; the others are
+    dealt to groups by their hash in packed form, so that all copies of a run meet.
     """
     groups = symbols // GROUP + 8
 
@@ -88,36 +115,44 @@ def _followers(sequences: DataFrame, read: Reader, length: int, contexts, symbol
         for _ in range(length - 1):
             short, runs = runs, longer(runs, symbols)
         at = np.flatnonzero((places(sizes)[1:] >= length) & passes(contexts.value, runs[:-1]))
+        again = passes(repeated.value, short[at] * FACTOR + symbols[at + 1])
+        alone, kinds = np.unique(runs[at[~again]], return_counts=True)
+        at = at[again]
         keys, first, n = np.unique(runs[at] * FACTOR + symbols[at + 1], return_index=True, return_counts=True)
-        at, group = at[first], (keys * FACTOR >> np.uint64(32)) % np.uint64(groups)
-        order = np.argsort(group, kind="stable")
-        packed = np.stack([runs[at], short[at], symbols[at + 1], n.astype(np.uint64)])[:, order]
-        own, starts = np.unique(group[order], return_index=True)
-        return {
-            "group": own.view(np.int64),
-            "runs": pa.array([part.tobytes() for part in np.split(packed, starts[1:], axis=1)][: len(own)], pa.binary()),
-        }
+        at = at[first]
+        nothing = np.zeros(len(alone), np.uint64)
+        group = np.concatenate([group_of(keys, groups), group_of(alone, groups)])
+        columns = ([runs[at], alone], [short[at], nothing], [symbols[at + 1], nothing], [n, kinds])
+        alone = np.repeat([False, True], [len(at), len(alone)])
+        columns = (np.concatenate(column).astype(np.uint64) for column in columns)
+        return dict(zip(("group", *PACKED), packed(group, *columns, alone)))
 
     def count(table: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(part.as_buffer(), np.uint64).reshape(4, -1) for part in table["runs"]]
-        context, short, following, n = np.concatenate(parts, axis=1)
-        _, first, same = np.unique(context * FACTOR + following, return_index=True, return_inverse=True)
-        n = np.bincount(same, n).astype(np.int64)
-        once, more = first[n == 1], first[n > 1]
-        _, single, kinds = np.unique(context[once], return_index=True, return_counts=True)
-        at = np.concatenate([more, once[single]])
+        context, short, following, n = (unpacked(table[c]) for c in PACKED[:4])
+        alone = unpacked(table["alone"], bool)
+        at = np.flatnonzero(~alone)
+        _, first, same = np.unique(context[at] * FACTOR + following[at], return_index=True, return_inverse=True)
+        first, sums = at[first], np.bincount(same, n[at]).astype(np.int64)
+        more = first[sums > 1]
+        once = np.concatenate([first[sums == 1], np.flatnonzero(alone)])
+        single, same = np.unique(context[once], return_inverse=True)
+        kinds = np.bincount(same, n[once]).astype(np.int64)
+        rest = np.zeros(len(single), np.uint64)
         return pa.table(
             {
-                "context": context[at].view(np.int64),
-                "short": short[at].view(np.int64),
-                "next": pa.array(following[at].view(np.int64), mask=np.arange(len(at)) >= len(more)),
-                "n": np.concatenate([n[n > 1], kinds]),
+                "context": np.concatenate([context[more], single]).view(np.int64),
+                "short": np.concatenate([short[more], rest]).view(np.int64),
+                "next": pa.array(
+                    np.concatenate([following[more], rest]).view(np.int64),
+                    mask=np.arange(len(more) + len(single)) >= len(more),
+                ),
+                "n": np.concatenate([sums[sums > 1], kinds]),
                 "kinds": np.concatenate([np.ones(len(more), np.int64), kinds]),
             }
         )
 
     ship_package()
-    dealt = map_batches(sequences, deal, "group bigint, runs binary", ROWS)
+    dealt = map_batches(sequences, deal, f"group bigint, {', '.join(f'{c} binary' for c in PACKED)}", ROWS)
     return dealt.groupBy("group").applyInArrow(count, "context bigint, short bigint, next bigint, n bigint, kinds bigint")
 
 
@@ -133,25 +168,25 @@ def _run_hashes(level: DataFrame) -> DataFrame:
 
 def _level(counted: DataFrame, shorter: DataFrame) -> DataFrame:
     """Chances of the symbols after each context, and the run values of those contexts that are kept."""
-    totals = (
-        counted.groupBy("context")
-        .agg(
-            F.sum("n").alias("total"),
-            F.sum("kinds").alias("kinds"),
-            F.coalesce(F.sum(F.when(F.col("next").isNull(), F.col("n"))), F.lit(0)).alias("once"),
-        )
-        .filter(F.col("total") >= LEAST_COUNT)
-    )
-    runs = counted.drop("kinds").filter("next is not null").join(shorter, ["short", "next"]).join(totals, "context")
+    own = Window.partitionBy("context")
+    alone = F.col("next").isNull()
+    runs = counted.filter(~alone).join(shorter, ["short", "next"]).unionByName(counted.filter(alone), allowMissingColumns=True)
+    runs = runs.select(
+        "context",
+        "next",
+        "n",
+        "expected",
+        F.sum("n").over(own).alias("total"),
+        F.sum("kinds").over(own).alias("kinds"),
+        F.coalesce(F.sum(F.when(alone, F.col("n"))).over(own), F.lit(0)).alias("once"),
+    ).filter(F.col("total") >= LEAST_COUNT)
     # Each occurrence is judged by the counts without it.
     others = F.greatest(F.col("n") - 2, F.lit(0)) / F.col("expected") + F.col("kinds")
-    gain = F.sum(F.col("n") * F.log(others / (F.col("total") - 1)))
-    left = F.first("once") * F.log(F.first("kinds") / (F.first("total") - 1))
-    kept = runs.groupBy("context").agg((gain + left).alias("gain")).filter(F.col("gain") >= DIVERGENCE)
-    kept = kept.select("context", F.lit(True).alias("kept"))
+    gain = F.sum(F.when(~alone, F.col("n") * F.log(others / (F.col("total") - 1)))).over(own)
+    left = F.when(F.col("once") > 0, F.col("once") * F.log(F.col("kinds") / (F.col("total") - 1))).otherwise(0.0)
     rest = F.col("kinds") / F.col("total")
     chance = (F.col("n") - 1) / F.col("total") + rest * F.col("expected")
-    return runs.join(kept, "context", "left").select(
+    return runs.withColumn("kept", gain + left >= DIVERGENCE).filter(~alone).select(
         "context",
         "next",
         "n",
@@ -175,15 +210,16 @@ def run_values(
 
     ``sequences`` has one column, which ``read`` turns into symbols, ``symbols``
     of them in all. ``chances`` holds (next, chance) for symbols without context,
-    ``often`` in ``run`` the symbols that occur at least ``LEAST_COUNT`` times:
-    no other can be a context. A run may come in several rows, whose values add up.
+    for those that occur more than once, ``often`` in ``run`` the symbols that
+    occur at least ``LEAST_COUNT`` times: no other can be a context. A run may come in several rows, whose values add up.
     The result can be read until ``tables`` closes.
     """
     context = sequences.sparkSession.sparkContext
     shorter = chances.select(F.lit(0).cast("bigint").alias("short"), "next", F.col("chance").alias("expected"))
-    parts = []
+    parts, repeated = [], chances.select("next")
     for length in range(1, depth + 1):
-        followers = _followers(sequences, read, length, context.broadcast(run_filter(often)), symbols)
+        filters = [context.broadcast(run_filter(runs)) for runs in (often, repeated)]
+        followers = _followers(sequences, read, length, *filters, symbols)
         with temporary(followers, "suffix_tree") as counted:
             level = tables.enter_context(temporary(_level(counted, shorter), "suffix_tree"))
         held = level.filter("value is not null")
@@ -192,4 +228,5 @@ def run_values(
         parts.append(rest.agg(F.first("total").alias("n"), F.first("rest").alias("value")))
         shorter = level.select(F.col("context").alias("short"), "next", F.col("chance").alias("expected"))
         often = _run_hashes(level.filter(F.col("n") >= LEAST_COUNT)).select("run")
+        repeated = _run_hashes(level).select("run")
     return reduce(DataFrame.unionByName, parts)

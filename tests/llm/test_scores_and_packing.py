@@ -4,17 +4,19 @@ import os
 import random
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from epipanel.llm import vector_search
+from epipanel.llm import language_model, vector_search
 from epipanel.llm.language_model import DEPTH, score_texts
 from epipanel.llm.packing import TOKENIZER_FILE, pack_sequences
 from epipanel.llm.sharding import balanced_shards
 from epipanel.llm.suffix_tree import DIVERGENCE, LEAST_COUNT
 from epipanel.llm.vector_search import top_k
+from epipanel.session import shared_root
 
 # Made-up texts: odd rows first.
 ODD = [None, "", " \n ", "Ünïcode  don't 12.5 <|endoftext|> É\u0301\tx", "a" * 5000, "ABC abc\x0babc\x1cd", "日本語 テキスト, ok!"]
@@ -114,6 +116,20 @@ def test_scores_equal_those_of_a_tree_built_by_hand(spark):
         assert math.isclose(got[i], own, rel_tol=1e-9)
 
 
+def test_rare_runs_are_looked_up_in_groups_and_only_the_scores_are_left(spark, monkeypatch):
+    folder = Path(f"{shared_root(spark).removeprefix('file:')}/epipanel/language_model")
+    docs = spark.createDataFrame(list(enumerate(made_texts(5, 1100))), "doc_id long, text string").coalesce(1)
+    scores = lambda: {r.doc_id: r for r in score_texts(docs, train=F.col("doc_id") % 3 != 0).collect()}
+    before = set(folder.glob("*"))
+    common = scores()
+    assert len(set(folder.glob("*")) - before) == 1
+    # No run counts as frequent now, so that all values come from the groups.
+    monkeypatch.setattr(language_model, "FREQUENT", 0)
+    for i, r in scores().items():
+        assert (r.n_tokens, r.n_known) == (common[i].n_tokens, common[i].n_known)
+        assert math.isclose(r.base_score, common[i].base_score) and math.isclose(r.score, common[i].score)
+
+
 def test_sequences_hold_every_token_once(spark):
     texts = made_texts(2, 60)
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, ids int")

@@ -209,9 +209,10 @@ def run_values(
     """(run, n, value) of a tree with contexts of up to ``depth`` symbols.
 
     ``sequences`` has one column, which ``read`` turns into symbols, ``symbols``
-    of them in all. ``chances`` holds (next, chance) for symbols without context,
-    for those that occur more than once, ``often`` in ``run`` the symbols that
-    occur at least ``LEAST_COUNT`` times: no other can be a context. A run may come in several rows, whose values add up.
+    of them in all. ``chances`` holds (next, chance) without context for symbols
+    that occur more than once, ``often`` in ``run`` the symbols that occur at least
+    ``LEAST_COUNT`` times: no other can be a context. A run may come in several
+    rows, whose values add up.
     The result can be read until ``tables`` closes.
     """
     context = sequences.sparkSession.sparkContext

@@ -31,7 +31,7 @@ from epipanel.llm.suffix_tree import (
     run_values,
     unpacked,
 )
-from epipanel.llm.text import map_batches, word_hashes
+from epipanel.llm.text import map_batches, map_groups, word_hashes
 from epipanel.session import saved, ship_package, temporary
 
 # Bytes that no UTF-8 text holds mark the start and the end of a text.
@@ -40,6 +40,8 @@ START, END = b"\xfe", b"\xff"
 BYTES = word_hashes([bytes([k]).lower() for k in range(256)])
 BYTES[[9, 10, 11, 12, 13, 32]] = 0
 SPELLING = np.uint64(0xC2B2AE3D27D4EB4F)
+# Their product is 1 in 64 bits.
+INVERSE = np.uint64(pow(int(SPELLING), -1, 2**64))
 # Texts that are hashed at once.
 TOGETHER = 50
 # Longest context in words.
@@ -48,28 +50,29 @@ DEPTH = 3
 # number is bounded by this); the others are joined.
 FREQUENT = 1_000_000
 # Symbols of the training texts for each group of the others.
-LOOKED_UP = 4_000_000
+LOOKED_UP = 3_000_000
 # What is known of a run and summed up over those of a text.
 SUMS = ("known", "base", "value")
 
 
 def read_texts(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     """Hashed words of all texts between a start mark and an end, and the length of each text."""
+    marked = [b"%b %b %b " % (START, text or b"", END) for text in texts]
     # Small arrays are made in memory that the last ones left.
-    parts = [_read(texts[start : start + TOGETHER]) for start in range(0, len(texts), TOGETHER)]
-    return tuple(map(np.concatenate, zip(*parts)))
+    parts = [marked[start : start + TOGETHER] for start in range(0, len(marked), TOGETHER)]
+    longest = max(sum(map(len, part)) for part in parts)
+    powers = [np.cumprod(np.full(longest, factor)) for factor in (SPELLING, INVERSE)]
+    return tuple(map(np.concatenate, zip(*(_read(part, *powers) for part in parts))))
 
 
-def _read(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
-    marked = [b"%b %b %b " % (START, text or b"", END) for text in texts]
-    codes = BYTES[np.frombuffer(b"".join(marked), np.uint8)]
+def _read(marked: list[bytes], powers: np.ndarray, inverse: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    codes = np.take(BYTES, np.frombuffer(b"".join(marked), np.uint8), mode="clip")
     filled = codes != 0
     starts = np.flatnonzero(filled & ~np.concatenate([[False], filled[:-1]]))
-    lengths = np.diff(starts, append=len(codes))
-    place = np.arange(len(codes)) - np.repeat(starts, lengths)
-    codes *= np.cumprod(np.full(lengths.max(initial=0), SPELLING))[place]
+    codes *= powers[: len(codes)]
     ends = np.cumsum([len(text) for text in marked])
-    hashes = np.add.reduceat(codes, starts)
+    # Powers count from the first text on; those before the word are taken back.
+    hashes = np.add.reduceat(codes, starts) * inverse[starts] * SPELLING
     # Unlike sums, these can't add up to the hash of another run of words.
     hashes = (hashes ^ hashes >> np.uint64(32)) * SPELLING
     return hashes, np.diff(np.searchsorted(starts, ends), prepend=0)
@@ -108,29 +111,31 @@ def score_texts(docs: DataFrame, *, train: Column, id_col: str = "doc_id", text_
     )
     learnt = rows.filter("train").select("text")
     with ExitStack() as tables:
-        counts = tables.enter_context(temporary(count_words(learnt), "language_model"))
-        n_tokens, n_distinct, n_once = counts.agg(
-            F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)
-        ).first()
-        base_total, total = n_tokens + n_distinct + 1, n_tokens + n_once + 1
-        chances = counts.filter("n > 1").select(F.col("run").alias("next"), (F.col("n") / total).alias("chance"))
-        begin = docs.sparkSession.createDataFrame([(int(read_texts([b""])[0].view(np.int64)[0]),)], "run bigint")
-        often = counts.filter(F.col("n") >= LEAST_COUNT).select("run").unionByName(begin)
-        in_context = run_values(tables, learnt, read_texts, chances, often, DEPTH, n_tokens)
-        alone = counts.select(
-            "run",
-            "n",
-            F.log10(F.col("n") / total).alias("value"),
-            F.lit(1).alias("known"),
-            F.log10((F.col("n") + 1) / base_total).alias("base"),
-        )
-        values = alone.unionByName(in_context, allowMissingColumns=True).fillna(0, list(SUMS))
-        values = tables.enter_context(temporary(values, "language_model"))
+        with ExitStack() as levels:
+            counts = levels.enter_context(temporary(count_words(learnt), "language_model"))
+            n_tokens, n_distinct, n_once = counts.agg(
+                F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)
+            ).first()
+            base_total, total = n_tokens + n_distinct + 1, n_tokens + n_once + 1
+            chances = counts.filter("n > 1").select(F.col("run").alias("next"), (F.col("n") / total).alias("chance"))
+            begin = docs.sparkSession.createDataFrame([(int(read_texts([b""])[0].view(np.int64)[0]),)], "run bigint")
+            often = counts.filter(F.col("n") >= LEAST_COUNT).select("run").unionByName(begin)
+            in_context = run_values(levels, learnt, read_texts, chances, often, DEPTH, n_tokens)
+            alone = counts.select(
+                "run",
+                "n",
+                F.log10(F.col("n") / total).alias("value"),
+                F.lit(1).alias("known"),
+                F.log10((F.col("n") + 1) / base_total).alias("base"),
+            )
+            values = alone.unionByName(in_context, allowMissingColumns=True).fillna(0, list(SUMS))
+            values = tables.enter_context(temporary(values, "language_model"))
         # Rows of one run have one count, so they are all on the same side.
         frequent = F.col("n") * FREQUENT >= n_tokens
         found = values.filter(frequent).select("run", *SUMS).toArrow()
         common = summed(*(found[c].to_numpy() for c in ("run", *SUMS)))
-        scored = saved(_look_up(rows, common, values.filter(~frequent), n_tokens), "language_model")
+        leading = run_filter(values.filter("leads").select("run"))
+        scored = saved(_look_up(rows, common, leading, values.filter(~frequent), n_tokens), "language_model")
     unknown = F.col("n_tokens") - F.col("known")
     return scored.select(
         F.col("id").alias(id_col),
@@ -152,30 +157,38 @@ def find(keys: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which of the ``runs`` are among the sorted ``keys``, and the places of those."""
     if not len(keys):
         return np.zeros(len(runs), bool), np.zeros(0, np.int64)
-    where = np.minimum(np.searchsorted(keys, runs), len(keys) - 1)
+    # In order, neighbours are found in the same part of memory.
+    order, where = np.argsort(runs), np.empty(len(runs), np.int64)
+    where[order] = np.searchsorted(keys[:-1], runs[order])
     known = keys[where] == runs
     return known, where[known]
 
 
-def _look_up(rows: DataFrame, common: tuple[np.ndarray, np.ndarray], rare: DataFrame, symbols: int) -> DataFrame:
+def _look_up(
+    rows: DataFrame, common: tuple[np.ndarray, np.ndarray], leading: np.ndarray, rare: DataFrame, symbols: int
+) -> DataFrame:
     """(id, n_tokens, known, base, value) of every text, summed over its runs.
 
-    Values of ``common`` runs are added where the text is read. The other runs of
+    Only words, contexts (in the filter ``leading``) and what follows these have
+    values. Those of ``common`` runs are added where the text is read. The other runs of
     some texts at a time are dealt in packed form to the groups that hold their
     values. Each group sends back one sum for each text.
     """
     groups = symbols // LOOKED_UP + 8
-    table = rows.sparkSession.sparkContext.broadcast((*common, run_filter(rare.select("run"))))
+    table = rows.sparkSession.sparkContext.broadcast((*common, leading, run_filter(rare.select("run"))))
     kind = dict(rows.dtypes)["id"]
     fields = f"texts bigint, ids array<{kind}>, owners binary, sums binary"
 
     def read(batch: pa.RecordBatch) -> dict[str, object]:
-        keys, values, held = table.value
+        keys, values, leading, held = table.value
         symbols, sizes = read_texts(batch.column(2).to_pylist())
         place, owner = places(sizes), np.repeat(np.arange(len(sizes), dtype=np.uint16), sizes)
         sums, runs, others = np.zeros((len(SUMS), len(sizes))), symbols, []
+        follows = np.ones(len(symbols), bool)
         for length in range(1, DEPTH + 2):
-            at = np.flatnonzero(place >= length - 1)
+            leads = passes(leading, runs) if length <= DEPTH else np.zeros(len(runs), bool)
+            at = np.flatnonzero((place >= length - 1) & (leads | follows))
+            follows = np.concatenate([[False], leads[:-1]])
             known, where = find(keys, runs[at])
             for total, column in zip(sums, values):
                 total += np.bincount(owner[at[known]], column[where], len(sizes))
@@ -232,8 +245,8 @@ def _look_up(rows: DataFrame, common: tuple[np.ndarray, np.ndarray], rare: DataF
         return pa.table({"id": ids} | dict(zip(("n_tokens", *SUMS), total)))
 
     ship_package()
-    asked = map_batches(rows, read, f"group bigint, {fields}, runs binary", ROWS)
+    asked = map_batches(rows, read, f"group bigint, {fields}, runs binary", ROWS // 2)
     held = map_batches(rare.select("run", *SUMS), deal, "group bigint, sums binary, runs binary")
-    answers = asked.unionByName(held, allowMissingColumns=True).groupBy("group").applyInArrow(answer, fields)
+    answers = map_groups(asked.unionByName(held, allowMissingColumns=True), "group", answer, fields)
     kinds = ", ".join(f"{c} double" for c in ("n_tokens", *SUMS))
-    return answers.groupBy("texts").applyInArrow(add, f"id {kind}, {kinds}")
+    return map_groups(answers, "texts", add, f"id {kind}, {kinds}")

@@ -21,10 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epipanel.llm.text import map_batches
+from epipanel.llm.text import map_batches, map_groups
 from epipanel.session import ship_package, temporary
 
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
+# Each run sets one bit of a filter by each of these.
+PROBES = (FACTOR, np.uint64(0xD6E8FEB86659FD93))
 LEAST_COUNT = 10
 # Least gain in log likelihood over the shorter context, in nats.
 DIVERGENCE = 8.0
@@ -51,6 +53,13 @@ def longer(runs: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     return np.concatenate([symbols[:1], runs[:-1] * FACTOR + symbols[1:]])
 
 
+def alike(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that puts equal runs together, and where each distinct one starts in it."""
+    order = np.argsort(runs)
+    runs = runs[order]
+    return order, np.flatnonzero(np.concatenate([[True], runs[1:] != runs[:-1]])[: len(runs)])
+
+
 def packed(group: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
     """The distinct groups, and for each column its values in each group as bytes."""
     order = np.argsort(group, kind="stable")
@@ -67,17 +76,27 @@ def group_of(runs: np.ndarray, groups: int) -> np.ndarray:
     return ((runs * FACTOR >> np.uint64(32)) % np.uint64(groups)).astype(np.min_scalar_type(groups))
 
 
-def _slots(runs: np.ndarray, bits: int) -> np.ndarray:
-    return (runs * FACTOR) >> np.uint64(64 - bits)
+def _slots(runs: np.ndarray, probe: np.uint64, bits: int) -> np.ndarray:
+    return (runs * probe) >> np.uint64(64 - bits)
+
+
+def _joined(batch: pa.RecordBatch) -> np.ndarray:
+    """Hashes of the runs in the first column, each longer by the symbols in the others."""
+    columns = (column.to_numpy().view(np.uint64) for column in batch.columns)
+    return reduce(lambda run, symbol: run * FACTOR + symbol, columns)
 
 
 def run_filter(runs: DataFrame) -> np.ndarray:
-    """Bits that are set for every hash in the only column, and, by chance, for few others."""
+    """Bits that are set for every run, and, by chance, for few others.
+
+    The first column has runs, any others the symbols that follow them.
+    """
     bits = min(max((8 * runs.count()).bit_length(), LEAST_BITS), MOST_BITS)
     part = bits - PARTS
 
     def slots(batch: pa.RecordBatch) -> dict[str, object]:
-        found = np.unique(_slots(batch.column(0).to_numpy().view(np.uint64), bits))
+        joined = _joined(batch)
+        found = np.unique(np.concatenate([_slots(joined, probe, bits) for probe in PROBES]))
         own, places = packed(found >> np.uint64(part), (found & np.uint64(2**part - 1)).astype(np.uint32))
         return {"part": own, "places": places}
 
@@ -87,16 +106,20 @@ def run_filter(runs: DataFrame) -> np.ndarray:
         return pa.table({"part": table["part"][:1], "bits": [np.packbits(filled, bitorder="little").tobytes()]})
 
     ship_package()
-    dealt = map_batches(runs, slots, "part bigint, places binary").groupBy("part")
+    dealt = map_batches(runs, slots, "part bigint, places binary")
     table = np.zeros((2**PARTS, 2**part // 8), np.uint8)
-    for row in dealt.applyInArrow(fill, "part bigint, bits binary").collect():
+    for row in map_groups(dealt, "part", fill, "part bigint, bits binary").collect():
         table[row["part"]] = np.frombuffer(row["bits"], np.uint8)
     return table.ravel()
 
 
 def passes(bits: np.ndarray, runs: np.ndarray) -> np.ndarray:
-    slots = _slots(runs, len(bits).bit_length() + 2)
-    return (bits[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & np.uint8(1)).astype(bool)
+    """Which runs the filter may hold."""
+    found = np.ones(len(runs), bool)
+    for probe in PROBES:
+        slots = _slots(runs[found], probe, len(bits).bit_length() + 2)
+        found[found] = bits[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & np.uint8(1)
+    return found
 
 
 def _followers(sequences: DataFrame, read: Reader, length: int, contexts, repeated, symbols: int) -> DataFrame:
@@ -118,25 +141,27 @@ def _followers(sequences: DataFrame, read: Reader, length: int, contexts, repeat
         again = passes(repeated.value, short[at] * FACTOR + symbols[at + 1])
         alone, kinds = np.unique(runs[at[~again]], return_counts=True)
         at = at[again]
-        keys, first, n = np.unique(runs[at] * FACTOR + symbols[at + 1], return_index=True, return_counts=True)
-        at = at[first]
+        keys = runs[at] * FACTOR + symbols[at + 1]
+        order, starts = alike(keys)
+        n = np.diff(starts, append=len(keys))
+        keys, at = keys[order[starts]], at[order[starts]]
         nothing = np.zeros(len(alone), np.uint64)
         group = np.concatenate([group_of(keys, groups), group_of(alone, groups)])
         columns = ([runs[at], alone], [short[at], nothing], [symbols[at + 1], nothing], [n, kinds])
         alone = np.repeat([False, True], [len(at), len(alone)])
-        columns = (np.concatenate(column).astype(np.uint64) for column in columns)
+        columns = (np.concatenate(column).astype(np.uint64, copy=False) for column in columns)
         return dict(zip(("group", *PACKED), packed(group, *columns, alone)))
 
     def count(table: pa.Table) -> pa.Table:
         context, short, following, n = (unpacked(table[c]) for c in PACKED[:4])
         alone = unpacked(table["alone"], bool)
         at = np.flatnonzero(~alone)
-        _, first, same = np.unique(context[at] * FACTOR + following[at], return_index=True, return_inverse=True)
-        first, sums = at[first], np.bincount(same, n[at]).astype(np.int64)
+        order, starts = alike(context[at] * FACTOR + following[at])
+        first, sums = at[order[starts]], np.add.reduceat(n[at[order]], starts).astype(np.int64)
         more = first[sums > 1]
         once = np.concatenate([first[sums == 1], np.flatnonzero(alone)])
-        single, same = np.unique(context[once], return_inverse=True)
-        kinds = np.bincount(same, n[once]).astype(np.int64)
+        order, starts = alike(context[once])
+        single, kinds = context[once[order[starts]]], np.add.reduceat(n[once[order]], starts).astype(np.int64)
         rest = np.zeros(len(single), np.uint64)
         return pa.table(
             {
@@ -153,15 +178,15 @@ def _followers(sequences: DataFrame, read: Reader, length: int, contexts, repeat
 
     ship_package()
     dealt = map_batches(sequences, deal, f"group bigint, {', '.join(f'{c} binary' for c in PACKED)}", ROWS)
-    return dealt.groupBy("group").applyInArrow(count, "context bigint, short bigint, next bigint, n bigint, kinds bigint")
+    return map_groups(dealt, "group", count, "context bigint, short bigint, next bigint, n bigint, kinds bigint")
 
 
 def _run_hashes(level: DataFrame) -> DataFrame:
     """(run, n, value) from (context, next, n, value)."""
 
     def work(batch: pa.RecordBatch) -> dict[str, object]:
-        context, symbol = (batch.column(k).to_numpy().view(np.uint64) for k in (0, 1))
-        return {"run": (context * FACTOR + symbol).view(np.int64), "n": batch.column(2), "value": batch.column(3)}
+        runs = _joined(batch.select(["context", "next"]))
+        return {"run": runs.view(np.int64), "n": batch.column(2), "value": batch.column(3)}
 
     return map_batches(level.select("context", "next", "n", "value"), work, "run bigint, n bigint, value double")
 
@@ -206,13 +231,14 @@ def run_values(
     depth: int,
     symbols: int,
 ) -> DataFrame:
-    """(run, n, value) of a tree with contexts of up to ``depth`` symbols.
+    """(run, n, value, leads) of a tree with contexts of up to ``depth`` symbols.
 
     ``sequences`` has one column, which ``read`` turns into symbols, ``symbols``
     of them in all. ``chances`` holds (next, chance) without context for symbols
     that occur more than once, ``often`` in ``run`` the symbols that occur at least
     ``LEAST_COUNT`` times: no other can be a context. A run may come in several
-    rows, whose values add up.
+    rows, whose values add up. ``leads`` marks the kept contexts: every other row
+    is for one of them and the symbol after it.
     The result can be read until ``tables`` closes.
     """
     context = sequences.sparkSession.sparkContext
@@ -224,10 +250,10 @@ def run_values(
         with temporary(followers, "suffix_tree") as counted:
             level = tables.enter_context(temporary(_level(counted, shorter), "suffix_tree"))
         held = level.filter("value is not null")
-        parts.append(_run_hashes(held))
+        parts.append(_run_hashes(held).withColumn("leads", F.lit(False)))
         rest = held.groupBy(F.col("context").alias("run"))
-        parts.append(rest.agg(F.first("total").alias("n"), F.first("rest").alias("value")))
+        parts.append(rest.agg(F.first("total").alias("n"), F.first("rest").alias("value"), F.lit(True).alias("leads")))
         shorter = level.select(F.col("context").alias("short"), "next", F.col("chance").alias("expected"))
-        often = _run_hashes(level.filter(F.col("n") >= LEAST_COUNT)).select("run")
-        repeated = _run_hashes(level).select("run")
+        repeated = level.select("context", "next")
+        often = level.filter(F.col("n") >= LEAST_COUNT).select("context", "next")
     return reduce(DataFrame.unionByName, parts)

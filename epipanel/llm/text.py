@@ -54,6 +54,21 @@ def released(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     would add up over the workers of an executor.
     """
     yield from batches
+    _release()
+
+
+def map_groups(df: DataFrame, key: str, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply ``work`` to the table of each ``key``; what it took is returned to the system before the next one."""
+
+    def run(table: pa.Table) -> pa.Table:
+        result = work(table)
+        _release()
+        return result
+
+    return df.groupBy(key).applyInArrow(run, schema)
+
+
+def _release() -> None:
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
     if trim:

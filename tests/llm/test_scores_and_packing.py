@@ -14,7 +14,7 @@ from epipanel.llm import language_model, vector_search
 from epipanel.llm.language_model import DEPTH, score_texts
 from epipanel.llm.packing import TOKENIZER_FILE, pack_sequences
 from epipanel.llm.sharding import balanced_shards
-from epipanel.llm.suffix_tree import DIVERGENCE, LEAST_COUNT
+from epipanel.llm.suffix_tree import DIVERGENCE, LEAST_COUNT, passes, run_filter
 from epipanel.llm.vector_search import top_k
 from epipanel.session import shared_root
 
@@ -130,6 +130,14 @@ def test_rare_runs_are_looked_up_in_groups_and_only_the_scores_are_left(spark, m
         assert math.isclose(r.base_score, common[i].base_score) and math.isclose(r.score, common[i].score)
 
 
+def test_filters_pass_every_run_that_they_hold_and_few_others(spark):
+    # What passes is sent to other tasks and held there, so strays cost memory and disk.
+    runs = np.random.default_rng(3).integers(0, 2**63, 120_000)
+    bits = run_filter(spark.createDataFrame([(run,) for run in runs[:60_000].tolist()], "run bigint"))
+    passed = passes(bits, runs.view(np.uint64))
+    assert passed[:60_000].all() and passed[60_000:].mean() < 0.06
+
+
 def test_sequences_hold_every_token_once(spark):
     texts = made_texts(2, 60)
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, ids int")

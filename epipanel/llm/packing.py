@@ -25,6 +25,8 @@ from epipanel.session import saved
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Bytes of text that a task tokenizes at a time; a longer text goes by itself.
 SLICE_BYTES = 8_000_000
+# Bytes of distinct words that a task remembers with their token ids; beyond that it starts afresh.
+KEPT_BYTES = 8_000_000
 # Words that the tokenizer sees as one text.
 WORDS_AT_ONCE = 1000
 # A character that the tokenizer keeps as a token of its own when spaces surround it.
@@ -34,7 +36,7 @@ _PUNCTUATION = r"([A-Za-zÀ-ÖØ-öø-ÿ])([.,;:!?])"
 
 
 class WordTokens:
-    """Token ids of texts, found once for each distinct word of a slice of texts.
+    """Token ids of texts, found once for each distinct word and kept for later texts.
 
     For tokenizers that never merge across spaces and end the last token of a
     word with ``</w>``.
@@ -47,6 +49,11 @@ class WordTokens:
         self.word_ends[[k for token, k in vocabulary.items() if token.endswith("</w>")]] = True
         self.marks = np.zeros(len(self.word_ends), bool)
         self.marks[self.tokenizer.encode(MARK, add_special_tokens=False).ids] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: pa.Array | None = None
+        self.ids, self.counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
     def _encode(self, items: list[str]) -> list[np.ndarray]:
         found = self.tokenizer.encode_batch_fast(items, add_special_tokens=False)
@@ -76,19 +83,35 @@ class WordTokens:
             all_counts.append(counts)
         return np.concatenate(all_ids), np.concatenate(all_counts)
 
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """Where each of the distinct words stands among the known ones; new words are tokenized and added."""
+        if self.known is None or self.known.nbytes > KEPT_BYTES:
+            self._forget()
+            self.known = words.slice(0, 0)
+        found = pc.index_in(words, value_set=self.known)
+        fresh = words.filter(pc.is_null(found))
+        letters = pc.utf8_is_alpha(fresh)
+        added = [fresh.filter(letters), fresh.filter(pc.invert(letters))]
+        plain, plain_counts = self._word_ids(added[0].to_pylist(), True)
+        other, other_counts = self._word_ids(added[1].to_pylist(), False)
+        is_plain = letters.to_numpy(zero_copy_only=False)
+        place = pc.fill_null(found, -1).to_numpy().astype(np.int64)
+        place[place < 0] = len(self.known) + np.where(
+            is_plain, np.cumsum(is_plain) - 1, len(plain_counts) + np.cumsum(~is_plain) - 1
+        )
+        self.known = pa.concat_arrays([self.known, *added])
+        self.ids = np.concatenate([self.ids, plain, other])
+        self.counts = np.concatenate([self.counts, plain_counts, other_counts])
+        return place
+
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, each text followed by ``end_id``, and the ids of each text."""
         spaced = pc.replace_substring(pc.fill_null(texts, ""), "\n", " ")
         split = pc.split_pattern(pc.replace_substring_regex(spaced, _PUNCTUATION, r"\1 \2"), " ")
         items = split.flatten().dictionary_encode()
-        letters = pc.utf8_is_alpha(items.dictionary)
-        plain, plain_counts = self._word_ids(items.dictionary.filter(letters).to_pylist(), True)
-        other, other_counts = self._word_ids(items.dictionary.filter(pc.invert(letters)).to_pylist(), False)
+        place = self._places(items.dictionary)
         # The end id counts as one more word, after the last item of each text.
-        ids = np.concatenate([plain, other, np.array([end_id], np.uint32)])
-        counts = np.concatenate([plain_counts, other_counts, [1]])
-        known = letters.to_numpy(zero_copy_only=False)
-        place = np.where(known, np.cumsum(known) - 1, len(plain_counts) + np.cumsum(~known) - 1)
+        ids, counts = np.append(self.ids, np.uint32(end_id)), np.append(self.counts, 1)
         stops = np.cumsum(pc.list_value_length(split).to_numpy())
         at = np.insert(place[items.indices.to_numpy()], stops, len(counts) - 1)
         lengths = counts[at]

@@ -7,12 +7,13 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from epipanel.llm import language_model, vector_search
+from epipanel.llm import language_model, packing, vector_search
 from epipanel.llm.language_model import DEPTH, score_texts
-from epipanel.llm.packing import TOKENIZER_FILE, pack_sequences
+from epipanel.llm.packing import TOKENIZER_FILE, WordTokens, pack_sequences
 from epipanel.llm.sharding import balanced_shards
 from epipanel.llm.suffix_tree import DIVERGENCE, LEAST_COUNT, passes, run_filter
 from epipanel.llm.vector_search import top_k
@@ -154,6 +155,22 @@ def test_sequences_hold_every_token_once(spark):
     assert pack_sequences(docs.limit(0)).count() == 0
 
 
+def test_words_of_earlier_texts_are_not_tokenized_again(monkeypatch):
+    spec = Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE).read_text(encoding="utf-8")
+    words, seen = WordTokens(spec), []
+    encode = words._encode
+    words._encode = lambda items: seen.extend(items) or encode(items)
+    texts = [pa.array(t) for t in (["Red fish, 12 ships", None, "red***"], ["ships red*** Red 12", ""], ["12 new fish, don't", "é red"])]
+    got = []
+    for k, some in enumerate(texts):
+        seen.clear()
+        got.append([x.tolist() for x in words.encode(some, 1)])
+        assert bool(seen) == (k != 1)
+    assert got == [[x.tolist() for x in WordTokens(spec).encode(some, 1)] for some in texts]
+    monkeypatch.setattr(packing, "KEPT_BYTES", 0)
+    assert got == [[x.tolist() for x in words.encode(some, 1)] for some in texts]
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark):
     texts = made_texts(3, 300) + ["a copy that is repeated"] * 30
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, item int")

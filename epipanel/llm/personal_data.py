@@ -74,12 +74,12 @@ def find_entities(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
-def _terms(text: str, entities: list[dict[str, int]]) -> set[str]:
+def _terms(text: str, entities: list[tuple[int, int, int]]) -> set[str]:
     """Lower-cased terms outside the entities."""
     parts, at = [], 0
-    for entity in sorted(entities, key=lambda e: e["start"]):
-        parts.append(text[at : entity["start"]])
-        at = max(at, entity["end"])
+    for _, start, end in sorted(entities, key=lambda e: e[1]):
+        parts.append(text[at:start])
+        at = max(at, end)
     return set(TERM.findall(" ".join([*parts, text[at:]]).lower()))
 
 
@@ -97,7 +97,7 @@ def _digest(text: str) -> int:
 
 
 def revealing_terms(texts: DataFrame) -> DataFrame:
-    """(term) that reveals one entity; ``texts`` holds ``text`` and its ``entities``.
+    """(term) that reveals one entity of ``texts`` (text).
 
     An entity that only one document holds, copies aside, reveals nothing about
     its words: all words found only there would be as suspicious.
@@ -105,9 +105,9 @@ def revealing_terms(texts: DataFrame) -> DataFrame:
 
     def summarize(batch: pa.RecordBatch) -> dict[str, object]:
         rows = []
-        for text, entities in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+        for text in batch.column(0).to_pylist():
             text = text or ""
-            values = sorted({text[e["start"] : e["end"]].lower() for e in entities})
+            values = sorted({text[start:end].lower() for _, start, end in find_entities(text)})
             rows.append((_digest(text), values, *_sketches(text, values)))
         columns = list(zip(*rows))
         return {"digest": columns[0], "values": pa.array(columns[1], pa.list_(pa.string()))} | {
@@ -126,15 +126,14 @@ def revealing_terms(texts: DataFrame) -> DataFrame:
     holders = saved(holders.join(repeated, "entity"), "personal_data")
 
     def list_terms(batch: pa.RecordBatch) -> dict[str, object]:
-        rows = list(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
+        rows = [(text, found) for text in batch.column(0).to_pylist() if text and (found := find_entities(text))]
         return {
-            "digest": [_digest(text or "") for text, _ in rows],
-            "terms": pa.array([list(_terms(text or "", entities)) for text, entities in rows], pa.list_(pa.string())),
+            "digest": pa.array([_digest(text) for text, _ in rows], pa.int64()),
+            "terms": pa.array([list(_terms(text, entities)) for text, entities in rows], pa.list_(pa.string())),
         }
 
-    with_entities = texts.filter(F.size("entities") > 0)
     together = (
-        map_batches(with_entities, list_terms, "digest bigint, terms array<string>")
+        map_batches(texts, list_terms, "digest bigint, terms array<string>")
         .join(holders.select("digest").distinct(), "digest", "left_semi")
         .dropDuplicates(["digest"])
         .join(holders, "digest")
@@ -150,10 +149,10 @@ def revealing_terms(texts: DataFrame) -> DataFrame:
         wanted = frozenset(block)
 
         def look_for(batch: pa.RecordBatch, wanted: frozenset = wanted) -> dict[str, object]:
-            rows = list(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
-            terms = [list(wanted & _terms(text or "", entities)) for text, entities in rows]
+            rows = [text or "" for text in batch.column(0).to_pylist()]
+            terms = [list(wanted & _terms(text, find_entities(text))) for text in rows]
             return {
-                "digest": [_digest(text or "") for text, _ in rows],
+                "digest": [_digest(text) for text in rows],
                 "terms": pa.array(terms, pa.list_(pa.string())),
             }
 
@@ -198,42 +197,27 @@ def find_personal_data(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = dict(rows.dtypes)["id"]
 
-    def as_spans(found: list[list[tuple[int, int, int]]]) -> pa.Array:
-        return pa.array([[{"kind": k, "start": a, "end": b} for k, a, b in row] for row in found], spot)
-
-    def entities(batch: pa.RecordBatch) -> dict[str, object]:
-        found = [find_entities(text or "") for text in batch.column(1).to_pylist()]
-        return {"id": batch.column(0), "text": batch.column(1), "entities": as_spans(found)}
-
-    found = map_batches(rows, entities, f"id {kind}, text string, entities {spans}")
-    for block in _blocks(saved(revealing_terms(found.select("text", "entities")), "personal_data")):
-        wanted = frozenset(block)
-
-        def add_terms(batch: pa.RecordBatch, wanted: frozenset = wanted) -> dict[str, object]:
-            more = []
-            for text, known in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                spans = [(s["kind"], s["start"], s["end"]) for s in known]
-                low = (text or "").lower()
-                if not wanted.isdisjoint(TERM.findall(low)):
-                    spans += [(4, *m.span()) for m in TERM.finditer(text) if m[0].lower() in wanted]
-                more.append(sorted(spans))
-            return {"id": batch.column(0), "text": batch.column(1), "entities": as_spans(more)}
-
-        found = map_batches(found, add_terms, f"id {kind}, text string, entities {spans}")
+    blocks = _blocks(saved(revealing_terms(rows.select("text")), "personal_data"))
+    wanted = frozenset(term for block in blocks for term in block)
 
     def clean(batch: pa.RecordBatch) -> dict[str, object]:
-        texts = []
-        for text, known in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+        # All in one function: each further one would take another Python worker for every task.
+        found, texts = [], []
+        for text in batch.column(1).to_pylist():
+            spans = find_entities(text or "")
+            if wanted and text and not wanted.isdisjoint(TERM.findall(text.lower())):
+                spans += [(4, *m.span()) for m in TERM.finditer(text) if m[0].lower() in wanted]
             parts, at = [], 0
-            for span in sorted(known, key=lambda s: (s["start"], s["kind"])):
-                if span["start"] >= at:
-                    parts += [text[at : span["start"]], f"<{KINDS[span['kind']].upper()}>"]
-                at = max(at, span["end"])
+            for kind, start, end in sorted(spans, key=lambda s: (s[1], s[0])):
+                if start >= at:
+                    parts += [text[at:start], f"<{KINDS[kind].upper()}>"]
+                at = max(at, end)
+            found.append([{"kind": k, "start": a, "end": b} for k, a, b in spans])
             texts.append("".join(parts) + text[at:] if parts else text)
         return {
             "id": batch.column(0),
             "text": batch.column(1),
-            "entities": batch.column(2),
+            "entities": pa.array(found, spot),
             "clean_text": pa.array(texts, pa.string()),
         }
 
@@ -242,6 +226,6 @@ def find_personal_data(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
         "entities",
         lambda s: F.struct(F.get(kinds, s["kind"]).alias("kind"), s["start"].alias("start"), s["end"].alias("end")),
     )
-    return map_batches(found, clean, f"id {kind}, text string, entities {spans}, clean_text string").select(
+    return map_batches(rows, clean, f"id {kind}, text string, entities {spans}, clean_text string").select(
         F.col("id").alias(id_col), F.col("text").alias(text_col), named.alias("spans"), "clean_text"
     )
